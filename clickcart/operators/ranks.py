@@ -138,3 +138,23 @@ def dense_rank_ids(df: DataFrame, col: str, slices: int = 16) -> DataFrame:
     return local.join(F.broadcast(offsets), "_slice").select(
         "id", (F.col("_local") + F.col("_off")).cast("int").alias("idx")
     )
+
+
+def global_row_number(df: DataFrame, key: str, then: list[str] | None = None,
+                      name: str = "row_number", slices: int = 16) -> DataFrame:
+    """Add ``name`` = 1, 2, ... in ascending (key, *then) order over the whole table.
+
+    Rows are cut into slices by approximate quantiles of ``key`` (equal keys
+    always share a slice), numbered within their slice, and shifted by the
+    sizes of the slices before them, so no single task orders everything.
+    """
+    then = then or []
+    bounds = slice_bounds(df, key, slices)
+    sliced = df.withColumn("_slice", F.lit(len(bounds)) - slice_index_desc(F.col(key), bounds))
+    w = Window.partitionBy("_slice").orderBy(F.col(key), *[F.col(c) for c in then])
+    local = sliced.withColumn("_local", F.row_number().over(w))
+    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    wo = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_slice", F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_off"))
+    out = local.join(F.broadcast(offsets), "_slice")
+    return out.select(*df.columns, (F.col("_local") + F.col("_off")).cast("bigint").alias(name))
