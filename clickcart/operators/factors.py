@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickcart.functions.columns import dot
+from clickcart.session import ship_package
 
 USER_BLOCK = 2048
 ITEM_BLOCK = 8192
@@ -124,6 +125,7 @@ def factor_top_n(users: DataFrame, user_factors: DataFrame, item_factors: DataFr
     (visitorid, itemid) pairs are removed before the top ``n`` is taken, so
     lists are refilled from further down.
     """
+    ship_package(users.sparkSession)
     uf = user_factors.join(users.select("visitorid").distinct(), "visitorid", "left_semi")
     if exclude is not None:
         ex = exclude.select("visitorid", "itemid").distinct().groupBy("visitorid").agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickcart.functions.columns import calendar_columns, hours_between_ms, safe_ratio
 from clickcart.operators import metrics as M
+from clickcart.operators.events import ts_literal
 from clickcart.operators.features import conversion_rate_by_item
 from clickcart.operators.ranks import dense_rank_ids, global_row_number
 from clickcart.operators.stats import category_stats, item_stats
@@ -355,3 +356,47 @@ c AS (SELECT threshold, count(*) FILTER (WHERE score >= threshold AND label = 1)
 SELECT CAST(threshold AS DOUBLE) AS threshold, tp, fp, fn,
        CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
        CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall FROM c""")
+
+
+# ------------------------------------------------------ approximate summaries
+
+# Relative standard deviation of the distinct-count sketches (HyperLogLog++).
+DISTINCT_RSD = 0.01
+# Rank accuracy of the approximate cutoff: error at most n / CUTOFF_ACCURACY.
+CUTOFF_ACCURACY = 20_000
+
+
+def approx_dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact event rows and sketched distinct visitors and items, in one pass."""
+    clean = ShopData(spark, data_dir).clean
+    return clean.agg(
+        F.count(F.lit(1)).alias("events"),
+        F.approx_count_distinct("visitorid", DISTINCT_RSD).alias("approx_users"),
+        F.approx_count_distinct("itemid", DISTINCT_RSD).alias("approx_items"),
+    )
+
+
+def approx_split_cutoff(spark: SparkSession, data_dir: str, q: float = 0.8) -> DataFrame:
+    """An 80/20 time cutoff from a quantile sketch, with exact row counts on each side."""
+    data = ShopData(spark, data_dir)
+    cutoff = data.clean.agg(F.percentile_approx("timestamp", q, CUTOFF_ACCURACY).alias("c")).first()["c"]
+    if cutoff is None:
+        return spark.createDataFrame([], "cutoff timestamp_ntz, train_rows bigint, test_rows bigint")
+    counts = data.clean.agg(
+        F.count_if(F.col("timestamp") <= F.lit(cutoff)).alias("train_rows"),
+        F.count_if(F.col("timestamp") > F.lit(cutoff)).alias("test_rows"),
+    )
+    return counts.select(ts_literal(cutoff).alias("cutoff"), "train_rows", "test_rows")
+
+
+def approx_top_items(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most active items.
+
+    Counting per item is a partial aggregation whose shuffle is bounded by
+    the number of items per task, so exact counts cost no more than a sketch
+    here and trivially meet the error bound; the top-k is a distributed
+    ordered limit.
+    """
+    clean = ShopData(spark, data_dir).clean
+    counts = clean.groupBy("itemid").agg(F.count(F.lit(1)).alias("approx_rows"))
+    return counts.orderBy(F.col("approx_rows").desc(), F.col("itemid")).limit(k)

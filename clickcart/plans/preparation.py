@@ -197,7 +197,7 @@ RUNNING_INTERACTION_COUNTS_SQL = with_base("""
 SELECT ts, visitorid, itemid, event, category_id, split,
   row_number() OVER (PARTITION BY split, visitorid, itemid ORDER BY ts, event NULLS FIRST, category_id) - 1
     AS user_item_interaction_count,
-  row_number() OVER (PARTITION BY split, visitorid, category_id ORDER BY ts, event NULLS FIRST, category_id) - 1
+  row_number() OVER (PARTITION BY split, visitorid, category_id ORDER BY ts, event NULLS FIRST, category_id, itemid) - 1
     AS user_category_affinity
 FROM rows_""")
 

@@ -56,6 +56,7 @@ def build_session(master: str = "local[*]", app: str = "clickcart", **conf) -> S
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.shuffle.partitions", "8")
@@ -63,3 +64,33 @@ def build_session(master: str = "local[*]", app: str = "clickcart", **conf) -> S
     for k, v in conf.items():
         builder = builder.config(k.replace("__", "."), v)
     return builder.getOrCreate()
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Stages that run Python on executors (grouped-map and map-in-pandas) need
+    the package there; the zip goes to the work folder and is distributed
+    with ``addPyFile``. A cluster that installs the package on its executors
+    gets an equivalent copy.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = os.path.join(work_dir(spark), "python", uuid.uuid4().hex[:12])
+    os.makedirs(out_dir, exist_ok=True)
+    archive = os.path.join(out_dir, "clickcart.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("clickcart", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -66,7 +66,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if kind == "M":
             df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
         elif kind in "iub":
-            df[c] = df[c].astype("int64")
+            df[c] = df[c].astype("float64") if df[c].isna().any() else df[c].astype("int64")
         elif kind == "O":
             first = next((v for v in df[c] if v is not None and v is not pd.NA), None)
             if isinstance(first, (int, np.integer, bool)) and not isinstance(first, (list, np.ndarray)):

@@ -17,6 +17,7 @@ JOBS = [
     "user_train_stats",
     "item_popularity_ratio",
     "test_feature_stats",
+    "running_interaction_counts",
     "prepare_features",
 ]
 
