@@ -112,14 +112,15 @@ def running_counts(rows: DataFrame, within: list[str] | None = None) -> DataFram
     """Number of earlier rows of the same (visitor, item) and (visitor, category).
 
     Order: ts, then event with nulls first, then category_id; rows equal in all
-    of these are interchangeable, and itemid fixes their order so reruns agree.
-    ``within`` names extra partition columns (the split), so counts restart in
-    each part.
+    of these are interchangeable. Among them itemid, then the first count,
+    fix the order, so repeated deliveries of one event get matching positions
+    in both counts and reruns agree. ``within`` names extra partition columns
+    (the split), so counts restart in each part.
     """
     within = within or []
     order = [F.col("ts"), F.col("event").asc_nulls_first(), F.col("category_id")]
     w_item = Window.partitionBy(*within, "visitorid", "itemid").orderBy(*order)
-    w_cat = Window.partitionBy(*within, "visitorid", "category_id").orderBy(*order, F.col("itemid"))
-    return rows.withColumn(
-        "user_item_interaction_count", (F.row_number().over(w_item) - 1).cast("bigint")
-    ).withColumn("user_category_affinity", (F.row_number().over(w_cat) - 1).cast("bigint"))
+    out = rows.withColumn("user_item_interaction_count", (F.row_number().over(w_item) - 1).cast("bigint"))
+    w_cat = Window.partitionBy(*within, "visitorid", "category_id").orderBy(
+        *order, F.col("itemid"), F.col("user_item_interaction_count"))
+    return out.withColumn("user_category_affinity", (F.row_number().over(w_cat) - 1).cast("bigint"))

@@ -194,12 +194,15 @@ def running_interaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUNNING_INTERACTION_COUNTS_SQL = with_base("""
-SELECT ts, visitorid, itemid, event, category_id, split,
-  row_number() OVER (PARTITION BY split, visitorid, itemid ORDER BY ts, event NULLS FIRST, category_id) - 1
-    AS user_item_interaction_count,
-  row_number() OVER (PARTITION BY split, visitorid, category_id ORDER BY ts, event NULLS FIRST, category_id, itemid) - 1
+WITH w1 AS (
+  SELECT ts, visitorid, itemid, event, category_id, split,
+    row_number() OVER (PARTITION BY split, visitorid, itemid ORDER BY ts, event NULLS FIRST, category_id) - 1
+      AS user_item_interaction_count
+  FROM rows_)
+SELECT *, row_number() OVER (PARTITION BY split, visitorid, category_id
+            ORDER BY ts, event NULLS FIRST, category_id, itemid, user_item_interaction_count) - 1
     AS user_category_affinity
-FROM rows_""")
+FROM w1""")
 
 
 def build_feature_tables(data: ShopData):
