@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clickcart.operators.joins import BROADCAST_MAX_ROWS, join_dimension
 from clickcart.operators.ranks import global_row_number
+from clickcart.session import materialize
 
 
 def purchased_pairs(events: DataFrame) -> DataFrame:
@@ -47,14 +48,19 @@ def popularity_rank(rows: DataFrame, limit: int | None = 200) -> DataFrame:
     """
     pop = item_popularity(rows)
     if limit is not None:
-        top = pop.orderBy(F.col("popularity").desc(), F.col("itemid")).limit(limit)
-        # At most ``limit`` rows remain, so one window over them is cheap.
-        w = Window.orderBy(F.col("popularity").desc(), F.col("itemid"))
-        return top.select(F.row_number().over(w).cast("int").alias("pop_rank"), "itemid", "popularity")
+        return ranked_prefix(pop, limit).select("pop_rank", "itemid", "popularity")
     ranked = global_row_number(pop.withColumn("_neg", -F.col("popularity")), "_neg", ["itemid"], "pop_rank")
     return ranked.select(F.col("pop_rank").cast("int"), "itemid", "popularity")
 
 
+def ranked_prefix(pop: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` most popular items of an (itemid, popularity) table, numbered 1, 2, ..."""
+    top = pop.orderBy(F.col("popularity").desc(), F.col("itemid")).limit(limit)
+    # At most ``limit`` rows remain, so one window over them is cheap.
+    w = Window.orderBy(F.col("popularity").desc(), F.col("itemid"))
+    return top.select(F.row_number().over(w).cast("int").alias("pop_rank"), "itemid", "popularity")
+
+
 def candidates(visitors: DataFrame, events: DataFrame, rows: DataFrame, cap: int = 200) -> DataFrame:
     """Up to ``cap`` candidates per visitor: (visitorid, itemid, source, cand_rank).
 
@@ -63,8 +69,9 @@ def candidates(visitors: DataFrame, events: DataFrame, rows: DataFrame, cap: int
     popularity (both already restricted to allowed items, if any).
     """
     visitors = visitors.select("visitorid").distinct()
-    pop = item_popularity(rows)
-    status = pair_status(events.join(visitors, "visitorid", "left_semi"))
+    # Both tables are read by several branches below: compute each once.
+    pop = materialize(item_popularity(rows))
+    status = materialize(pair_status(events.join(visitors, "visitorid", "left_semi")))
 
     # History: browsed items by popularity; only the first ``cap`` are kept
     # (Spark limits each window group before the shuffle).
@@ -85,12 +92,13 @@ def candidates(visitors: DataFrame, events: DataFrame, rows: DataFrame, cap: int
     need = need.where(F.col("h") < cap)
     depth = need.agg(F.max("p").alias("p")).first()["p"]
     prefix_len = cap + int(depth or 0)
-    prefix = popularity_rank(rows, prefix_len).select("pop_rank", "itemid")
+    prefix = ranked_prefix(pop, prefix_len)
 
     slots = need.select(
         "visitorid", "h", F.explode(F.sequence(F.lit(1), F.lit(cap) + F.col("p").cast("int"))).alias("pop_rank")
     )
-    popular = join_dimension(slots, prefix, "pop_rank", "inner", max_rows=BROADCAST_MAX_ROWS)
+    popular = join_dimension(slots, prefix.select("pop_rank", "itemid"), "pop_rank", "inner",
+                             max_rows=BROADCAST_MAX_ROWS)
     popular = popular.join(status.select("visitorid", "itemid"), ["visitorid", "itemid"], "left_anti")
     wp = Window.partitionBy("visitorid").orderBy("pop_rank")
     popular = (

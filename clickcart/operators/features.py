@@ -77,8 +77,8 @@ def latest_item_snapshot(rows: DataFrame, latest_ms: int | None) -> DataFrame:
 
     Latest means greatest (ts, event with nulls first, category_id).
     """
-    items = item_stats(rows, latest_ms)
-    cats = category_stats(rows)
+    items = materialize(item_stats(rows, latest_ms))
+    cats = materialize(category_stats(rows))
     ratio = popularity_ratio_table(rows, items).select("itemid", "category_id", "item_popularity_ratio")
     order_key = F.struct(
         F.col("ts"), F.col("event").isNotNull(), F.coalesce(F.col("event"), F.lit("")), F.col("category_id")

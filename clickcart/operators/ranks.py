@@ -158,3 +158,48 @@ def global_row_number(df: DataFrame, key: str, then: list[str] | None = None,
     offsets = sizes.select("_slice", F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_off"))
     out = local.join(F.broadcast(offsets), "_slice")
     return out.select(*df.columns, (F.col("_local") + F.col("_off")).cast("bigint").alias(name))
+
+
+# Groups larger than this are numbered slice by slice rather than in one task.
+HOT_GROUP_ROWS = 4_000_000
+HOT_SLICES = 64
+
+
+def running_count(df: DataFrame, partition: list[str], order: list, name: str, slice_col: str,
+                  hot_rows: int = HOT_GROUP_ROWS, slices: int = HOT_SLICES) -> DataFrame:
+    """Add ``name`` = number of rows of the same group earlier in ``order`` (0-based).
+
+    ``order`` must start with ``slice_col`` ascending. Ordinary groups use one
+    window partition each. Groups with more than ``hot_rows`` rows are cut
+    into ranges of ``slice_col`` by their own approximate quantiles (equal
+    values always share a range, so ties are ordered exactly), numbered within
+    each range, and shifted by the sizes of the ranges before it.
+    """
+    sizes = df.groupBy(*partition).agg(F.count(F.lit(1)).alias("_size"))
+    hot = sizes.where(F.col("_size") > hot_rows).select(*partition)
+    hot_keys = hot.limit(1).count()
+    w = Window.partitionBy(*partition).orderBy(*order)
+    if hot_keys == 0:
+        return df.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
+    # Hot keys number at most rows / hot_rows, so this table stays small.
+    from clickcart.session import materialize
+
+    hot = materialize(hot.withColumn("_hot", F.lit(True)))
+    marked = df.join(F.broadcast(hot), partition, "left")
+    cold = marked.where(F.col("_hot").isNull()).drop("_hot")
+    cold = cold.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
+    hot_rows_df = marked.where(F.col("_hot").isNotNull()).drop("_hot")
+    probs = [i / slices for i in range(1, slices)]
+    cuts = materialize(hot_rows_df.groupBy(*partition).agg(
+        F.percentile_approx(slice_col, probs, 10_000).alias("_cuts")))
+    sliced = hot_rows_df.join(F.broadcast(cuts), partition).withColumn(
+        "_slice", F.size(F.filter(F.col("_cuts"), lambda b: b < F.col(slice_col)))).drop("_cuts")
+    ws = Window.partitionBy(*partition, "_slice").orderBy(*order)
+    local = sliced.withColumn("_local", F.row_number().over(ws) - 1)
+    slice_sizes = sliced.groupBy(*partition, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per (hot key, slice): a window over it is small.
+    wo = Window.partitionBy(*partition).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slice_sizes.select(*partition, "_slice", F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_off"))
+    hot_out = local.join(F.broadcast(offsets), [*partition, "_slice"]).withColumn(
+        name, (F.col("_local") + F.col("_off")).cast("bigint")).drop("_local", "_off", "_slice")
+    return cold.unionByName(hot_out.select(*cold.columns))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from clickcart.functions.columns import WEEK_MS, safe_ratio
 from clickcart.operators.joins import join_dimension
+from clickcart.operators.ranks import HOT_GROUP_ROWS, running_count
+from clickcart.session import materialize
 
 ITEM_STAT_COLS = ["item_popularity", "item_conversion_rate", "recent_item_popularity"]
 CATEGORY_STAT_COLS = ["category_popularity", "category_conversion_rate"]
@@ -76,13 +78,13 @@ def attach_stats(rows: DataFrame, items: DataFrame, categories: DataFrame, users
     return _zero_fill(out, ITEM_STAT_COLS + CATEGORY_STAT_COLS + USER_STAT_COLS)
 
 
-def category_avg_popularity(rows: DataFrame, items: DataFrame) -> DataFrame:
+def category_avg_popularity(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Mean popularity of each category's distinct items that have statistics.
 
-    Membership comes from ``rows`` (the frame being transformed); popularity
-    from ``items`` (fitted elsewhere). Items without statistics are left out.
+    ``pairs`` are the distinct (itemid, category_id) of the frame being
+    transformed (membership); popularity comes from ``items`` (fitted
+    elsewhere). Items without statistics are left out.
     """
-    pairs = rows.select("itemid", "category_id").distinct()
     return (
         pairs.join(items.select("itemid", "item_popularity"), "itemid")
         .groupBy("category_id")
@@ -91,36 +93,49 @@ def category_avg_popularity(rows: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def popularity_ratio_table(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Per distinct (itemid, category_id) of ``rows``: popularity / (category mean + 1), else 0."""
-    pairs = rows.select("itemid", "category_id").distinct()
-    avg = category_avg_popularity(rows, items)
-    out = join_dimension(pairs, items.select("itemid", "item_popularity"), "itemid")
-    out = join_dimension(out, avg, "category_id")
+    """Per distinct (itemid, category_id) of ``rows``: popularity / (category mean + 1), else 0.
+
+    One pass over ``rows`` finds the distinct pairs; everything after works on
+    that catalogue-sized table, and the result is materialised for the joins
+    that follow.
+    """
+    pairs = materialize(rows.select("itemid", "category_id").distinct())
+    avg = category_avg_popularity(pairs, items)
+    out = pairs.join(items.select("itemid", "item_popularity"), "itemid", "left").join(avg, "category_id", "left")
     ratio = F.when(
         F.col("item_popularity").isNotNull() & F.col("category_avg_popularity").isNotNull(),
         F.col("item_popularity") / (F.col("category_avg_popularity") + F.lit(1.0)),
     ).otherwise(F.lit(0.0))
-    return out.select(
+    return materialize(out.select(
         "itemid", "category_id",
         F.coalesce(F.col("item_popularity"), F.lit(0).cast("bigint")).alias("item_popularity"),
         "category_avg_popularity",
         ratio.alias("item_popularity_ratio"),
-    )
+    ))
 
 
-def running_counts(rows: DataFrame, within: list[str] | None = None) -> DataFrame:
+def running_counts(rows: DataFrame, within: list[str] | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Number of earlier rows of the same (visitor, item) and (visitor, category).
 
-    Order: ts, then event with nulls first, then category_id; rows equal in all
+    Order: time, then event with nulls first, then category_id; rows equal in all
     of these are interchangeable. Among them itemid, then the first count,
     fix the order, so repeated deliveries of one event get matching positions
     in both counts and reruns agree. ``within`` names extra partition columns
-    (the split), so counts restart in each part.
+    (the split), so counts restart in each part. Groups above ``hot_rows``
+    rows are numbered in time slices (see ``running_count``).
     """
     within = within or []
-    order = [F.col("ts"), F.col("event").asc_nulls_first(), F.col("category_id")]
-    w_item = Window.partitionBy(*within, "visitorid", "itemid").orderBy(*order)
-    out = rows.withColumn("user_item_interaction_count", (F.row_number().over(w_item) - 1).cast("bigint"))
-    w_cat = Window.partitionBy(*within, "visitorid", "category_id").orderBy(
-        *order, F.col("itemid"), F.col("user_item_interaction_count"))
-    return out.withColumn("user_category_affinity", (F.row_number().over(w_cat) - 1).cast("bigint"))
+    order = [F.col("timestamp"), F.col("event").asc_nulls_first(), F.col("category_id")]
+    order2 = [*order, F.col("itemid"), F.col("user_item_interaction_count")]
+    # A hot (visitor, item) or (visitor, category) group needs a hot visitor:
+    # one visitor-level count decides whether the slicing path is needed.
+    busy = rows.groupBy(*within, "visitorid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
+    if busy.limit(1).count() == 0:
+        w_item = Window.partitionBy(*within, "visitorid", "itemid").orderBy(*order)
+        out = rows.withColumn("user_item_interaction_count", (F.row_number().over(w_item) - 1).cast("bigint"))
+        w_cat = Window.partitionBy(*within, "visitorid", "category_id").orderBy(*order2)
+        return out.withColumn("user_category_affinity", (F.row_number().over(w_cat) - 1).cast("bigint"))
+    out = running_count(rows, [*within, "visitorid", "itemid"], order, "user_item_interaction_count",
+                        "timestamp", hot_rows)
+    return running_count(out, [*within, "visitorid", "category_id"], order2,
+                         "user_category_affinity", "timestamp", hot_rows)

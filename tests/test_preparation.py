@@ -55,3 +55,22 @@ def test_split_is_disjoint_and_complete(spark):
     cutoff = df.first()["cutoff"]
     assert df.where("split = 'train' AND ts > cutoff").count() == 0
     assert df.where("split = 'test' AND ts <= cutoff").count() == 0
+
+
+def test_running_counts_slice_hot_groups(spark):
+    """Forcing every busy group through the time-sliced path gives the same counts."""
+    from pyspark.sql import functions as F
+
+    from clickcart.operators.stats import running_counts
+    from clickcart.plans.context import ShopData
+
+    data = ShopData(spark, data_dir("odd"))
+    rows = data.category_rows().withColumn("split", data.split.label())
+    keys = ["split", "visitorid", "itemid", "category_id", "timestamp", "event"]
+    plain = running_counts(rows, ["split"])
+    sliced = running_counts(rows, ["split"], hot_rows=20)
+    cols = keys + ["user_item_interaction_count", "user_category_affinity"]
+    a = sorted(tuple(r) for r in plain.select(*cols).fillna("<null>", ["event"]).collect())
+    b = sorted(tuple(r) for r in sliced.select(*cols).fillna("<null>", ["event"]).collect())
+    assert a == b
+    assert rows.groupBy("split", "visitorid", "category_id").count().where(F.col("count") > 20).count() > 0
