@@ -21,17 +21,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickcart.functions.columns import dot
+from clickcart.operators.joins import join_dimension
 from clickcart.session import ship_package
 
 USER_BLOCK = 2048
 ITEM_BLOCK = 8192
 
 
+# Factor rows carry a vector, so fewer of them may be shipped to every task.
+VECTOR_BROADCAST_MAX_ROWS = 500_000
+
+
 def factor_scores(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-    """Add ``mf_score`` to (visitorid, itemid) pairs."""
+    """Add ``mf_score`` to (visitorid, itemid) pairs.
+
+    The item table is broadcast when proven small, so pairs on a hot item
+    are never gathered into one task; the visitor table grows with the data
+    and joins by shuffle.
+    """
     u = user_factors.select("visitorid", F.col("factors").alias("_u"))
     i = item_factors.select("itemid", F.col("factors").alias("_i"))
-    out = pairs.join(u, "visitorid", "left").join(i, "itemid", "left")
+    out = join_dimension(pairs, i, "itemid", "left", VECTOR_BROADCAST_MAX_ROWS)
+    out = join_dimension(out, u, "visitorid", "left", VECTOR_BROADCAST_MAX_ROWS)
     return out.select(*pairs.columns, dot("_u", "_i").alias("mf_score"))
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcart.functions.columns import calendar_columns, safe_ratio
+from clickcart.functions.columns import WEEK_MS, calendar_columns, safe_ratio
 from clickcart.operators.events import ts_literal
 from clickcart.operators.joins import join_dimension
 from clickcart.operators.stats import (
@@ -41,11 +41,33 @@ class TrainStats:
 
 
 def fit_stats(train_rows: DataFrame, latest_ms: int | None, persist: bool = True) -> TrainStats:
-    """Fit item, category and visitor statistics on train category rows."""
-    stats = TrainStats(item_stats(train_rows, latest_ms), category_stats(train_rows), user_stats(train_rows))
-    if persist:
-        stats = TrainStats(materialize(stats.items), materialize(stats.categories), materialize(stats.users))
-    return stats
+    """Fit item, category and visitor statistics on train category rows.
+
+    With ``persist`` the three tables come from one grouping-sets aggregation
+    (one scan of the rows, partial aggregation per key) that is written once.
+    """
+    if not persist:
+        return TrainStats(item_stats(train_rows, latest_ms), category_stats(train_rows), user_stats(train_rows))
+    recent_from = (latest_ms if latest_ms is not None else 0) - WEEK_MS
+    keys = ["itemid", "category_id", "visitorid"]
+    agg = train_rows.groupingSets([[k] for k in keys], *keys).agg(
+        *[F.grouping(k).alias(f"_g_{k}") for k in keys],
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("label").cast("bigint").alias("purchases"),
+        F.count_if(F.col("timestamp") >= F.lit(recent_from)).alias("_recent"),
+    )
+    agg = materialize(agg)
+    rate = safe_ratio("purchases", "_rows")
+    items = agg.where(F.col("_g_itemid") == 0).select(
+        "itemid", F.col("_rows").alias("item_popularity"), "purchases",
+        rate.alias("item_conversion_rate"), F.col("_recent").alias("recent_item_popularity"))
+    cats = agg.where(F.col("_g_category_id") == 0).select(
+        "category_id", F.col("_rows").alias("category_popularity"), "purchases",
+        rate.alias("category_conversion_rate"))
+    users = agg.where(F.col("_g_visitorid") == 0).select(
+        "visitorid", F.col("_rows").alias("user_event_count"), "purchases",
+        rate.alias("user_purchase_rate"))
+    return TrainStats(items, cats, users)
 
 
 def event_features(rows: DataFrame, stats: TrainStats, within: list[str] | None = None) -> DataFrame:

@@ -95,11 +95,11 @@ def category_avg_popularity(pairs: DataFrame, items: DataFrame) -> DataFrame:
 def popularity_ratio_table(rows: DataFrame, items: DataFrame) -> DataFrame:
     """Per distinct (itemid, category_id) of ``rows``: popularity / (category mean + 1), else 0.
 
-    One pass over ``rows`` finds the distinct pairs; everything after works on
-    that catalogue-sized table, and the result is materialised for the joins
-    that follow.
+    The distinct pairs are found once (the plan reuses that exchange for the
+    category means); everything after works on that catalogue-sized table,
+    and the result is materialised for the joins that follow.
     """
-    pairs = materialize(rows.select("itemid", "category_id").distinct())
+    pairs = rows.select("itemid", "category_id").distinct()
     avg = category_avg_popularity(pairs, items)
     out = pairs.join(items.select("itemid", "item_popularity"), "itemid", "left").join(avg, "category_id", "left")
     ratio = F.when(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,38 @@ from clickcart.session import materialize
 from clickcart.sources.tables import ShopTables
 
 
+# Derived values shared by the jobs of one session, keyed by the session, the
+# data directory and a signature of its input files (so changed input is
+# never served from here).
+_SHARED: dict[tuple, dict] = {}
+
+
+def _files(path: str):
+    if os.path.isdir(path):
+        for root, _, files in os.walk(path):
+            for f in sorted(files):
+                yield os.path.join(root, f)
+    elif os.path.exists(path):
+        yield path
+
+
+def _signature(data_dir: str, names: tuple[str, ...]) -> tuple:
+    """(path, size, modification time) of every input file of the named tables."""
+    sig = []
+    for name in names:
+        for full in _files(os.path.join(data_dir, f"{name}.parquet")):
+            st = os.stat(full)
+            sig.append((full, st.st_size, st.st_mtime_ns))
+    return tuple(sig)
+
+
 class ShopData:
     """Lazily derived views of one data directory.
 
-    The exact split and the category table are computed once per instance;
-    the split is a pair of literals, so ``train_rows``/``test_rows`` filter
-    the raw ``timestamp`` column right in the Parquet scan.
+    The exact split, the event time span and the category table are computed
+    once per session and input version; the split is a pair of literals, so
+    ``train_rows``/``test_rows`` filter the raw ``timestamp`` column right in
+    the Parquet scan.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -33,6 +60,11 @@ class ShopData:
         self.data_dir = data_dir
         self.tables = ShopTables(spark, data_dir)
 
+    def _shared(self, names: tuple[str, ...]) -> dict:
+        key = (self.spark.sparkContext.applicationId, os.path.abspath(self.data_dir), names,
+               _signature(self.data_dir, names))
+        return _SHARED.setdefault(key, {})
+
     # ------------------------------------------------------------ events
     @cached_property
     def clean(self) -> DataFrame:
@@ -40,12 +72,19 @@ class ShopData:
 
     @cached_property
     def split(self) -> Split:
-        return split_cutoff(self.clean)
+        shared = self._shared(("visitor_events",))
+        if "split" not in shared:
+            shared["split"] = split_cutoff(self.clean)
+        return shared["split"]
 
     @cached_property
     def span(self) -> tuple[int, int | None, int | None]:
         """(clean rows, first ms, last ms)."""
-        return value_stats(self.clean, "timestamp")
+        shared = self._shared(("visitor_events",))
+        if "span" not in shared:
+            s = shared.get("split")
+            shared["span"] = (s.n, s.first_ms, s.last_ms) if s else value_stats(self.clean, "timestamp")
+        return shared["span"]
 
     def train(self) -> DataFrame:
         return self.clean.where(self.split.is_train())
@@ -57,7 +96,10 @@ class ShopData:
     @cached_property
     def categories(self) -> DataFrame:
         """Distinct (itemid, category_id), written once: it is read by most jobs."""
-        return materialize(item_categories(self.tables.properties()))
+        shared = self._shared(("item_properties_1", "item_properties_2"))
+        if "categories" not in shared:
+            shared["categories"] = materialize(item_categories(self.tables.properties()))
+        return shared["categories"]
 
     def category_rows(self, events: DataFrame | None = None) -> DataFrame:
         return attach_category(self.clean if events is None else events, self.categories)

@@ -115,8 +115,12 @@ def stratified_folds(train: DataFrame, folds: int = 3, seed: int = 42) -> DataFr
     return parts[0].unionByName(parts[1])
 
 
-def tune_ranker(spark: SparkSession, data_dir: str, depths=(5, 6), folds: int = 3) -> DataFrame:
-    """Pick the tree depth by stratified 3-fold cross-validated ROC-AUC; score the winner on test."""
+def tune_ranker(spark: SparkSession, data_dir: str, depths=(5, 6), folds: int = 3, cv_rounds: int = 10) -> DataFrame:
+    """Pick the tree depth by stratified 3-fold cross-validated ROC-AUC; score the winner on test.
+
+    Folds compare tree sizes with ``cv_rounds`` boosting rounds each; the
+    chosen size is then refitted with the full number of rounds.
+    """
     data = ShopData(spark, data_dir)
     train, test, stats = _features(data)
     prepared = materialize(stratified_folds(R.prepare_training(train), folds))
@@ -126,7 +130,7 @@ def tune_ranker(spark: SparkSession, data_dir: str, depths=(5, 6), folds: int =
         for k in range(folds):
             fit_part = prepared.where(F.col("fold") != k)
             val = prepared.where(F.col("fold") == k)
-            model = R.ranker_pipeline(maxDepth=depth).fit(fit_part)
+            model = R.ranker_pipeline(maxDepth=depth, maxIter=cv_rounds).fit(fit_part)
             scored = R.score(model, val, ["label"], "score")
             aucs.append(M.roc_auc(scored).first()["roc_auc"])
         results.append((depth, float(sum(a for a in aucs if a is not None) / len(aucs))))

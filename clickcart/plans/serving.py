@@ -238,3 +238,24 @@ SELECT (SELECT count(*) FROM rows_) AS total_events, count(DISTINCT visitorid) A
        count(DISTINCT itemid) AS unique_items, min(ts) AS first_ts, max(ts) AS last_ts,
        (SELECT count(*) FROM user_factors) AS factor_users, (SELECT count(*) FROM item_factors) AS factor_items
 FROM clean""")
+
+
+# Flattened form of serve_factor_recommendations: one row per list entry.
+SERVE_FACTOR_RECOMMENDATIONS_FLAT_SQL = with_base("""
+WITH req AS (SELECT request_id, visitorid, coalesce(n, 5) AS n_used FROM recommend_requests
+             WHERE coalesce(n, 5) BETWEEN 1 AND 50
+               AND visitorid IN (SELECT visitorid FROM clean)
+               AND visitorid IN (SELECT visitorid FROM user_factors)),
+bought AS (SELECT DISTINCT visitorid, itemid FROM clean WHERE label = 1),
+scored AS (SELECT u.visitorid, i.itemid, {dot} AS score
+           FROM user_factors u, item_factors i WHERE u.visitorid IN (SELECT visitorid FROM req)),
+ranked AS (SELECT visitorid, itemid, score,
+                  row_number() OVER (PARTITION BY visitorid ORDER BY score DESC, itemid) AS rank
+           FROM scored s WHERE score IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM bought b WHERE b.visitorid = s.visitorid AND b.itemid = s.itemid))
+SELECT r.request_id, r.visitorid AS user_id, CAST(k.rank AS INT) AS rank, k.itemid, k.score
+FROM req r JOIN ranked k ON k.visitorid = r.visitorid AND k.rank <= r.n_used""".replace(
+    "{dot}",
+    "(CASE WHEN len(u.factors) = len(i.factors) AND isfinite(list_sum(list_transform(list_zip(u.factors, "
+    "i.factors), lambda x: CAST(x[1] AS DOUBLE) * CAST(x[2] AS DOUBLE)))) THEN list_sum(list_transform("
+    "list_zip(u.factors, i.factors), lambda x: CAST(x[1] AS DOUBLE) * CAST(x[2] AS DOUBLE))) END)"))

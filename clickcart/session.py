@@ -41,13 +41,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
-    Used for tables read by several later stages (statistics, candidates), so
-    they are computed once and survive the loss of executors.
+    Used for tables read by several later stages (statistics, candidates):
+    they are computed once, the lineage is cut, the table survives the loss
+    of executors, and later plans see its real size. Unlike an uncached
+    ``checkpoint()``, the plan runs only once.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(work_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def build_session(master: str = "local[*]", app: str = "clickcart", **conf) -> SparkSession:

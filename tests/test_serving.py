@@ -33,3 +33,19 @@ def test_candidates_are_unique_capped_and_never_bought(spark):
 
     bought = ShopData(spark, folder).clean.where("label = 1").select("visitorid", "itemid")
     assert c.join(bought, ["visitorid", "itemid"]).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_factor_recommendations_match_brute_force(spark, folder):
+    from pyspark.sql import functions as F
+
+    from clickcart.plans.context import ShopData
+    from conftest import assert_same, duck
+
+    recs = S.serve_factor_recommendations(spark, data_dir(folder))
+    flat = recs.select("request_id", "user_id", F.explode("recommendations").alias("r")).select(
+        "request_id", "user_id", "r.rank", "r.itemid", "r.score")
+    expected = duck(data_dir(folder)).execute(S.SERVE_FACTOR_RECOMMENDATIONS_FLAT_SQL).df()
+    assert_same(flat.toPandas(), expected)
+    valid = S.checked_requests(ShopData(spark, data_dir(folder))).where("status = 'ok' AND user_type = 'warm'")
+    assert recs.count() == valid.count()
