@@ -28,6 +28,15 @@ def ntz_from_epoch_ms(c="timestamp") -> Column:
         F.timestamp_add("MILLISECOND", c, F.expr(EPOCH_NTZ))
 
 
+def epoch_ms_from_text(c="timestamp") -> Column:
+    """Date-time text (read as UTC wall time) to epoch milliseconds; null stays null.
+
+    The text is given an explicit UTC zone before parsing, so the session
+    time zone never enters.
+    """
+    return F.unix_millis(F.concat(F.trim(col_(c)), F.lit(" UTC")).cast("timestamp"))
+
+
 def purchase_label(event="event") -> Column:
     """1 when the event is exactly 'transaction' (case and spaces matter), else 0."""
     return F.when(col_(event) == F.lit(PURCHASE), 1).otherwise(0).cast("int")

@@ -21,8 +21,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickcart.functions.columns import ntz_from_epoch_ms, purchase_label
+from clickcart.functions.columns import epoch_ms_from_text, ntz_from_epoch_ms, purchase_label
 from clickcart.operators.joins import join_dimension
 from clickcart.operators.ranks import value_at_rank, value_stats
 
@@ -33,8 +34,12 @@ def clean_events(raw: DataFrame) -> DataFrame:
     """Drop rows without a timestamp, parse it as zone-less UTC time and derive the label.
 
     Keeps the raw epoch-millisecond ``timestamp`` column alongside ``ts`` so
-    that time filters can be pushed into the scan.
+    that time filters can be pushed into the scan. A string ``timestamp``
+    (date-time text, as in some CSV exports) is parsed first; malformed text
+    raises rather than silently becoming null.
     """
+    if isinstance(raw.schema["timestamp"].dataType, T.StringType):
+        raw = raw.withColumn("timestamp", epoch_ms_from_text("timestamp"))
     return raw.where(F.col("timestamp").isNotNull()).select(
         "timestamp",
         ntz_from_epoch_ms("timestamp").alias("ts"),

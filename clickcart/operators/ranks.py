@@ -95,7 +95,7 @@ def slice_index_desc(c: Column, bounds: list) -> Column:
     return F.size(F.filter(arr, lambda b: b > c)).cast("int")
 
 
-def running_totals_desc(df: DataFrame, key: str, cols: list[str], slices: int = 16) -> DataFrame:
+def running_totals_desc(df: DataFrame, key: str, cols: list[str], slices: int | None = None) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over rows with key >= this row's key.
 
     ``df`` must hold one row per distinct key (group by the key first, so that
@@ -103,7 +103,7 @@ def running_totals_desc(df: DataFrame, key: str, cols: list[str], slices: int =
     the key; each slice is summed in its own window partition, and slice
     offsets come from a table with one row per slice.
     """
-    bounds = slice_bounds(df, key, slices)
+    bounds = slice_bounds(df, key, slices or default_slices(df))
     sliced = df.withColumn("_slice", slice_index_desc(F.col(key), bounds))
     w = Window.partitionBy("_slice").orderBy(F.col(key).desc()).rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.select("*", *[F.sum(c).over(w).alias(f"_local_{c}") for c in cols])
@@ -119,14 +119,14 @@ def running_totals_desc(df: DataFrame, key: str, cols: list[str], slices: int =
     )
 
 
-def dense_rank_ids(df: DataFrame, col: str, slices: int = 16) -> DataFrame:
+def dense_rank_ids(df: DataFrame, col: str, slices: int | None = None) -> DataFrame:
     """Map the distinct values of ``col`` to 0..n-1 in ascending order, without gaps.
 
     Slices by approximate quantiles, numbers ids within each slice, and shifts
     each slice by the number of ids in the slices before it.
     """
     ids = df.select(F.col(col).alias("id")).where(F.col("id").isNotNull()).distinct()
-    bounds = slice_bounds(ids, "id", slices)
+    bounds = slice_bounds(ids, "id", slices or default_slices(ids))
     # Ascending slice order = reversed descending order.
     asc_slice = F.lit(len(bounds)) - slice_index_desc(F.col("id"), bounds)
     sliced = ids.withColumn("_slice", asc_slice)
@@ -140,20 +140,40 @@ def dense_rank_ids(df: DataFrame, col: str, slices: int = 16) -> DataFrame:
     )
 
 
+# Target rows per slice when numbering a whole table.
+ROWS_PER_SLICE = 2_000_000
+MAX_QUANTILE_SLICES = 1024
+
+
+def default_slices(df: DataFrame) -> int:
+    """Quantile slices for a table: one per shuffle partition, at least 16."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(16, min(parts, MAX_QUANTILE_SLICES))
+
+
 def global_row_number(df: DataFrame, key: str, then: list[str] | None = None,
-                      name: str = "row_number", slices: int = 16) -> DataFrame:
+                      name: str = "row_number", slices: int | None = None, uniform: bool = False) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ascending (key, *then) order over the whole table.
 
-    Rows are cut into slices by approximate quantiles of ``key`` (equal keys
-    always share a slice), numbered within their slice, and shifted by the
-    sizes of the slices before them, so no single task orders everything.
+    Rows are cut into slices of ``key`` (equal keys always share a slice),
+    numbered within their slice, and shifted by the sizes of the slices
+    before them, so no single task orders everything. With ``uniform`` the
+    numeric key is cut into equal-width ranges, as many as the row count
+    needs (for times and hashes); otherwise by approximate quantiles.
     """
     then = then or []
-    bounds = slice_bounds(df, key, slices)
-    sliced = df.withColumn("_slice", F.lit(len(bounds)) - slice_index_desc(F.col(key), bounds))
+    if uniform:
+        n, lo, hi = value_stats(df, key)
+        k = max(16, -(-n // ROWS_PER_SLICE))
+        slice_col = F.lit(0) if n == 0 or lo == hi else _bucket_expr(F.col(key), lo, hi, k)
+    else:
+        bounds = slice_bounds(df, key, slices or default_slices(df))
+        slice_col = F.lit(len(bounds)) - slice_index_desc(F.col(key), bounds)
+    sliced = df.withColumn("_slice", slice_col)
     w = Window.partitionBy("_slice").orderBy(F.col(key), *[F.col(c) for c in then])
     local = sliced.withColumn("_local", F.row_number().over(w))
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per slice: a window over it is small.
     wo = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_slice", F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_off"))
     out = local.join(F.broadcast(offsets), "_slice")

@@ -250,7 +250,7 @@ def evaluation_cohort(spark: SparkSession, data_dir: str, limit: int | None = No
     data = ShopData(spark, data_dir)
     buyers = data.test().where(F.col("label") == 1).groupBy("visitorid").agg(
         F.min("timestamp").alias("_first_ms"), F.min("ts").alias("first_purchase_ts"))
-    ranked = global_row_number(buyers, "_first_ms", ["visitorid"], "cohort_rank")
+    ranked = global_row_number(buyers, "_first_ms", ["visitorid"], "cohort_rank", uniform=True)
     if limit is not None:
         ranked = ranked.where(F.col("cohort_rank") <= limit)
     return ranked.select("cohort_rank", "visitorid", "first_purchase_ts")

@@ -179,7 +179,7 @@ def events_in_time_order(spark: SparkSession, data_dir: str, out_path: str | Non
     clean = ShopData(spark, data_dir).clean
     keyed = clean.withColumn("_ev", F.coalesce(F.col("event"), F.lit(""))).withColumn(
         "_evnull", F.col("event").isNotNull())
-    ranked = global_row_number(keyed, "timestamp", ["visitorid", "itemid", "_evnull", "_ev"], "seq")
+    ranked = global_row_number(keyed, "timestamp", ["visitorid", "itemid", "_evnull", "_ev"], "seq", uniform=True)
     out = ranked.select("seq", "ts", "visitorid", "event", "itemid")
     path = out_path or new_output_dir(spark, "events-in-time-order")
     write_table(out.repartitionByRange("seq").sortWithinPartitions("seq"), path)

@@ -26,7 +26,7 @@ from clickcart.plans.preparation import build_feature_tables
 from clickcart.plans.serving import CANDIDATE_CAP, checked_requests
 from clickcart.session import materialize, new_output_dir
 from clickcart.schemas import SIDE_FEATURES
-from clickcart.sources.sinks import write_report, write_table
+from clickcart.sources.sinks import export_json, write_report, write_table
 
 RANKER_VERSION = "v1"
 EVAL_CANDIDATES = 100
@@ -110,7 +110,7 @@ def stratified_folds(train: DataFrame, folds: int = 3, seed: int = 42) -> DataFr
     parts = []
     for lab in (0, 1):
         cls = train.where(F.col("label") == lab).withColumn("_h", key)
-        ranked = global_row_number(cls, "_h", [], "_rn")
+        ranked = global_row_number(cls, "_h", [], "_rn", uniform=True)
         parts.append(ranked.withColumn("fold", F.pmod(F.col("_rn"), F.lit(folds)).cast("int")).drop("_h", "_rn"))
     return parts[0].unionByName(parts[1])
 
@@ -189,8 +189,19 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, alpha: float = AL
     counted = scored.withColumn("total_candidates_scored", F.count(F.lit(1)).over(Window.partitionBy("visitorid")))
     ranked = M.top_per_user(counted, 50)
     out = req.join(ranked, "visitorid").where(F.col("rank") <= F.col("n_used"))
-    return out.select("request_id", "visitorid", "user_type", "rank", "itemid", "score", "ranker_score",
-                      "mf_score", "total_candidates_scored")
+    out = materialize(out.select("request_id", "visitorid", "user_type", "rank", "itemid", "score", "ranker_score",
+                                 "mf_score", "total_candidates_scored"))
+    export_json(recommendation_records(out), new_output_dir(spark, "recommendations"))
+    return out
+
+
+def recommendation_records(recs: DataFrame) -> DataFrame:
+    """One nested record per request: user, type, ranked items with scores, candidates scored."""
+    return recs.groupBy("request_id", "visitorid", "user_type").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "itemid", "score", "ranker_score", "mf_score")))
+        .alias("recommendations"),
+        F.max("total_candidates_scored").alias("total_candidates_scored"),
+    ).withColumnRenamed("visitorid", "user_id")
 
 
 def basic_candidate_features(spark: SparkSession, data_dir: str, as_of_ms: int | None = None,

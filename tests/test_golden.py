@@ -162,3 +162,15 @@ def test_blend_matches_published_example(spark):
     assert got == pytest.approx(0.00017298114424949405, rel=1e-12)
     df = spark.createDataFrame([(0.25, None)], "ranker_score double, mf_score double")
     assert df.select(E.blend(df, 0.3).alias("s")).first()["s"] == 0.25
+
+
+def test_text_timestamps_parse_as_utc(spark):
+    from clickcart.operators.events import clean_events
+
+    df = spark.createDataFrame(
+        [("2015-06-01 08:59:59", 1, "view", 10, None), (None, 2, "view", 3, None),
+         ("2015-03-08 02:30:00", 3, "transaction", 4, 7)],
+        "timestamp string, visitorid long, event string, itemid long, transactionid long")
+    got = sorted((r["timestamp"], r["ts"], r["label"]) for r in clean_events(df).collect())
+    assert got == [(ms("2015-03-08 02:30:00"), dt.datetime(2015, 3, 8, 2, 30), 1),
+                   (ms("2015-06-01 08:59:59"), dt.datetime(2015, 6, 1, 8, 59, 59), 0)]
