@@ -15,12 +15,15 @@ from clickcart.operators.events import (
     item_categories,
     split_cutoff,
 )
-from clickcart.operators.features import TrainStats, fit_stats
+from clickcart.operators.features import TrainStats, event_features, feature_table, fit_stats
 from clickcart.operators.ranks import value_stats
 from clickcart.session import materialize
 from clickcart.sources.tables import ShopTables
 
 
+# Tables behind the event features.
+EVENT_TABLES = ("visitor_events", "item_properties_1", "item_properties_2")
+
 # Derived values shared by the jobs of one session, keyed by the session, the
 # data directory and a signature of its input files (so changed input is
 # never served from here).
@@ -112,7 +115,21 @@ class ShopData:
 
     @cached_property
     def train_stats(self) -> TrainStats:
-        return fit_stats(self.train_rows(), self.split.cutoff_ms)
+        shared = self._shared(EVENT_TABLES)
+        if "train_stats" not in shared:
+            shared["train_stats"] = fit_stats(self.train_rows(), self.split.cutoff_ms)
+        return shared["train_stats"]
+
+    @cached_property
+    def features(self) -> tuple[DataFrame, DataFrame, TrainStats]:
+        """Train and test feature tables (ids, 16 features, label, ts), written once, and the statistics."""
+        shared = self._shared(EVENT_TABLES)
+        if "features" not in shared:
+            stats = self.train_stats
+            train = feature_table(event_features(self.train_rows(), stats))
+            test = feature_table(event_features(self.test_rows(), stats))
+            shared["features"] = (materialize(train), materialize(test), stats)
+        return shared["features"]
 
     # ----------------------------------------------------------- factors
     def user_factor_ids(self) -> DataFrame:

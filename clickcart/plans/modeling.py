@@ -38,8 +38,7 @@ def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 
 def _features(data: ShopData):
-    train, test, stats = build_feature_tables(data)
-    return materialize(train), materialize(test), stats
+    return build_feature_tables(data)
 
 
 def fit_and_save_ranker(spark: SparkSession, data_dir: str, root: str | None = None, **params):

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcart.functions.columns import calendar_columns, hours_between_ms
-from clickcart.operators.features import event_features, feature_table, fit_stats
 from clickcart.operators.stats import (
     attach_stats,
     category_stats,
@@ -207,10 +206,7 @@ FROM w1""")
 
 def build_feature_tables(data: ShopData):
     """Train and test feature tables (ids, 16 features, label, ts) and the fitted statistics."""
-    stats = data.train_stats
-    train = feature_table(event_features(data.train_rows(), stats))
-    test = feature_table(event_features(data.test_rows(), stats))
-    return train, test, stats
+    return data.features
 
 
 def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
