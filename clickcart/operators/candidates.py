@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcart.operators.events import select_events
 from clickcart.operators.joins import BROADCAST_MAX_ROWS, join_dimension
 from clickcart.operators.ranks import global_row_number
 from clickcart.session import materialize
@@ -22,7 +23,7 @@ from clickcart.session import materialize
 
 def purchased_pairs(events: DataFrame) -> DataFrame:
     """Distinct (visitorid, itemid) with a purchase row."""
-    return events.where(F.col("label") == 1).select("visitorid", "itemid").distinct()
+    return select_events(events, label=1).select("visitorid", "itemid").distinct()
 
 
 def pair_status(events: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def candidates(visitors: DataFrame, events: DataFrame, rows: DataFrame, cap: int
     visitors = visitors.select("visitorid").distinct()
     # Both tables are read by several branches below: compute each once.
     pop = materialize(item_popularity(rows))
-    status = materialize(pair_status(events.join(visitors, "visitorid", "left_semi")))
+    status = materialize(pair_status(select_events(events, visitors)))
 
     # History: browsed items by popularity; only the first ``cap`` are kept
     # (Spark limits each window group before the shuffle).

@@ -134,3 +134,13 @@ def split_cutoff(clean: DataFrame, q: float = 0.8) -> Split:
 def temporal_split(clean: DataFrame, split: Split) -> DataFrame:
     """Tag every clean event 'train' or 'test' and repeat the cutoff on each row."""
     return clean.withColumn("split", split.label()).withColumn("cutoff", split.cutoff_lit())
+
+
+def select_events(events: DataFrame, users: DataFrame | None = None, label: int | None = None) -> DataFrame:
+    """Events of the given visitors (a table with ``visitorid``) and/or of one label."""
+    out = events
+    if users is not None:
+        out = out.join(users.select("visitorid").distinct(), "visitorid", "left_semi")
+    if label is not None:
+        out = out.where(F.col("label") == F.lit(label))
+    return out

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcart.functions.columns import WEEK_MS, calendar_columns, safe_ratio
-from clickcart.operators.events import ts_literal
+from clickcart.operators.events import select_events, ts_literal
 from clickcart.operators.joins import join_dimension
 from clickcart.operators.stats import (
     CATEGORY_STAT_COLS,
@@ -136,7 +136,7 @@ def candidate_features(cands: DataFrame, rows: DataFrame, latest_ms: int | None)
     out = out.withColumns({k: cal[k] for k in ["hour", "dayofweek", "is_weekend", "is_evening", "is_working_hours"]})
     # Visitor aggregates only for visitors that have candidates.
     visitors = cands.select("visitorid").distinct()
-    vrows = rows.join(visitors, "visitorid", "left_semi")
+    vrows = select_events(rows, visitors)
     users = user_stats(vrows).select("visitorid", "user_event_count", "user_purchase_rate")
     pair_counts = vrows.groupBy("visitorid", "itemid").agg(F.count(F.lit(1)).alias("user_item_interaction_count"))
     cat_counts = vrows.groupBy("visitorid", "category_id").agg(F.count(F.lit(1)).alias("user_category_affinity"))

@@ -120,14 +120,26 @@ class ShopData:
             shared["train_stats"] = fit_stats(self.train_rows(), self.split.cutoff_ms)
         return shared["train_stats"]
 
+    def feature_plans(self) -> tuple[DataFrame, DataFrame, TrainStats]:
+        """Unwritten train and test feature plans and the fitted statistics."""
+        stats = self.train_stats
+        return (feature_table(event_features(self.train_rows(), stats)),
+                feature_table(event_features(self.test_rows(), stats)), stats)
+
+    def shared_features(self) -> tuple[DataFrame, DataFrame, TrainStats] | None:
+        """Feature tables already written in this session for this input, if any."""
+        return self._shared(EVENT_TABLES).get("features")
+
+    def share_features(self, train: DataFrame, test: DataFrame, stats: TrainStats) -> None:
+        """Register written feature tables for the other jobs of this session."""
+        self._shared(EVENT_TABLES)["features"] = (train, test, stats)
+
     @cached_property
     def features(self) -> tuple[DataFrame, DataFrame, TrainStats]:
         """Train and test feature tables (ids, 16 features, label, ts), written once, and the statistics."""
         shared = self._shared(EVENT_TABLES)
         if "features" not in shared:
-            stats = self.train_stats
-            train = feature_table(event_features(self.train_rows(), stats))
-            test = feature_table(event_features(self.test_rows(), stats))
+            train, test, stats = self.feature_plans()
             shared["features"] = (materialize(train), materialize(test), stats)
         return shared["features"]
 

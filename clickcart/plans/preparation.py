@@ -215,21 +215,23 @@ def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes ``train/``, ``test/`` and ``stats/{items,categories,users}`` under
     ``out_dir`` (a fresh folder under the work folder by default), replacing
     what a stopped earlier run left there. Returns one summary row per split,
-    read back from the written tables.
+    read back from the written tables; the written tables also serve the
+    other jobs of this session.
     """
     data = ShopData(spark, data_dir)
     out_dir = out_dir or new_output_dir(spark, "features")
-    train, test, stats = build_feature_tables(data)
+    shared = data.shared_features()
+    train, test, stats = shared if shared else data.feature_plans()
     write_table(stats.items, os.path.join(out_dir, "stats", "items"))
     write_table(stats.categories, os.path.join(out_dir, "stats", "categories"))
     write_table(stats.users, os.path.join(out_dir, "stats", "users"))
     write_table(train, os.path.join(out_dir, "train"))
     write_table(test, os.path.join(out_dir, "test"))
-    written = [
-        spark.read.parquet(os.path.join(out_dir, name)).withColumn("split", F.lit(name))
-        for name in ("train", "test")
-    ]
-    both = written[0].unionByName(written[1])
+    written = {name: spark.read.parquet(os.path.join(out_dir, name)) for name in ("train", "test")}
+    if not shared:
+        data.share_features(written["train"], written["test"], stats)
+    both = written["train"].withColumn("split", F.lit("train")).unionByName(
+        written["test"].withColumn("split", F.lit("test")))
     return split_summary(both)
 
 
