@@ -77,7 +77,7 @@ def candidates(visitors: DataFrame, events: DataFrame, rows: DataFrame, cap: int
     # History: browsed items by popularity; only the first ``cap`` are kept
     # (Spark limits each window group before the shuffle).
     browsed = status.where(F.col("bought") == 0).select("visitorid", "itemid")
-    browsed = browsed.join(pop, "itemid", "left").fillna(0, ["popularity"])
+    browsed = join_dimension(browsed, pop, "itemid", "left").fillna(0, ["popularity"])
     w = Window.partitionBy("visitorid").orderBy(F.col("popularity").desc(), F.col("itemid"))
     history = (
         browsed.withColumn("cand_rank", F.row_number().over(w))

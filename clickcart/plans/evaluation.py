@@ -15,6 +15,7 @@ from clickcart.operators.candidates import purchased_pairs as bought_pairs
 from clickcart.operators.factors import drop_and_rerank, factor_health as health, factor_scores as mf_scores
 from clickcart.operators.factors import factor_top_n as top_by_factors
 from clickcart.operators.features import conversion_rate_by_item
+from clickcart.operators.joins import join_dimension
 from clickcart.operators.ranks import global_row_number
 from clickcart.plans.context import ShopData
 from clickcart.plans.sql_common import with_base
@@ -194,7 +195,7 @@ def hybrid_candidates(data: ShopData) -> DataFrame:
     """Distinct test pairs with a stand-in ranker score (item train conversion) and factor score."""
     pairs = data.test().select("visitorid", "itemid").distinct()
     rate = conversion_rate_by_item(data.train_rows())
-    out = pairs.join(rate, "itemid", "left").fillna(0.0, ["ranker_score"])
+    out = join_dimension(pairs, materialize(rate), "itemid", "left").fillna(0.0, ["ranker_score"])
     return mf_scores(out.select("visitorid", "itemid", "ranker_score"),
                      data.tables.user_factors(), data.tables.item_factors())
 

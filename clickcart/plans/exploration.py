@@ -14,12 +14,13 @@ from clickcart.functions.columns import calendar_columns, hours_between_ms, safe
 from clickcart.operators import metrics as M
 from clickcart.operators.events import ts_literal
 from clickcart.operators.features import conversion_rate_by_item
+from clickcart.operators.joins import join_dimension
 from clickcart.operators.ranks import dense_rank_ids, global_row_number
 from clickcart.operators.stats import category_stats, item_stats
 from clickcart.plans.context import ShopData
 from clickcart.plans.sql_common import with_base
 from clickcart.schemas import SIDE_FEATURES
-from clickcart.session import new_output_dir
+from clickcart.session import materialize, new_output_dir
 from clickcart.sources.sinks import write_table
 
 PURCHASE_WEIGHT = 10.0
@@ -196,11 +197,14 @@ def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ShopData(spark, data_dir)
     rows = data.category_rows()
     last = data.span[2]
-    items = rows.groupBy("itemid").agg(F.count(F.lit(1)).alias("item_popularity"))
-    cats = rows.groupBy("category_id").agg(F.count(F.lit(1)).alias("category_popularity"))
+    items = materialize(rows.groupBy("itemid").agg(F.count(F.lit(1)).alias("item_popularity")))
+    cats = materialize(rows.groupBy("category_id").agg(F.count(F.lit(1)).alias("category_popularity")))
     users = rows.groupBy("visitorid").agg(F.count(F.lit(1)).alias("user_event_count"))
     cal = calendar_columns("ts")
-    out = rows.join(items, "itemid").join(cats, "category_id").join(users, "visitorid")
+    # Item and category counts are broadcast when proven small, so the hot
+    # item's rows are not gathered by a shuffle join; visitors grow with the data.
+    out = join_dimension(rows, items, "itemid", "inner")
+    out = join_dimension(out, cats, "category_id", "inner").join(users, "visitorid")
     return out.select(
         "visitorid", "itemid", "category_id", cal["hour"].alias("hour"), cal["dayofweek"].alias("dayofweek"),
         "item_popularity", "category_popularity", "user_event_count",
@@ -291,7 +295,7 @@ FROM j""")
 def standin_scored_test_rows(data: ShopData) -> DataFrame:
     """Test category rows with score = the item's train conversion rate (0 when unseen)."""
     rate = conversion_rate_by_item(data.train_rows())
-    return data.test_rows().join(rate, "itemid", "left").select(
+    return join_dimension(data.test_rows(), materialize(rate), "itemid", "left").select(
         "visitorid", "itemid", "ts", "label", F.coalesce(F.col("ranker_score"), F.lit(0.0)).alias("score"))
 
 

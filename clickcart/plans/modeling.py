@@ -18,6 +18,7 @@ from clickcart.operators.candidates import candidates as build_candidates
 from clickcart.operators.events import attach_category, ts_literal
 from clickcart.operators.factors import factor_health, factor_scores
 from clickcart.operators.features import candidate_features as serving_features
+from clickcart.operators.joins import join_dimension
 from clickcart.operators.ranks import global_row_number
 from clickcart.plans.context import ShopData
 from clickcart.plans.evaluation import ALPHA, blend, test_truth
@@ -228,7 +229,8 @@ def basic_candidate_features(spark: SparkSession, data_dir: str, as_of_ms: int |
         "visitorid", "itemid").agg(F.count(F.lit(1)).alias("user_event_count"),
                                    F.max("timestamp").alias("_last"))
     ts = ts_literal(as_of)
-    out = cands.join(first, "itemid", "left").join(cat_pop, "category_id", "left").join(
+    out = join_dimension(cands, materialize(first), "itemid", "left")
+    out = join_dimension(out, materialize(cat_pop), "category_id", "left").join(
         pair, ["visitorid", "itemid"], "left")
     return out.select(
         "visitorid", "itemid",
