@@ -33,10 +33,6 @@ def _events(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFr
     return raw.where(F.col("timestamp").isNotNull())
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-
-
 ITEM_ACTIVITY = T.StructType([
     T.StructField("itemid", T.LongType()), T.StructField("rows", T.LongType()),
     T.StructField("views", T.LongType()), T.StructField("carts", T.LongType()),
@@ -56,8 +52,8 @@ def stream_item_activity(spark: SparkSession, data_dir: str, run_dir: str | None
         F.count_if(F.col("event") == "transaction").alias("purchases"),
         F.max("timestamp").alias("_last_ms"),
     ).select("itemid", "rows", "views", "carts", "purchases", ntz_from_epoch_ms(F.col("_last_ms")).alias("last_ts"))
-    upsert_stream(agg, os.path.join(run, "table"), os.path.join(run, "checkpoint")).awaitTermination()
-    return read_upserted(spark, os.path.join(run, "table"), ["itemid"], _with_batch(ITEM_ACTIVITY))
+    upsert_stream(agg, os.path.join(run, "table"), os.path.join(run, "checkpoint"), ["itemid"]).awaitTermination()
+    return read_upserted(spark, os.path.join(run, "table"), ["itemid"], ITEM_ACTIVITY)
 
 
 STREAM_ITEM_ACTIVITY_SQL = with_base("""
@@ -103,8 +99,9 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str, run_dir: str
     hour_ms = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(3_600_000))
     agg = ev.groupBy(hour_ms.alias("_hour_ms"), "event").agg(F.count(F.lit(1)).alias("events")).select(
         ntz_from_epoch_ms(F.col("_hour_ms")).alias("window_start"), "event", "events")
-    upsert_stream(agg, os.path.join(run, "table"), os.path.join(run, "checkpoint")).awaitTermination()
-    return read_upserted(spark, os.path.join(run, "table"), ["window_start", "event"], _with_batch(HOURLY))
+    keys = ["window_start", "event"]
+    upsert_stream(agg, os.path.join(run, "table"), os.path.join(run, "checkpoint"), keys).awaitTermination()
+    return read_upserted(spark, os.path.join(run, "table"), keys, HOURLY)
 
 
 STREAM_HOURLY_EVENT_COUNTS_SQL = with_base("""
@@ -132,8 +129,8 @@ def stream_user_stats_upsert(spark: SparkSession, data_dir: str, run_dir: str |
         (F.col("purchases").cast("double") / F.col("events").cast("double")).alias("purchase_rate"),
         ntz_from_epoch_ms(F.col("_first")).alias("first_seen"), ntz_from_epoch_ms(F.col("_last")).alias("last_seen"),
     )
-    upsert_stream(agg, os.path.join(run, "table"), os.path.join(run, "checkpoint")).awaitTermination()
-    return read_upserted(spark, os.path.join(run, "table"), ["visitorid"], _with_batch(USER_STATS))
+    upsert_stream(agg, os.path.join(run, "table"), os.path.join(run, "checkpoint"), ["visitorid"]).awaitTermination()
+    return read_upserted(spark, os.path.join(run, "table"), ["visitorid"], USER_STATS)
 
 
 STREAM_USER_STATS_UPSERT_SQL = with_base("""

@@ -2,10 +2,11 @@
 
 * ``table_stream`` reads a table's files as a stream, in file order.
 * ``upsert_stream`` runs a keyed streaming aggregation in update mode and
-  writes each micro-batch's changed rows to ``<table>/batch=<id>``; a replayed
-  micro-batch overwrites its own folder, so no change is ever applied twice.
-  ``read_upserted`` keeps the newest version of each key (merge on read), and
-  ``compact_upserted`` folds the versions into one snapshot.
+  writes each micro-batch's changed rows to ``<table>/changes/batch=<id>``; a
+  replayed micro-batch overwrites its own folder, so no change is ever
+  applied twice. Every few micro-batches it also writes the current table to
+  ``<table>/snapshots/upto=<id>``. ``read_upserted`` merges the latest
+  snapshot with the later changes, keeping the newest version of each key.
 * ``append_stream`` appends to a Parquet table through the file sink, whose
   commit log makes the output exactly-once across restarts.
 
@@ -33,18 +34,40 @@ def table_stream(spark: SparkSession, path: str, schema: StructType, max_files:
     return reader.parquet(path)
 
 
-def _write_changes(table_dir: str):
+COMPACT_EVERY = 10
+
+
+def _batches(path: str, prefix: str) -> list[int]:
+    """Committed batch numbers of ``prefix=N`` folders (those with a success marker)."""
+    if not os.path.isdir(path):
+        return []
+    out = []
+    for name in os.listdir(path):
+        if name.startswith(prefix + "=") and os.path.exists(os.path.join(path, name, "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _write_changes(table_dir: str, keys: list[str], compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(table_dir, "changes", f"batch={batch_id}"))
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            current = read_upserted(batch.sparkSession, table_dir, keys, batch.schema)
+            current.write.mode("overwrite").parquet(os.path.join(table_dir, "snapshots", f"upto={batch_id}"))
 
     return write
 
 
-def upsert_stream(aggregated: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True,
-                  processing_time: str | None = None) -> StreamingQuery:
-    """Publish the changed rows of a keyed streaming aggregation after every micro-batch."""
+def upsert_stream(aggregated: DataFrame, table_dir: str, checkpoint: str, keys: list[str],
+                  available_now: bool = True, processing_time: str | None = None,
+                  compact_every: int | None = None) -> StreamingQuery:
+    """Publish the changed rows of a keyed streaming aggregation after every micro-batch.
+
+    Every ``compact_every`` micro-batches the current table is also written as
+    a snapshot, so readers merge at most that many change folders.
+    """
     writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(_write_changes(table_dir))
+    writer = writer.foreachBatch(_write_changes(table_dir, keys, compact_every or COMPACT_EVERY))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -53,18 +76,25 @@ def upsert_stream(aggregated: DataFrame, table_dir: str, checkpoint: str, availa
 
 
 def read_upserted(spark: SparkSession, table_dir: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The current table: for each key, the row of the latest micro-batch that changed it."""
-    if not os.path.isdir(table_dir) or not any(n.startswith("batch=") for n in os.listdir(table_dir)):
+    """The current table: the latest snapshot merged with the change folders written after it."""
+    snaps = _batches(os.path.join(table_dir, "snapshots"), "upto")
+    changes = _batches(os.path.join(table_dir, "changes"), "batch")
+    since = snaps[-1] if snaps else -1
+    parts = []
+    if snaps:
+        parts.append(spark.read.schema(schema).parquet(os.path.join(table_dir, "snapshots", f"upto={since}"))
+                     .withColumn("_batch", F.lit(since)))
+    for b in (b for b in changes if b > since):
+        parts.append(spark.read.schema(schema).parquet(os.path.join(table_dir, "changes", f"batch={b}"))
+                     .withColumn("_batch", F.lit(b)))
+    if not parts:
         return spark.createDataFrame([], schema)
-    versions = spark.read.schema(schema).parquet(table_dir)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
+    versions = parts[0]
+    for p in parts[1:]:
+        versions = versions.unionByName(p)
+    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
     latest = versions.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-    return latest.select(*[f.name for f in schema.fields if f.name != "batch"])
-
-
-def compact_upserted(spark: SparkSession, table_dir: str, keys: list[str], schema: StructType, out: str) -> None:
-    """Write the current table as one snapshot (for readers that do not merge on read)."""
-    read_upserted(spark, table_dir, keys, schema).write.mode("overwrite").parquet(out)
+    return latest.select(*schema.fieldNames())
 
 
 def append_stream(stream: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
