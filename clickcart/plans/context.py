@@ -63,6 +63,10 @@ class ShopData:
         self.data_dir = data_dir
         self.tables = ShopTables(spark, data_dir)
 
+    def shared_values(self, names: tuple[str, ...]) -> dict:
+        """Values derived from the named tables, shared by this session's jobs."""
+        return self._shared(names)
+
     def _shared(self, names: tuple[str, ...]) -> dict:
         key = (self.spark.sparkContext.applicationId, os.path.abspath(self.data_dir), names,
                _signature(self.data_dir, names))

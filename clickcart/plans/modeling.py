@@ -15,27 +15,22 @@ from clickcart.models.collective import train_collective_factors as fit_collecti
 from clickcart.models.factorization import FactorModel, as_saved_layout, save_factors, train_implicit_factors
 from clickcart.operators import metrics as M
 from clickcart.operators.candidates import candidates as build_candidates
-from clickcart.operators.events import attach_category, ts_literal
+from clickcart.operators.events import ts_literal
 from clickcart.operators.factors import factor_health, factor_scores
 from clickcart.operators.features import candidate_features as serving_features
 from clickcart.operators.joins import join_dimension
 from clickcart.operators.ranks import global_row_number
-from clickcart.plans.context import ShopData
+from clickcart.plans.context import EVENT_TABLES, ShopData
 from clickcart.plans.evaluation import ALPHA, blend, test_truth
 from clickcart.plans.exploration import interaction_weights_of, side_features_of
 from clickcart.plans.preparation import build_feature_tables
-from clickcart.plans.serving import CANDIDATE_CAP, checked_requests
-from clickcart.session import materialize, new_output_dir
+from clickcart.plans.serving import CANDIDATE_CAP, candidate_feature_table, candidate_table, checked_requests
 from clickcart.schemas import SIDE_FEATURES
+from clickcart.session import materialize, new_output_dir
 from clickcart.sources.sinks import export_json, write_report, write_table
 
 RANKER_VERSION = "v1"
 EVAL_CANDIDATES = 100
-_BUNDLES: dict[tuple[str, str], str] = {}
-
-
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir)
 
 
 def _features(data: ShopData):
@@ -49,13 +44,13 @@ def fit_and_save_ranker(spark: SparkSession, data_dir: str, root: str | None = N
     model = R.fit(R.ranker_pipeline(**params), train)
     root = root or new_output_dir(spark, "ranker")
     path = R.save_bundle(spark, model, stats, root, RANKER_VERSION)
-    _BUNDLES[_key(spark, data_dir)] = path
+    data.shared_values(EVENT_TABLES)["ranker_bundle"] = path
     return path, model, test
 
 
 def ranker_bundle(spark: SparkSession, data_dir: str) -> R.RankerBundle:
     """The ranker bundle trained on this data in this session, training it once if needed."""
-    path = _BUNDLES.get(_key(spark, data_dir))
+    path = ShopData(spark, data_dir).shared_values(EVENT_TABLES).get("ranker_bundle")
     if path is None:
         path, _, _ = fit_and_save_ranker(spark, data_dir)
     return R.load_bundle(spark, path)
@@ -83,17 +78,6 @@ def ranker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.score(bundle.model, feats, ["visitorid", "itemid"])
 
 
-def candidate_feature_table(spark: SparkSession, data_dir: str, visitors: DataFrame | None = None,
-                            cap: int = CANDIDATE_CAP) -> DataFrame:
-    """Serving features of the allow-listed candidates of ``visitors`` (default: requested visitors)."""
-    data = ShopData(spark, data_dir)
-    events = data.clean.join(data.item_factor_ids(), "itemid", "left_semi")
-    rows = attach_category(events, data.categories)
-    visitors = data.tables.requests().select("visitorid") if visitors is None else visitors
-    cands = materialize(build_candidates(visitors, events, rows, cap))
-    return materialize(serving_features(cands, data.category_rows(), data.span[2]))
-
-
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen features ranked by their importance in the trained ranker."""
     bundle = ranker_bundle(spark, data_dir)
@@ -180,8 +164,10 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, alpha: float = AL
     """
     data = ShopData(spark, data_dir)
     req = materialize(checked_requests(data).where(F.col("status") == "ok"))
-    visitors = req.select("visitorid").distinct()
-    feats = candidate_feature_table(spark, data_dir, visitors, cap)
+    # Candidates depend on the visitor only, so the requested visitors' shared
+    # candidate table serves; unknown visitors have no valid request.
+    feats = candidate_feature_table(spark, data_dir, cap).join(
+        req.select("visitorid").distinct(), "visitorid", "left_semi")
     bundle = ranker_bundle(spark, data_dir)
     scored = R.score(bundle.model, feats, ["visitorid", "itemid"])
     scored = factor_scores(scored, data.tables.user_factors(), data.tables.item_factors())
@@ -215,10 +201,7 @@ def basic_candidate_features(spark: SparkSession, data_dir: str, as_of_ms: int |
     """
     data = ShopData(spark, data_dir)
     as_of = as_of_ms if as_of_ms is not None else data.span[2]
-    events = data.clean.join(data.item_factor_ids(), "itemid", "left_semi")
-    rows = attach_category(events, data.categories)
-    visitors = data.tables.requests().select("visitorid")
-    cands = materialize(build_candidates(visitors, events, rows, cap))
+    cands = candidate_table(spark, data_dir, cap)
     all_rows = data.category_rows()
     order_key = F.struct(F.col("ts"), F.col("event").isNotNull(), F.coalesce(F.col("event"), F.lit("")),
                          F.col("category_id"))
@@ -278,6 +261,13 @@ def evaluate_ranker(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
         "test_rows bigint, positive_rate double, candidates_per_user int"))
 
 
+def _relative(value, reference):
+    """(value - reference) / reference, or None when either is missing or the reference is 0."""
+    if value is None or reference is None or reference == 0:
+        return None
+    return (value - reference) / reference
+
+
 def compare_models(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """ROC-AUC, average precision and precision/recall at k per model, with relative changes.
 
@@ -307,16 +297,12 @@ def compare_models(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
         pr = M.precision_recall_at_k(M.top_per_user(best, k), truth, (k,)).first()
         rows.append((name, auc, ap, pr["precision_at_k"], pr["recall_at_k"]))
     out = []
+    first = rows[0]
     for i, (name, auc, ap, p, r) in enumerate(rows):
         prev = rows[i - 1] if i > 0 else None
-        first = rows[0]
-
-        def rel(a, b):
-            return None if a is None or b is None or b == 0 else (a - b) / b
-
         out.append((i + 1, name, auc, ap, p, r,
-                    rel(auc, prev[1]) if prev else None, rel(ap, prev[2]) if prev else None,
-                    rel(auc, first[1]), rel(ap, first[2])))
+                    _relative(auc, prev[1]) if prev else None, _relative(ap, prev[2]) if prev else None,
+                    _relative(auc, first[1]), _relative(ap, first[2])))
     return spark.createDataFrame(out, (
         f"position int, model string, roc_auc double, average_precision double, precision_at_{k} double, "
         f"recall_at_{k} double, auc_change_vs_previous double, ap_change_vs_previous double, "

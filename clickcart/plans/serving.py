@@ -109,9 +109,30 @@ FROM latest l JOIN i USING (itemid) JOIN c USING (category_id) JOIN avgs a USING
 
 def candidate_features(spark: SparkSession, data_dir: str, cap: int = CANDIDATE_CAP) -> DataFrame:
     """The sixteen serving features of every candidate pair, in model order."""
+    return candidate_feature_table(spark, data_dir, cap)
+
+
+SERVING_TABLES = ("visitor_events", "item_properties_1", "item_properties_2", "item_factors", "recommend_requests")
+
+
+def candidate_table(spark: SparkSession, data_dir: str, cap: int = CANDIDATE_CAP) -> DataFrame:
+    """The requested visitors' candidates, written once per session and input version."""
+    shared = ShopData(spark, data_dir).shared_values(SERVING_TABLES)
+    key = f"candidates_{cap}"
+    if key not in shared:
+        shared[key] = materialize(candidates(spark, data_dir, cap))
+    return shared[key]
+
+
+def candidate_feature_table(spark: SparkSession, data_dir: str, cap: int = CANDIDATE_CAP) -> DataFrame:
+    """Serving features of the allow-listed candidates of every requested visitor, written once per session."""
     data = ShopData(spark, data_dir)
-    cands = materialize(candidates(spark, data_dir, cap))
-    return serving_features(cands, data.category_rows(), data.span[2])
+    shared = data.shared_values(SERVING_TABLES)
+    key = f"candidate_features_{cap}"
+    if key not in shared:
+        cands = candidate_table(spark, data_dir, cap)
+        shared[key] = materialize(serving_features(cands, data.category_rows(), data.span[2]))
+    return shared[key]
 
 
 def candidate_recency(spark: SparkSession, data_dir: str) -> DataFrame:
