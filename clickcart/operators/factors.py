@@ -24,8 +24,11 @@ from clickcart.functions.columns import dot
 from clickcart.operators.joins import join_dimension
 from clickcart.session import ship_package
 
-USER_BLOCK = 2048
-ITEM_BLOCK = 8192
+# Block sizes: every visitor row is copied once per item block and every item
+# row once per visitor block, so larger blocks mean less shuffled data; a
+# group holds at most this many vectors per side (a few megabytes).
+USER_BLOCK = 16_384
+ITEM_BLOCK = 65_536
 
 
 # Factor rows carry a vector, so fewer of them may be shipped to every task.
@@ -74,6 +77,25 @@ def _empty_top() -> pd.DataFrame:
                          "score": pd.Series([], "float64")})
 
 
+def _top_n_rows(block: np.ndarray, item_ids: np.ndarray, n: int):
+    """Best ``n`` columns per row of a score block: (row, column) arrays in rank order.
+
+    Non-finite scores never rank. Ties are broken by item id (columns are in
+    ascending id order), and every item tied with a row's n-th best is kept
+    as a candidate before the exact ordering, so ties never cut arbitrarily.
+    """
+    scores = np.where(np.isfinite(block), block, -np.inf)
+    k = min(n, scores.shape[1])
+    kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
+    rows, cols = np.nonzero((scores >= kth[:, None]) & np.isfinite(scores))
+    order = np.lexsort((item_ids[cols], -scores[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.r_[0, np.nonzero(np.diff(rows))[0] + 1]
+    position = np.arange(len(rows)) - np.repeat(starts, np.diff(np.r_[starts, len(rows)]))
+    keep = position < n
+    return rows[keep], cols[keep]
+
+
 def _block_top_n(n: int):
     """Best ``n`` items per visitor within one (visitor block, item block) group."""
 
@@ -99,25 +121,19 @@ def _block_top_n(n: int):
             step = 256
             for start in range(0, len(user_ids), step):
                 block = umat[start:start + step] @ imat.T
-                finite = np.isfinite(block)
-                for r in range(block.shape[0]):
-                    ok = finite[r]
-                    if excl is not None and excl[start + r] is not None and len(excl[start + r]):
-                        ok = ok & ~np.isin(item_ids, np.asarray(excl[start + r], np.int64))
-                    ok = np.nonzero(ok)[0]
-                    if ok.size == 0:
-                        continue
-                    s = block[r, ok]
-                    if ok.size > n:
-                        # Keep every item tied with the n-th best, then order exactly.
-                        kth = np.partition(-s, n - 1)[n - 1]
-                        keep = np.nonzero(-s <= kth)[0]
-                        ok, s = ok[keep], s[keep]
-                    # ``ok`` ascends with itemid, so a stable sort breaks ties by id.
-                    best = np.argsort(-s, kind="stable")[:n]
-                    out_u.append(np.full(best.size, user_ids[start + r], np.int64))
-                    out_i.append(item_ids[ok[best]])
-                    out_s.append(s[best])
+                if excl is not None:
+                    for r, ex in enumerate(excl[start:start + step]):
+                        if ex is not None and len(ex):
+                            ex_ids = np.asarray(ex, np.int64)
+                            cols = np.searchsorted(item_ids, ex_ids)
+                            found = cols < len(item_ids)
+                            cols, ex_ids = cols[found], ex_ids[found]
+                            block[r, cols[item_ids[cols] == ex_ids]] = np.nan
+                rows, cols = _top_n_rows(block, item_ids, n)
+                if len(rows):
+                    out_u.append(user_ids[start + rows])
+                    out_i.append(item_ids[cols])
+                    out_s.append(block[rows, cols])
         if not out_u:
             return _empty_top()
         return pd.DataFrame({"visitorid": np.concatenate(out_u), "itemid": np.concatenate(out_i),
