@@ -261,11 +261,11 @@ def evaluate_ranker(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
         "test_rows bigint, positive_rate double, candidates_per_user int"))
 
 
-def _relative(value, reference):
-    """(value - reference) / reference, or None when either is missing or the reference is 0."""
-    if value is None or reference is None or reference == 0:
+def _relative(value, base):
+    """(value - base) / base, or None when either is missing or the base is 0."""
+    if value is None or base is None or base == 0:
         return None
-    return (value - reference) / reference
+    return (value - base) / base
 
 
 def compare_models(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
