@@ -29,12 +29,14 @@ def ntz_from_epoch_ms(c="timestamp") -> Column:
 
 
 def epoch_ms_from_text(c="timestamp") -> Column:
-    """Date-time text (read as UTC wall time) to epoch milliseconds; null stays null.
+    """Text holding epoch milliseconds or a date-time (UTC wall time) to epoch milliseconds.
 
-    The text is given an explicit UTC zone before parsing, so the session
-    time zone never enters.
+    Date-times get an explicit UTC zone before parsing, so the session time
+    zone never enters; null stays null and malformed text raises.
     """
-    return F.unix_millis(F.concat(F.trim(col_(c)), F.lit(" UTC")).cast("timestamp"))
+    text = F.trim(col_(c))
+    return F.when(text.rlike(r"^-?[0-9]+$"), text.cast("bigint")).otherwise(
+        F.unix_millis(F.concat(text, F.lit(" UTC")).cast("timestamp")))
 
 
 def purchase_label(event="event") -> Column:

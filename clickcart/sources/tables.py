@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from clickcart import schemas
 
@@ -32,23 +33,44 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headered CSV with a declared schema, matching columns by header name.
+
+    Spark applies a CSV schema by position, so the declared fields are first
+    arranged in the file's header order; the result has the declared order.
+    Columns the schema does not declare are read as strings and dropped.
+    """
+    header = spark.read.option("header", True).csv(path).columns
+    declared = {f.name: f for f in schema.fields}
+    missing = [n for n in declared if n not in header]
+    if missing:
+        raise ValueError(f"{path}: header lacks declared columns {missing}")
+    ordered = T.StructType([declared.get(n, T.StructField(n, T.StringType())) for n in header])
+    df = spark.read.schema(ordered).option("header", True).option("mode", "FAILFAST").csv(path)
+    return df.select(*schema.fieldNames())
+
+
 def read_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan raw events (Parquet, or CSV with a header) with the declared schema."""
-    reader = spark.read.schema(schemas.VISITOR_EVENTS)
+    """Scan raw events (Parquet, or CSV with a header) with the declared schema.
+
+    In CSV the timestamp stays text (epoch milliseconds or a date-time);
+    ``clean_events`` parses either form.
+    """
     if fmt == "csv":
-        # CSV columns are matched by header name, not by position.
-        return reader.option("header", True).option("enforceSchema", False).csv(path)
-    return reader.parquet(path)
+        text_time = T.StructType([
+            T.StructField(f.name, T.StringType()) if f.name == "timestamp" else f
+            for f in schemas.VISITOR_EVENTS.fields
+        ])
+        return read_csv_by_header(spark, path, text_time)
+    return spark.read.schema(schemas.VISITOR_EVENTS).parquet(path)
 
 
 def read_item_properties(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
     """Scan every property shard as one table; repeated rows are kept."""
-    reader = spark.read.schema(schemas.ITEM_PROPERTIES)
     if fmt == "csv":
-        reader = reader.option("header", True).option("enforceSchema", False)
-        shards = [reader.csv(p) for p in paths]
+        shards = [read_csv_by_header(spark, p, schemas.ITEM_PROPERTIES) for p in paths]
     else:
-        shards = [reader.parquet(p) for p in paths]
+        shards = [spark.read.schema(schemas.ITEM_PROPERTIES).parquet(p) for p in paths]
     return union_shards(*shards)
 
 
