@@ -60,6 +60,10 @@ def _allowed_events(data: ShopData) -> DataFrame:
 
 def candidates(spark: SparkSession, data_dir: str, cap: int = CANDIDATE_CAP) -> DataFrame:
     """Up to ``cap`` allow-listed candidates for every requested visitor."""
+    return candidate_table(spark, data_dir, cap)
+
+
+def _candidate_plan(spark: SparkSession, data_dir: str, cap: int) -> DataFrame:
     data = ShopData(spark, data_dir)
     events = _allowed_events(data)
     rows = attach_category(events, data.categories)
@@ -120,7 +124,7 @@ def candidate_table(spark: SparkSession, data_dir: str, cap: int = CANDIDATE_CAP
     shared = ShopData(spark, data_dir).shared_values(SERVING_TABLES)
     key = f"candidates_{cap}"
     if key not in shared:
-        shared[key] = materialize(candidates(spark, data_dir, cap))
+        shared[key] = materialize(_candidate_plan(spark, data_dir, cap))
     return shared[key]
 
 
