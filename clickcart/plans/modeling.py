@@ -5,6 +5,7 @@ serve blended recommendations; and report model quality.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from clickcart.sources.sinks import export_json, write_report, write_table
 
 RANKER_VERSION = "v1"
 EVAL_CANDIDATES = 100
+CV_PARALLELISM = 3
 
 
 def _features(data: ShopData):
@@ -108,16 +110,22 @@ def tune_ranker(spark: SparkSession, data_dir: str, depths=(5, 6), folds: int =
     data = ShopData(spark, data_dir)
     train, test, stats = _features(data)
     prepared = materialize(stratified_folds(R.prepare_training(train), folds))
+
+    def fold_auc(depth: int, k: int):
+        fit_part = prepared.where(F.col("fold") != k)
+        val = prepared.where(F.col("fold") == k)
+        model = R.ranker_pipeline(maxDepth=depth, maxIter=cv_rounds).fit(fit_part)
+        return M.roc_auc(R.score(model, val, ["label"], "score")).first()["roc_auc"]
+
+    # The fold fits are independent Spark jobs; running a few at once keeps
+    # the cluster busy between the small stages of each boosting round.
+    tasks = [(d, k) for d in depths for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=min(len(tasks), CV_PARALLELISM)) as pool:
+        aucs = dict(zip(tasks, pool.map(lambda t: fold_auc(*t), tasks)))
     results = []
     for depth in depths:
-        aucs = []
-        for k in range(folds):
-            fit_part = prepared.where(F.col("fold") != k)
-            val = prepared.where(F.col("fold") == k)
-            model = R.ranker_pipeline(maxDepth=depth, maxIter=cv_rounds).fit(fit_part)
-            scored = R.score(model, val, ["label"], "score")
-            aucs.append(M.roc_auc(scored).first()["roc_auc"])
-        results.append((depth, float(sum(a for a in aucs if a is not None) / len(aucs))))
+        vals = [aucs[(depth, k)] for k in range(folds) if aucs[(depth, k)] is not None]
+        results.append((depth, float(sum(vals) / len(vals)) if vals else float("nan")))
     best_depth = sorted(results, key=lambda r: (-r[1], r[0]))[0][0]
     model = R.fit(R.ranker_pipeline(maxDepth=best_depth), train)
     R.save_bundle(spark, model, stats, new_output_dir(spark, "ranker-tuned"), RANKER_VERSION)
