@@ -121,9 +121,14 @@ def ms_to_datetime(ms: int) -> dt.datetime:
     return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(ms))
 
 
-def split_cutoff(clean: DataFrame, q: float = 0.8) -> Split:
-    """Exact cutoff of the time split over clean events (raw ``timestamp`` in ms)."""
-    n, lo, hi = value_stats(clean, "timestamp")
+def split_cutoff(clean: DataFrame, q: float = 0.8, stats: tuple | None = None) -> Split:
+    """Exact cutoff of the time split over clean events (raw ``timestamp`` in ms).
+
+    ``stats`` may pass (count, min, max) of the timestamps, computed on the
+    raw table: those aggregates ignore nulls, so they need no filter and
+    Parquet aggregate pushdown can answer them from file footers.
+    """
+    n, lo, hi = stats if stats is not None else value_stats(clean, "timestamp")
     if n == 0:
         return Split(0, None, None, None)
     rank = math.floor(q * (n - 1))

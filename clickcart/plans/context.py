@@ -81,7 +81,7 @@ class ShopData:
     def split(self) -> Split:
         shared = self._shared(("visitor_events",))
         if "split" not in shared:
-            shared["split"] = split_cutoff(self.clean)
+            shared["split"] = split_cutoff(self.clean, stats=value_stats(self.tables.events(), "timestamp"))
         return shared["split"]
 
     @cached_property
