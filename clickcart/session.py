@@ -77,9 +77,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
     Stages that run Python on executors (grouped-map and map-in-pandas) need
-    the package there; the zip goes to the work folder and is distributed
-    with ``addPyFile``. A cluster that installs the package on its executors
-    gets an equivalent copy.
+    the package there. The zip is built in a temporary folder of the calling
+    process; ``addPyFile`` copies it to every executor. A cluster that installs
+    the package on its executors gets an equivalent copy.
     """
     import zipfile
 
@@ -87,9 +87,7 @@ def ship_package(spark: SparkSession) -> None:
     if id(sc) in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = os.path.join(work_dir(spark), "python", uuid.uuid4().hex[:12])
-    os.makedirs(out_dir, exist_ok=True)
-    archive = os.path.join(out_dir, "clickcart.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="clickcart-python-"), "clickcart.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
