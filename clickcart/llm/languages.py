@@ -181,6 +181,21 @@ def predict_languages(docs: DataFrame, learned: LanguageFilter, keep: tuple[str,
     return kept.mapInArrow(predict, schema)
 
 
+def in_known_language(docs: DataFrame, learned: LanguageFilter, min_score: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose language is recognised with at least ``min_score``."""
+    ship_package(docs.sparkSession)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = Texts(batch.column("text"))
+            known = _has_letter(texts, batch.column("text"))
+            if learned.languages:
+                known &= learned.shares(texts).max(axis=1) >= min_score
+            yield batch.filter(pa.array(known))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, learning from four fifths of them.
 

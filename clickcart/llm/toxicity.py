@@ -38,7 +38,10 @@ FOLDS = 5
 # A feature must be tied to a category this strongly (chi-squared, one degree of
 # freedom): far beyond chance even when millions of features are tried.
 MIN_CHI2 = 40.0
-THRESHOLD = 0.5
+# The verdict's threshold is the lowest that calls at most this share of harmless
+# training rows toxic, judged by out-of-fold predictions, within these limits.
+MAX_FALSE = 0.0005
+THRESHOLDS = (0.1, 0.5)
 
 _BEGINNINGS = (4, 5, 6)  # bytes
 _TOKEN = bytes(int(chr(b).isalnum() if b < 128 else True) for b in range(256))
@@ -159,6 +162,7 @@ class ClassifierChain:
     categories: tuple[str, ...]
     features: np.ndarray
     models: list[np.ndarray] = field(default_factory=list)
+    threshold: float = THRESHOLDS[1]
 
     def match(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """(text, feature number) of every known feature that a text has, each once."""
@@ -186,6 +190,9 @@ class ClassifierChain:
                 model = _fit(number[rows[use]], columns[use], before[inside], target[inside], len(self.features))
                 unseen[~inside] = _probability(model, rows, columns, before)[~inside]
             before = np.column_stack([before, unseen])
+        harmless = before[labels[:, -1] == 0, -1]
+        if len(harmless) >= 1 / MAX_FALSE:
+            self.threshold = float(np.clip(np.quantile(harmless, 1 - MAX_FALSE), *THRESHOLDS))
 
     def predict(self, texts: Texts) -> np.ndarray:
         """Probability of each text and category."""
@@ -237,7 +244,7 @@ def score_texts(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
         for batch in slices(batches):
             found = chain.predict(Texts(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(p) for p in found.T), pa.array(found[:, -1] >= THRESHOLD)],
+                [batch.column("doc_id"), *(pa.array(p) for p in found.T), pa.array(found[:, -1] > chain.threshold)],
                 names=["doc_id", *(f"p_{c}" for c in chain.categories), "is_toxic"])
 
     schema = docs.select("doc_id").schema
@@ -246,20 +253,25 @@ def score_texts(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, schema.add("is_toxic", "boolean"))
 
 
+def without_toxic(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
+    """The documents, with all their columns, that the chain doesn't call toxic."""
+    ship_package(docs.sparkSession)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(chain.predict(Texts(batch.column("text")))[:, -1] <= chain.threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents that have labels, with a 0/1 column for each category of the chain."""
     known = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     return docs.select("doc_id", "text").join(known, "doc_id")
 
 
-def train_document_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
-    """The chain trained on the labelled rows of ``documents``."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return train_chain(materialize(labelled_documents(docs, labels)))
-
-
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category probabilities and a verdict for every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return score_texts(docs, train_document_chain(spark, data_dir))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return score_texts(docs, train_chain(materialize(labelled_documents(docs, labels))))
