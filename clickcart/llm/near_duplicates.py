@@ -7,8 +7,9 @@ are compared first: the bits in which two bitmaps differ bound their overlap fro
 above. Pairs that could still reach the threshold are settled by intersecting the
 sorted shingle arrays.
 
-Large families of near copies would make many pairs. Each set is therefore linked to
-the set it most often meets first, then to the closest set outside its component,
+Large families of near copies would make many pairs. Each set is therefore first
+compared with the oldest and the newest set that it often meets, then with the
+closest set outside its component,
 and only then are all remaining pairs between different components compared.
 Pairs within a component can't change the result.
 
@@ -36,9 +37,9 @@ from clickcart.session import materialize, ship_package
 
 WORDS = 5
 PERCENT = 80
-# 40 keys of 4 minhash values each: 1 - (1 - 0.8^4)^40 leaves 5 pairs in 10^10.
-KEYS, VALUES = 40, 4
-TILE = 256  # sets from each side
+# 52 keys of 5 minhash values each: (1 - 0.8^5)^52 leaves 1 pair in 10^9.
+KEYS, VALUES = 52, 5
+TILE = 1000  # sets from each side
 _LEAST_BITS, _MOST_BITS = 64, 4096
 _ELEMENT = 6  # bytes kept of each shingle hash in exact sets
 
@@ -226,19 +227,25 @@ def _tiles(meetings: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
     mixed = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi")
     band = F.floor(F.log("n_shingles") / float(np.log(100 / PERCENT)))
     open_rows = placed.join(mixed.select("key"), "key", "left_semi").withColumn("band", band)
-    filled = open_rows.groupBy("key", "band").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("blocks"))
-    above = filled.select("key", (F.col("band") - 1).alias("band"), F.col("blocks").alias("blocks_above"))
-    below = filled.select("key", (F.col("band") + 1).alias("band"), F.col("blocks").alias("blocks_below"))
-    around = (filled.join(above, ["key", "band"], "left").join(below, ["key", "band"], "left")
-              .na.fill(0, ["blocks_above", "blocks_below"]))
+    filled = open_rows.groupBy("key", "band").agg(
+        F.ceil(F.count(F.lit(1)) / TILE).alias("blocks"), F.min("root").alias("lo"), F.max("root").alias("hi"),
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    next_to = lambda step, name: filled.select("key", (F.col("band") + step).alias("band"), F.struct(
+        "blocks", "lo", "hi", "least", "most").alias(name))
+    around = (filled.join(next_to(-1, "above"), ["key", "band"], "left")
+              .join(next_to(1, "below"), ["key", "band"], "left"))
     block = F.pmod(F.xxhash64("rep"), F.col("blocks"))
-    tile = F.expr("""
+    # A set goes to a tile only if it can meet another component and a similar size there.
+    tile = F.expr(f"""
         explode(concat(
-          transform(sequence(0L, blocks - 1), o -> struct(band AS band, 0 AS up, least(block, o) AS p,
-                                                          greatest(block, o) AS q, block <= o AS lower)),
-          transform(if(blocks_above > 0, sequence(0L, blocks_above - 1), array()),
+          transform(if(lo < hi, sequence(0L, blocks - 1), array()),
+                    o -> struct(band AS band, 0 AS up, least(block, o) AS p, greatest(block, o) AS q,
+                                block <= o AS lower)),
+          transform(if(least(lo, above.lo) < greatest(hi, above.hi) AND 100 * n_shingles >= {PERCENT} * above.least,
+                       sequence(0L, above.blocks - 1), array()),
                     o -> struct(band AS band, 1 AS up, block AS p, o AS q, true AS lower)),
-          transform(if(blocks_below > 0, sequence(0L, blocks_below - 1), array()),
+          transform(if(least(lo, below.lo) < greatest(hi, below.hi) AND 100 * below.most >= {PERCENT} * n_shingles,
+                       sequence(0L, below.blocks - 1), array()),
                     o -> struct(band - 1 AS band, 1 AS up, o AS p, block AS q, false AS lower))))""")
     spread = open_rows.join(around, ["key", "band"]).withColumn("block", block)
     return (spread.select("key", "rep", "root", "n_shingles", tile.alias("t"))
@@ -264,7 +271,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     met = sets.select("rep", "n_shingles", F.explode("keys").alias("key"))
     shared = met.groupBy("key").agg(F.min("rep").alias("pivot"), F.max("rep").alias("most")).where("pivot < most")
-    meetings = materialize(met.join(shared.drop("most"), "key"))
+    meetings = materialize(met.join(shared, "key"))
 
     involved = meetings.select(F.col("rep").alias("doc_id")).distinct()
     exact = materialize(docs.dropDuplicates(["doc_id"]).join(involved, "doc_id", "left_semi")
@@ -275,9 +282,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         return pairs.join(side("b"), "b").join(side("a"), "a").select(
             "a", "b", "a_elements", "b_elements").mapInArrow(_linked, "a long, b long")
 
-    usual = (meetings.where("pivot < rep").groupBy("rep", "pivot").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("rep").agg(F.max_by("pivot", F.struct("n", -F.col("pivot"))).alias("a")))
-    links = materialize(settle(usual.select("a", F.col("rep").alias("b"))))
+    def usual(partner: str) -> DataFrame:
+        """Each set with the partner it shares most keys with."""
+        return (meetings.where(F.col(partner) != F.col("rep")).groupBy("rep", partner).agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("rep").agg(F.max_by(partner, F.struct("n", -F.col(partner))).alias("other"))
+                .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")))
+
+    links = materialize(settle(usual("pivot").union(usual("most")).distinct()))
     roots = connected_components(links)
     for nearest in (True, False):
         tiles = _tiles(meetings, sets, roots)
