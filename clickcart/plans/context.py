@@ -18,6 +18,7 @@ from clickcart.operators.events import (
 from clickcart.operators.features import TrainStats, event_features, feature_table, fit_stats
 from clickcart.operators.ranks import value_stats
 from clickcart.session import materialize
+from clickcart.sources.storage import files
 from clickcart.sources.tables import ShopTables
 
 
@@ -30,23 +31,10 @@ EVENT_TABLES = ("visitor_events", "item_properties_1", "item_properties_2")
 _SHARED: dict[tuple, dict] = {}
 
 
-def _files(path: str):
-    if os.path.isdir(path):
-        for root, _, files in os.walk(path):
-            for f in sorted(files):
-                yield os.path.join(root, f)
-    elif os.path.exists(path):
-        yield path
-
-
-def _signature(data_dir: str, names: tuple[str, ...]) -> tuple:
+def _signature(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tuple:
     """(path, size, modification time) of every input file of the named tables."""
-    sig = []
-    for name in names:
-        for full in _files(os.path.join(data_dir, f"{name}.parquet")):
-            st = os.stat(full)
-            sig.append((full, st.st_size, st.st_mtime_ns))
-    return tuple(sig)
+    return tuple((f.path, f.size, f.modified_ms)
+                 for name in names for f in files(spark, os.path.join(data_dir, f"{name}.parquet")))
 
 
 class ShopData:
@@ -68,9 +56,10 @@ class ShopData:
         return self._shared(names)
 
     def _shared(self, names: tuple[str, ...]) -> dict:
-        key = (self.spark.sparkContext.applicationId, os.path.abspath(self.data_dir), names,
-               _signature(self.data_dir, names))
-        return _SHARED.setdefault(key, {})
+        signature = _signature(self.spark, self.data_dir, names)
+        if not signature:  # unknown input: derive anew rather than share what may be stale
+            return {}
+        return _SHARED.setdefault((self.spark.sparkContext.applicationId, names, signature), {})
 
     # ------------------------------------------------------------ events
     @cached_property
@@ -130,14 +119,6 @@ class ShopData:
         return (feature_table(event_features(self.train_rows(), stats)),
                 feature_table(event_features(self.test_rows(), stats)), stats)
 
-    def shared_features(self) -> tuple[DataFrame, DataFrame, TrainStats] | None:
-        """Feature tables already written in this session for this input, if any."""
-        return self._shared(EVENT_TABLES).get("features")
-
-    def share_features(self, train: DataFrame, test: DataFrame, stats: TrainStats) -> None:
-        """Register written feature tables for the other jobs of this session."""
-        self._shared(EVENT_TABLES)["features"] = (train, test, stats)
-
     @cached_property
     def features(self) -> tuple[DataFrame, DataFrame, TrainStats]:
         """Train and test feature tables (ids, 16 features, label, ts), written once, and the statistics."""
@@ -154,10 +135,6 @@ class ShopData:
     def item_factor_ids(self) -> DataFrame:
         return self.tables.item_factors().select("itemid")
 
-    def known_visitors(self) -> DataFrame:
-        """Visitors with at least one clean event."""
-        return self.clean.select("visitorid").distinct()
-
     def test_buyers(self) -> DataFrame:
         """Visitors with a test purchase, with the time of their first one."""
         return (

@@ -491,20 +491,22 @@ def evaluate_factors(spark: SparkSession, data_dir: str, out_path: str | None =
     data = ShopData(spark, data_dir)
     lists = filtered_lists(data)
     truth = test_truth(data)
-    pr = {r["k"]: r for r in M.precision_recall_at_k(lists, truth, (10,)).collect()}[10]
+    ks = (5, 10, 20)
+    pr = {r["k"]: r for r in M.precision_recall_at_k(lists, truth, ks).collect()}
     cold_buyers = data.test_buyers().join(data.user_factor_ids(), "visitorid", "left_anti").count()
     hr = M.hit_rate_at_k(lists, truth, cold_buyers, (10,)).first()
     cov = M.catalog_coverage(lists, data.tables.item_factors().count()).first()
     div = M.list_diversity(diversity_lists(data)).first()
     cold = {r["entity"]: r["cold_pct"] for r in cold_start_rates(spark, data_dir).collect()}
     row = (
-        int(pr["users"] or 0), float(pr["precision_at_k"] or 0.0), float(pr["recall_at_k"] or 0.0),
+        int(pr[10]["users"] or 0), *(float(pr[k][c] or 0.0) for k in ks for c in ("precision_at_k", "recall_at_k")),
         float(hr["hit_rate"] or 0.0), int(cov["recommended_items"] or 0), float(cov["coverage"] or 0.0),
         int(div["lists"] or 0), float(div["diversity"] or 0.0),
         float(cold.get("user", 0.0)), float(cold.get("item", 0.0)),
     )
     report = spark.createDataFrame([row], (
-        "users_evaluated bigint, precision_at_10 double, recall_at_10 double, hit_rate_at_10 double, "
+        "users_evaluated bigint, " + "".join(f"precision_at_{k} double, recall_at_{k} double, " for k in ks)
+        + "hit_rate_at_10 double, "
         "recommended_items bigint, catalog_coverage double, diversity_lists bigint, diversity double, "
         "cold_user_pct double, cold_item_pct double"))
     write_report(report, out_path or new_output_dir(spark, "factor-report"))

@@ -364,8 +364,8 @@ SELECT CAST(threshold AS DOUBLE) AS threshold, tp, fp, fn,
 
 # ------------------------------------------------------ approximate summaries
 
-# Relative standard deviation of the distinct-count sketches (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches as a power of two: a standard error of 0.2%.
+SKETCH_BITS = 17
 # Rank accuracy of the approximate cutoff: error at most n / CUTOFF_ACCURACY.
 CUTOFF_ACCURACY = 20_000
 
@@ -375,8 +375,8 @@ def approx_dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = ShopData(spark, data_dir).clean
     return clean.agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("visitorid", DISTINCT_RSD).alias("approx_users"),
-        F.approx_count_distinct("itemid", DISTINCT_RSD).alias("approx_items"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("visitorid", F.lit(SKETCH_BITS))).alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("itemid", F.lit(SKETCH_BITS))).alias("approx_items"),
     )
 
 

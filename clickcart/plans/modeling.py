@@ -101,11 +101,11 @@ def stratified_folds(train: DataFrame, folds: int = 3, seed: int = 42) -> DataFr
     return parts[0].unionByName(parts[1])
 
 
-def tune_ranker(spark: SparkSession, data_dir: str, depths=(5, 6), folds: int = 3, cv_rounds: int = 10) -> DataFrame:
+def tune_ranker(spark: SparkSession, data_dir: str, depths=(5, 6), folds: int = 3) -> DataFrame:
     """Pick the tree depth by stratified 3-fold cross-validated ROC-AUC; score the winner on test.
 
-    Folds compare tree sizes with ``cv_rounds`` boosting rounds each; the
-    chosen size is then refitted with the full number of rounds.
+    Folds and the final fit use the same number of boosting rounds, so the
+    figures describe the kind of model that is saved.
     """
     data = ShopData(spark, data_dir)
     train, test, stats = _features(data)
@@ -114,7 +114,7 @@ def tune_ranker(spark: SparkSession, data_dir: str, depths=(5, 6), folds: int =
     def fold_auc(depth: int, k: int):
         fit_part = prepared.where(F.col("fold") != k)
         val = prepared.where(F.col("fold") == k)
-        model = R.ranker_pipeline(maxDepth=depth, maxIter=cv_rounds).fit(fit_part)
+        model = R.ranker_pipeline(maxDepth=depth).fit(fit_part)
         return M.roc_auc(R.score(model, val, ["label"], "score")).first()["roc_auc"]
 
     # The fold fits are independent Spark jobs; running a few at once keeps
@@ -235,8 +235,8 @@ def basic_candidate_features(spark: SparkSession, data_dir: str, as_of_ms: int |
     )
 
 
-def evaluate_ranker(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Fifteen figures: test classification quality and ranking quality on popularity candidates.
+def evaluate_ranker(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (5, 10, 20)) -> DataFrame:
+    """One row of figures: test classification quality and ranking quality on popularity candidates.
 
     Candidates are built from train events only, 100 per test buyer, and
     scored with serving features from train rows.
@@ -253,19 +253,19 @@ def evaluate_ranker(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     cands = materialize(build_candidates(buyers, data.train(), train_rows, EVAL_CANDIDATES))
     feats = serving_features(cands, train_rows, data.split.cutoff_ms)
     cs = R.score(bundle.model, feats, ["visitorid", "itemid"], "score")
-    lists = M.top_per_user(cs, k)
-    pr = M.precision_recall_at_k(lists, test_truth(data), (k,)).first()
+    lists = M.top_per_user(cs, max(ks))
+    pr = sorted(M.precision_recall_at_k(lists, test_truth(data), ks).collect(), key=lambda r: r["k"])
     pos = scored.agg(F.avg("label")).first()[0]
     row = (
         auc["roc_auc"], auc["margin"], ap["average_precision"], ap["base_rate"], ap["lift"],
         summ["min_score"], summ["max_score"], summ["mean_score"], summ["median_score"],
-        pr["precision_at_k"], pr["recall_at_k"], int(pr["users"] or 0),
+        *(r[c] for r in pr for c in ("precision_at_k", "recall_at_k")), int(pr[0]["users"] or 0),
         int(summ["rows"] or 0), float(pos) if pos is not None else None, EVAL_CANDIDATES,
     )
     return spark.createDataFrame([row], (
         "roc_auc double, auc_margin double, average_precision double, base_rate double, lift double, "
         "min_score double, max_score double, mean_score double, median_score double, "
-        f"precision_at_{k} double, recall_at_{k} double, users_evaluated bigint, "
+        + "".join(f"precision_at_{k} double, recall_at_{k} double, " for k in sorted(ks)) + "users_evaluated bigint, "
         "test_rows bigint, positive_rate double, candidates_per_user int"))
 
 
@@ -282,7 +282,8 @@ def compare_models(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     Models, in order: logistic baseline, boosted-tree ranker, factor model
     and the blend of ranker and factor scores. Classification figures use
     test feature rows; ranking figures rank each test buyer's test items by
-    the model's best score for the item.
+    the model's best score for the item. All models are judged on the same
+    ``rows``: those for which the factor model has a score.
     """
     data = ShopData(spark, data_dir)
     train, test, _ = _features(data)
@@ -292,12 +293,13 @@ def compare_models(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     s = R.score(base, test, test.columns, "baseline")
     s = R.score(bundle.model, s, keep + ["baseline"], "ranker_score")
     s = factor_scores(s, data.tables.user_factors(), data.tables.item_factors())
-    s = materialize(s.withColumn("hybrid", blend(s, ALPHA)))
+    s = materialize(s.withColumn("hybrid", blend(s, ALPHA)).where(F.col("mf_score").isNotNull()))
+    common = s.count()
     truth = test_truth(data)
     models = [("baseline", "baseline"), ("ranker", "ranker_score"), ("factors", "mf_score"), ("hybrid", "hybrid")]
     rows = []
     for name, col in models:
-        sc = s.select("visitorid", "itemid", "label", F.col(col).alias("score")).where(F.col("score").isNotNull())
+        sc = s.select("visitorid", "itemid", "label", F.col(col).alias("score"))
         auc = M.roc_auc(sc).first()["roc_auc"]
         ap = M.average_precision(sc).first()["average_precision"]
         best = sc.groupBy("visitorid", "itemid").agg(F.max("score").alias("score"))
@@ -310,11 +312,11 @@ def compare_models(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
         prev = rows[i - 1] if i > 0 else None
         out.append((i + 1, name, auc, ap, p, r,
                     _relative(auc, prev[1]) if prev else None, _relative(ap, prev[2]) if prev else None,
-                    _relative(auc, first[1]), _relative(ap, first[2])))
+                    _relative(auc, first[1]), _relative(ap, first[2]), common))
     return spark.createDataFrame(out, (
         f"position int, model string, roc_auc double, average_precision double, precision_at_{k} double, "
         f"recall_at_{k} double, auc_change_vs_previous double, ap_change_vs_previous double, "
-        "auc_change_vs_first double, ap_change_vs_first double"))
+        "auc_change_vs_first double, ap_change_vs_first double, rows bigint"))
 
 
 def train_collective_factors(spark: SparkSession, data_dir: str, params: CollectiveParams | None = None) -> DataFrame:

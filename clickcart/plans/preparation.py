@@ -6,6 +6,7 @@ Each job takes a session and a data directory and returns a DataFrame. The
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from clickcart.operators.stats import (
 )
 from clickcart.plans.context import ShopData
 from clickcart.plans.sql_common import with_base
-from clickcart.session import new_output_dir
+from clickcart.session import work_dir
 from clickcart.sources.sinks import write_table
 
 
@@ -213,23 +214,22 @@ def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Whole preparation job: split, fit statistics on train, write both feature tables.
 
     Writes ``train/``, ``test/`` and ``stats/{items,categories,users}`` under
-    ``out_dir`` (a fresh folder under the work folder by default), replacing
-    what a stopped earlier run left there. Returns one summary row per split,
-    read back from the written tables; the written tables also serve the
-    other jobs of this session.
+    ``out_dir`` (by default one folder per data directory in the work folder),
+    replacing what an earlier run left there. Returns one summary row per
+    split, read back from the written tables. Other jobs of the session share
+    tables in the work folder, never those in ``out_dir``, so a rerun doesn't
+    read what it replaces.
     """
     data = ShopData(spark, data_dir)
-    out_dir = out_dir or new_output_dir(spark, "features")
-    shared = data.shared_features()
-    train, test, stats = shared if shared else data.feature_plans()
+    if out_dir is None:
+        out_dir = os.path.join(work_dir(spark), "features", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+    train, test, stats = data.features
     write_table(stats.items, os.path.join(out_dir, "stats", "items"))
     write_table(stats.categories, os.path.join(out_dir, "stats", "categories"))
     write_table(stats.users, os.path.join(out_dir, "stats", "users"))
     write_table(train, os.path.join(out_dir, "train"))
     write_table(test, os.path.join(out_dir, "test"))
     written = {name: spark.read.parquet(os.path.join(out_dir, name)) for name in ("train", "test")}
-    if not shared:
-        data.share_features(written["train"], written["test"], stats)
     both = written["train"].withColumn("split", F.lit("train")).unionByName(
         written["test"].withColumn("split", F.lit("test")))
     return split_summary(both)

@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickcart.sources.storage import entries, is_file
+
 
 def table_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Stream the files of a table; ``path`` is a folder of files or one Parquet file."""
     reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
@@ -37,22 +39,18 @@ def table_stream(spark: SparkSession, path: str, schema: StructType, max_files:
 COMPACT_EVERY = 10
 
 
-def _batches(path: str, prefix: str) -> list[int]:
+def _batches(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Committed batch numbers of ``prefix=N`` folders (those with a success marker)."""
-    if not os.path.isdir(path):
-        return []
-    out = []
-    for name in os.listdir(path):
-        if name.startswith(prefix + "=") and os.path.exists(os.path.join(path, name, "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    return sorted(int(e.name.split("=", 1)[1]) for e in entries(spark, path)
+                  if e.name.startswith(prefix + "=") and entries(spark, f"{e.path}/_SUCCESS"))
 
 
 def _write_changes(table_dir: str, keys: list[str], compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(table_dir, "changes", f"batch={batch_id}"))
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            current = read_upserted(batch.sparkSession, table_dir, keys, batch.schema)
+            # Only from earlier snapshots: a replayed batch must not read the one that it overwrites.
+            current = read_upserted(batch.sparkSession, table_dir, keys, batch.schema, before=batch_id)
             current.write.mode("overwrite").parquet(os.path.join(table_dir, "snapshots", f"upto={batch_id}"))
 
     return write
@@ -75,10 +73,14 @@ def upsert_stream(aggregated: DataFrame, table_dir: str, checkpoint: str, keys:
     return writer.start()
 
 
-def read_upserted(spark: SparkSession, table_dir: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The current table: the latest snapshot merged with the change folders written after it."""
-    snaps = _batches(os.path.join(table_dir, "snapshots"), "upto")
-    changes = _batches(os.path.join(table_dir, "changes"), "batch")
+def read_upserted(spark: SparkSession, table_dir: str, keys: list[str], schema: StructType,
+                  before: int | None = None) -> DataFrame:
+    """The current table: the latest snapshot merged with the change folders written after it.
+
+    ``before`` leaves out snapshots of that micro-batch and later ones.
+    """
+    snaps = [b for b in _batches(spark, os.path.join(table_dir, "snapshots"), "upto") if before is None or b < before]
+    changes = _batches(spark, os.path.join(table_dir, "changes"), "batch")
     since = snaps[-1] if snaps else -1
     parts = []
     if snaps:

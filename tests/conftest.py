@@ -19,6 +19,7 @@ from clickcart.session import build_session
 TABLES = [
     "visitor_events", "item_properties_1", "item_properties_2",
     "user_factors", "item_factors", "recommend_requests",
+    "served_items", "served_feedback",
 ]
 
 
