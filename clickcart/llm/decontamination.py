@@ -127,9 +127,9 @@ class Questions:
                 theirs = firsts[text[s]] + covered
                 ours = self.firsts[question[s]] + covered - shift[s]
                 slot = template[theirs] != value[theirs]
-                if self._consistent(value[ours][slot], value[theirs][slot]):
+                if self._consistent(self.value[ours][slot], value[theirs][slot]):
                     yield (int(text[s]), int(question[s]), len(covered), int(covered[0]),
-                           bool((value[ours] != value[theirs]).any()))
+                           bool((self.value[ours] != value[theirs]).any()))
 
     @staticmethod
     def _consistent(ours: np.ndarray, theirs: np.ndarray) -> bool:
