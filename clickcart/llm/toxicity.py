@@ -32,9 +32,9 @@ from clickcart.session import materialize, ship_package
 
 # Chain order: what is known of a text's quality informs the toxicity model.
 CATEGORIES = ("low_quality", "toxic")
-MAX_ROWS = 20_000
+MAX_ROWS = 10_000
 MAX_FEATURES = 4_000
-FOLDS = 5
+FOLDS = 3
 # A feature must be tied to a category this strongly (chi-squared, one degree of
 # freedom): far beyond chance even when millions of features are tried.
 MIN_CHI2 = 40.0
@@ -124,7 +124,7 @@ def select_features(labelled: DataFrame, categories: tuple[str, ...], limit: int
 
 
 def _fit(rows: np.ndarray, columns: np.ndarray, dense: np.ndarray, labels: np.ndarray, width: int,
-         steps: int = 300, ridge: float = 1e-4) -> np.ndarray:
+         steps: int = 200, ridge: float = 1e-4) -> np.ndarray:
     """L2-regularised logistic regression by Nesterov's accelerated gradient.
 
     ``rows`` and ``columns`` are the ones of a sparse 0/1 matrix; ``dense`` has
