@@ -12,7 +12,7 @@ well on their own. Its hash in the header is checked on reading.
 
 Texts are encoded piece by piece. The tokenizer never joins what lies before and after
 the start of a white-space run, so a text is cut there and each distinct piece is
-encoded once per task; the most common ones are encoded in advance.
+encoded once per Python worker; the most common ones are encoded in advance.
 
 Defined results: null and empty texts give the end id alone; texts that spell out one
 of the tokenizer's special tokens are encoded whole; repeated document ids keep all
@@ -23,9 +23,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +45,7 @@ END_ID = 2
 MAGIC = b"TOKZ"
 SAMPLE_TEXTS = 8_000  # for the encoded pieces that all tasks share; results don't depend on them
 DICTIONARY_TEXTS = 400
-MOST_PIECES = 2_000_000  # a task forgets its own pieces beyond this number
+MOST_PIECES = 1_500_000  # a worker forgets its own pieces beyond this number
 SLICE_BYTES = 2 << 20
 LEVEL = 3
 
@@ -55,6 +57,8 @@ _BLANK = bytes(int(b == 0x20 or 0x09 <= b <= 0x0D) for b in range(256))
 _VISIBLE = bytes(int(0x21 <= b <= 0x7E) for b in range(256))
 _LETTER = bytes(int(65 <= b <= 90 or 97 <= b <= 122) for b in range(256))
 _MARK = bytes(int(0x21 <= b <= 0x7E and not chr(b).isalnum() and chr(b) != "'") for b in range(256))
+_PLAIN = re.compile(r" ?\S+")
+_JOINED = 100  # pieces encoded as one text
 
 
 class Encoder:
@@ -65,6 +69,7 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.hashes, self.starts, self.tokens = np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
         self.order = np.zeros(0, np.int64)
@@ -72,13 +77,35 @@ class Encoder:
     def restore(self, shared: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]) -> None:
         self.hashes, self.order, self.starts, self.tokens = shared
 
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.concatenate([np.array(e.ids, np.uint32) for e in encoded] or [np.zeros(0, np.uint32)])
+
+    def pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the pieces, one after the other, and the number of ids of each.
+
+        A line feed is a token of its own next to pieces without white space inside, so
+        many of those are encoded as one text with line feeds between them.
+        """
+        plain = np.array([len(self.line) == 1 and _PLAIN.fullmatch(t) is not None for t in texts], dtype=bool)
+        first = np.flatnonzero(plain)
+        joined = self._ids(["\n".join([texts[k] for k in first[at:at + _JOINED]]) + "\n"
+                            for at in range(0, len(first), _JOINED)])
+        line = joined == np.uint32(self.line[0])
+        counts = np.zeros(len(texts), dtype=np.int64)
+        counts[first] = np.diff(np.flatnonzero(line), prepend=-1) - 1
+        rest = [self.tokenizer.encode(texts[k], add_special_tokens=False).ids for k in np.flatnonzero(~plain)]
+        counts[~plain] = [len(ids) for ids in rest]
+        out = np.empty(counts.sum(), dtype=np.uint32)
+        own = np.repeat(plain, counts)
+        out[own], out[~own] = joined[~line], [i for ids in rest for i in ids]
+        return out, counts
+
     def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(
-            [p.decode("utf-8") for p in pieces], add_special_tokens=False)]
-        ends = self.starts[-1] + np.cumsum([len(e) for e in encoded], dtype=np.int64)
+        ids, counts = self.pieces([p.decode("utf-8") for p in pieces])
         number = len(self.starts) - 1 + np.arange(len(pieces))
-        self.starts = np.concatenate([self.starts, ends])
-        self.tokens = np.concatenate([self.tokens, np.fromiter((i for e in encoded for i in e), np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+        self.tokens = np.concatenate([self.tokens, ids])
         at = np.searchsorted(self.hashes, hashes)
         self.hashes, self.order = np.insert(self.hashes, at, hashes), np.insert(self.order, at, number)
 
@@ -126,6 +153,12 @@ class Encoder:
             yield np.append(own, np.uint32(END_ID))
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that it knows their pieces."""
+    return Encoder(tokenizer)
+
+
 class TokenFileWriter:
     """Writes one file; documents must come in ascending order."""
 
@@ -230,10 +263,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str) -> Data
         encoder, writer, tokens = None, None, 0
         for batch in slices(batches, max_bytes=SLICE_BYTES):
             if writer is None:
-                encoder = Encoder(tokenizer)
+                encoder = _worker_encoder(tokenizer)
                 stream, path = new_file(folder, ".tokens")
                 writer = TokenFileWriter(stream, dictionary, width)
-            if writer.index == [] or len(encoder.hashes) > MOST_PIECES:
+            if not len(encoder.hashes) or len(encoder.hashes) > MOST_PIECES:
                 encoder.restore(shared)
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.documents(Texts(batch.column("text")))):
                 writer.add(doc_id, ids)

@@ -226,6 +226,20 @@ def test_token_files_round_trip(spark, odd_docs, odd_texts, tmp_path):
     assert [r.ids_crc32 for r in got] == [zlib.crc32(w.tobytes()) for w in want]
 
 
+def test_pieces_encoded_together_get_the_ids_they_have_alone():
+    import os
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    texts = ["a  b\n\n c", "it's 'then  x", "x\u00a0 y\u3000 z", "a\n", "\n\n", " \t b", "日本 語\n", "é!!'s", "\x1c a\x1fb",
+             "a\r\nb   c\u180e", " word", "word", " ", "5kg+3"]
+    ids, counts = encoder.pieces(texts)
+    alone = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert counts.tolist() == [len(a) for a in alone]
+    assert ids.tolist() == [i for a in alone for i in a]
+    assert [d.tolist()[:-1] for d in encoder.documents(Texts(pa.array(texts)))] == alone
+
+
 def test_archives_round_trip_and_reject_damage(spark, tmp_path):
     pages = spark.createDataFrame([(5, "u", "same"), (3, "u\r\nv", "same"), (9, None, None), (1, "w", ""), (7, "é", "ü" * 9000)],
                                   "page_id long, url string, html string")
