@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import struct
 from collections.abc import Iterator
 
@@ -33,7 +34,9 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_PAGES = 1000
 ARCHIVE_BYTES = 64 << 20
 LEVEL = 3
-_READ = 1 << 20
+# Given to the decoder at once. It copies what follows a frame, so this is little more than a usual record.
+_READ = 1 << 14
+_BUFFER = 1 << 20
 _END = b"\r\n\r\n"
 
 
@@ -195,7 +198,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for path, records in zip(batch.column("path").to_pylist(), batch.column("records").to_pylist()):
                 rows = []
-                with open_file(path) as stream:
+                with io.BufferedReader(open_file(path), _BUFFER) as stream:
                     for headers, _ in read_archive(stream):
                         rows.append((page(headers["warc-record-id"]), int(headers["x-payload-length"]),
                                      headers["warc-payload-digest"].removeprefix("sha1:"), headers["warc-type"],
