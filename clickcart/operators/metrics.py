@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickcart.functions.columns import safe_ratio
 from clickcart.operators.ranks import median, running_totals_desc, value_stats
+from clickcart.session import materialize
 
 # ------------------------------------------------------------ score curves
 
@@ -259,12 +260,8 @@ def catalog_coverage(lists: DataFrame, catalog_items: int) -> DataFrame:
     )
 
 
-def list_diversity(lists: DataFrame) -> DataFrame:
-    """One minus the mean Jaccard similarity over all unordered pairs of lists.
-
-    Only pairs sharing an item are joined; disjoint pairs add similarity 0 and
-    are counted arithmetically, so no pair list is ever built.
-    """
+def _overlapping_lists(lists: DataFrame) -> tuple[DataFrame, int]:
+    """Jaccard similarity ``j`` of each pair of lists that share an item, and the number of lists."""
     sizes = lists.groupBy("visitorid").agg(F.count(F.lit(1)).alias("size"))
     a = lists.select(F.col("visitorid").alias("u1"), "itemid")
     b = lists.select(F.col("visitorid").alias("u2"), "itemid")
@@ -274,8 +271,39 @@ def list_diversity(lists: DataFrame) -> DataFrame:
     s2 = sizes.select(F.col("visitorid").alias("u2"), F.col("size").alias("n2"))
     sims = shared.join(s1, "u1").join(s2, "u2").select(
         (F.col("inter") / (F.col("n1") + F.col("n2") - F.col("inter"))).alias("j"))
+    return sims, sizes.count()
+
+
+def list_similarity_histogram(lists: DataFrame, bins: int = 30) -> DataFrame:
+    """Counts of list pairs in ``bins`` equal bins between the lowest and highest similarity.
+
+    Pairs without a shared item have similarity 0; they are counted, never
+    built. Fewer than two lists give no rows.
+    """
+    sims, m = _overlapping_lists(lists)
+    sims = materialize(sims)
+    seen = sims.agg(F.count(F.lit(1)).alias("n"), F.min("j").alias("lo"), F.max("j").alias("hi")).first()
+    disjoint = m * (m - 1) // 2 - seen["n"]
+    low, high = (0.0 if disjoint else seen["lo"]), seen["hi"] or 0.0
+    place = F.lit(1) if high == low else F.least(
+        F.floor((F.col("j") - F.lit(low)) / F.lit(high - low) * bins) + 1, F.lit(bins))
+    counts = sims.groupBy(place.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    edge = lambda b: F.lit(low) + (F.lit(high) - F.lit(low)) * b / bins
+    every = lists.sparkSession.range(1, bins + 1 if m > 1 else 1).select(F.col("id").cast("int").alias("bin"))
+    return every.join(F.broadcast(counts), "bin", "left").select(
+        "bin", edge(F.col("bin") - 1).alias("lower"), edge(F.col("bin")).alias("upper"),
+        (F.coalesce("n", F.lit(0)) + F.when(F.col("bin") == 1, F.lit(disjoint)).otherwise(F.lit(0)))
+        .cast("bigint").alias("count"))
+
+
+def list_diversity(lists: DataFrame) -> DataFrame:
+    """One minus the mean Jaccard similarity over all unordered pairs of lists.
+
+    Only pairs sharing an item are joined; disjoint pairs add similarity 0 and
+    are counted arithmetically, so no pair list is ever built.
+    """
+    sims, m = _overlapping_lists(lists)
     sum_j = sims.agg(F.coalesce(F.sum("j"), F.lit(0.0)).alias("s")).first()["s"]
-    m = sizes.count()
     out = lists.sparkSession.createDataFrame(
         [(m, m * (m - 1) // 2, float(sum_j))], "lists bigint, pairs bigint, sum_j double")
     mean = F.when(F.col("pairs") > 0, F.col("sum_j") / F.col("pairs"))

@@ -371,7 +371,12 @@ def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.list_diversity(diversity_lists(ShopData(spark, data_dir)))
 
 
-LIST_DIVERSITY_SQL = with_base(f"""
+def list_similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike early buyers' top-10 lists are: a 30-bin histogram of their pairwise similarities."""
+    return M.list_similarity_histogram(diversity_lists(ShopData(spark, data_dir)))
+
+
+_LIST_PAIRS = f"""
 WITH buyers AS (SELECT visitorid, min(ts) AS first_ts FROM tagged WHERE split = 'test' AND label = 1 GROUP BY visitorid),
 early AS (SELECT * FROM buyers ORDER BY first_ts, visitorid LIMIT 100),
 warm AS (SELECT e.visitorid, e.first_ts, u.factors FROM early e JOIN user_factors u USING (visitorid)),
@@ -388,7 +393,16 @@ pairs AS (SELECT a.visitorid AS u1, b.visitorid AS u2 FROM sizes a, sizes b WHER
 inter AS (SELECT a.visitorid AS u1, b.visitorid AS u2, count(*) AS i FROM l2 a JOIN l2 b USING (itemid)
           WHERE a.visitorid < b.visitorid GROUP BY 1, 2),
 j AS (SELECT coalesce(inter.i, 0) / (s1.n + s2.n - coalesce(inter.i, 0)) AS j
-      FROM pairs p LEFT JOIN inter USING (u1, u2) JOIN sizes s1 ON s1.visitorid = p.u1 JOIN sizes s2 ON s2.visitorid = p.u2)
+      FROM pairs p LEFT JOIN inter USING (u1, u2) JOIN sizes s1 ON s1.visitorid = p.u1 JOIN sizes s2 ON s2.visitorid = p.u2)"""
+
+LIST_SIMILARITY_HISTOGRAM_SQL = with_base(_LIST_PAIRS + """,
+e AS (SELECT min(j) AS lo, max(j) AS hi FROM j),
+b AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(floor((j - lo) / (hi - lo) * 30) + 1, 30) END AS bin FROM j, e)
+SELECT CAST(k AS INT) AS bin, lo + (hi - lo) * (k - 1) / 30 AS lower, lo + (hi - lo) * k / 30 AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = k) AS count
+FROM range(1, 31) r(k), e WHERE lo IS NOT NULL""")
+
+LIST_DIVERSITY_SQL = with_base(_LIST_PAIRS + """
 SELECT (SELECT count(*) FROM sizes) AS lists, (SELECT count(*) FROM pairs) AS pairs,
        (SELECT avg(j) FROM j) AS mean_similarity, coalesce(1 - (SELECT avg(j) FROM j), 0) AS diversity""")
 

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from clickcart.models import ranker as R
 from clickcart.models.collective import CollectiveParams
 from clickcart.models.collective import train_collective_factors as fit_collective
-from clickcart.models.factorization import FactorModel, as_saved_layout, save_factors, train_implicit_factors
+from clickcart.models.factorization import (
+    FactorModel,
+    as_saved_layout,
+    load_factors,
+    save_factors,
+    train_implicit_factors,
+)
 from clickcart.operators import metrics as M
 from clickcart.operators.candidates import candidates as build_candidates
 from clickcart.operators.events import ts_literal
@@ -25,7 +31,14 @@ from clickcart.plans.context import EVENT_TABLES, ShopData
 from clickcart.plans.evaluation import ALPHA, blend, test_truth
 from clickcart.plans.exploration import interaction_weights_of, side_features_of
 from clickcart.plans.preparation import build_feature_tables
-from clickcart.plans.serving import CANDIDATE_CAP, candidate_feature_table, candidate_table, checked_requests
+from clickcart.plans.serving import (
+    CANDIDATE_CAP,
+    MAX_N,
+    candidate_feature_table,
+    candidate_table,
+    candidates_among,
+    checked_requests,
+)
 from clickcart.schemas import SIDE_FEATURES
 from clickcart.session import materialize, new_output_dir
 from clickcart.sources.sinks import export_json, write_report, write_table
@@ -144,23 +157,60 @@ def train_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.score(model, test, TEST_KEEP, "baseline_score")
 
 
-def train_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit implicit ALS on train interaction weights; save vectors, id maps and reports."""
+def fit_and_save_factors(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
+    """Fit implicit ALS on train interaction weights; save vectors, id maps and reports. Returns the model's path."""
     data = ShopData(spark, data_dir)
     weights = materialize(interaction_weights_of(data.train_rows()))
     model = train_implicit_factors(weights)
-    path = save_factors(model, new_output_dir(spark, "factors"), "v1")
-    saved_users = spark.read.parquet(os.path.join(path, "user_factors"))
-    saved_items = spark.read.parquet(os.path.join(path, "item_factors"))
-    write_report(factor_health(saved_users, "user").unionByName(factor_health(saved_items, "item")),
+    path = save_factors(model, root or new_output_dir(spark, "factors"), "v1")
+    saved = load_factors(spark, path)
+    write_report(factor_health(saved.users, "user").unionByName(factor_health(saved.items, "item")),
                  os.path.join(path, "health"))
     summary = weights.agg(
         F.count(F.lit(1)).alias("pairs"), F.count_distinct("visitorid").alias("users"),
         F.count_distinct("itemid").alias("items"), F.min("weight").alias("min_weight"),
         F.max("weight").alias("max_weight"))
     write_report(summary, os.path.join(path, "interactions"))
-    saved = type(model)(saved_users, saved_items, model.user_index, model.item_index)
-    return as_saved_layout(saved)
+    return path
+
+
+def train_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the factor model; returns its vectors as saved."""
+    return as_saved_layout(load_factors(spark, fit_and_save_factors(spark, data_dir)))
+
+
+def _ranked_lists(req: DataFrame, feats: DataFrame, bundle: R.RankerBundle, user_factors: DataFrame,
+                  item_factors: DataFrame, alpha: float) -> DataFrame:
+    """The best ``n_used`` candidates of each request, with all scores and the number of candidates scored."""
+    scored = R.score(bundle.model, feats, ["visitorid", "itemid"])
+    scored = factor_scores(scored, user_factors, item_factors)
+    scored = scored.withColumn("score", blend(scored, alpha))
+    counted = scored.withColumn("total_candidates_scored", F.count(F.lit(1)).over(Window.partitionBy("visitorid")))
+    out = req.join(M.top_per_user(counted, MAX_N), "visitorid").where(F.col("rank") <= F.col("n_used"))
+    return out.select("request_id", "visitorid", "user_type", "rank", "itemid", "score", "ranker_score",
+                      "mf_score", "total_candidates_scored")
+
+
+def recommend_from_saved(spark: SparkSession, data_dir: str, ranker_path: str, factors_path: str,
+                         alpha: float = ALPHA, cap: int = CANDIDATE_CAP) -> DataFrame:
+    """Serve every valid request from a ranker and a factor model saved earlier, perhaps by another session.
+
+    Candidates are items that the factor model knows; a visitor it knows is warm.
+    """
+    data = ShopData(spark, data_dir)
+    bundle, factors = R.load_bundle(spark, ranker_path), load_factors(spark, factors_path)
+    known = factors.users.select("visitorid", F.lit(True).alias("_known"))
+    req = materialize(checked_requests(data).where(F.col("status") == "ok").join(known, "visitorid", "left")
+                      .withColumn("user_type", F.when(F.col("_known"), "warm").otherwise("cold")))
+    cands = materialize(candidates_among(data, req.select("visitorid"), factors.items, cap))
+    feats = serving_features(cands, data.category_rows(), data.span[2])
+    return _ranked_lists(req, feats, bundle, factors.users, factors.items, alpha)
+
+
+def serve_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save both models, then answer every valid request from the saved copies alone."""
+    ranker_path, _, _ = fit_and_save_ranker(spark, data_dir)
+    return recommend_from_saved(spark, data_dir, ranker_path, fit_and_save_factors(spark, data_dir))
 
 
 def recommend_for_requests(spark: SparkSession, data_dir: str, alpha: float = ALPHA,
@@ -177,14 +227,7 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, alpha: float = AL
     feats = candidate_feature_table(spark, data_dir, cap).join(
         req.select("visitorid").distinct(), "visitorid", "left_semi")
     bundle = ranker_bundle(spark, data_dir)
-    scored = R.score(bundle.model, feats, ["visitorid", "itemid"])
-    scored = factor_scores(scored, data.tables.user_factors(), data.tables.item_factors())
-    scored = scored.withColumn("score", blend(scored, alpha))
-    counted = scored.withColumn("total_candidates_scored", F.count(F.lit(1)).over(Window.partitionBy("visitorid")))
-    ranked = M.top_per_user(counted, 50)
-    out = req.join(ranked, "visitorid").where(F.col("rank") <= F.col("n_used"))
-    out = materialize(out.select("request_id", "visitorid", "user_type", "rank", "itemid", "score", "ranker_score",
-                                 "mf_score", "total_candidates_scored"))
+    out = materialize(_ranked_lists(req, feats, bundle, data.tables.user_factors(), data.tables.item_factors(), alpha))
     export_json(recommendation_records(out), new_output_dir(spark, "recommendations"))
     return out
 

@@ -53,22 +53,15 @@ FROM (SELECT itemid, count(*) AS popularity FROM rows_ GROUP BY itemid)
 ORDER BY popularity DESC, itemid LIMIT 200""")
 
 
-def _allowed_events(data: ShopData) -> DataFrame:
-    """Clean events on items the factor model knows (the serving allow-list)."""
-    return data.clean.join(data.item_factor_ids(), "itemid", "left_semi")
-
-
 def candidates(spark: SparkSession, data_dir: str, cap: int = CANDIDATE_CAP) -> DataFrame:
     """Up to ``cap`` allow-listed candidates for every requested visitor."""
     return candidate_table(spark, data_dir, cap)
 
 
-def _candidate_plan(spark: SparkSession, data_dir: str, cap: int) -> DataFrame:
-    data = ShopData(spark, data_dir)
-    events = _allowed_events(data)
-    rows = attach_category(events, data.categories)
-    visitors = data.tables.requests().select("visitorid")
-    return C.candidates(visitors, events, rows, cap)
+def candidates_among(data: ShopData, visitors: DataFrame, items: DataFrame, cap: int = CANDIDATE_CAP) -> DataFrame:
+    """Candidates of ``visitors`` from the allow-list ``items``: the items a factor model knows."""
+    events = data.clean.join(items.select("itemid"), "itemid", "left_semi")
+    return C.candidates(visitors, events, attach_category(events, data.categories), cap)
 
 
 CANDIDATES_SQL = with_base("""
@@ -124,7 +117,9 @@ def candidate_table(spark: SparkSession, data_dir: str, cap: int = CANDIDATE_CAP
     shared = ShopData(spark, data_dir).shared_values(SERVING_TABLES)
     key = f"candidates_{cap}"
     if key not in shared:
-        shared[key] = materialize(_candidate_plan(spark, data_dir, cap))
+        data = ShopData(spark, data_dir)
+        shared[key] = materialize(
+            candidates_among(data, data.tables.requests().select("visitorid"), data.item_factor_ids(), cap))
     return shared[key]
 
 

@@ -166,3 +166,35 @@ SELECT request_id, visitorid, CAST(coalesce(n, 5) AS INT) AS n_used,
   CASE WHEN visitorid IN (SELECT visitorid FROM user_factors) THEN 'warm'
        WHEN visitorid IN (SELECT visitorid FROM clean) THEN 'cold' ELSE 'unknown' END AS user_type
 FROM recommend_requests""")
+
+
+BROWSED_PAIRS = T.StructType([
+    T.StructField("visitorid", T.LongType()), T.StructField("itemid", T.LongType()),
+    T.StructField("touches", T.LongType()), T.StructField("last_ts", T.TimestampNTZType()),
+    T.StructField("purchases", T.LongType()),
+])
+
+
+def stream_candidate_refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Each visitor's browsed-but-not-bought items, kept current as events stream in.
+
+    Every micro-batch publishes the pairs it changed. A purchase marks its pair
+    for good, whenever it arrives, and marked pairs are left out of the table.
+    """
+    run = _run_dir(spark, "candidate-refresh", run_dir)
+    bought = purchase_label("event") == 1
+    agg = _events(spark, data_dir, max_files).groupBy("visitorid", "itemid").agg(
+        F.count_if(~bought).alias("touches"),
+        F.max(F.when(~bought, F.col("timestamp"))).alias("_last_ms"),
+        F.count_if(bought).alias("purchases"),
+    ).select("visitorid", "itemid", "touches", ntz_from_epoch_ms(F.col("_last_ms")).alias("last_ts"), "purchases")
+    keys = ["visitorid", "itemid"]
+    upsert_stream(agg, os.path.join(run, "table"), os.path.join(run, "checkpoint"), keys).awaitTermination()
+    pairs = read_upserted(spark, os.path.join(run, "table"), keys, BROWSED_PAIRS)
+    return pairs.where(F.col("purchases") == 0).drop("purchases")
+
+
+STREAM_CANDIDATE_REFRESH_SQL = with_base("""
+SELECT visitorid, itemid, count(*) AS touches, max(ts) AS last_ts
+FROM clean GROUP BY visitorid, itemid HAVING max(label) = 0""")

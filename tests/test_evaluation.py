@@ -25,6 +25,7 @@ JOBS = [
     "hit_rate_at_k",
     "catalog_coverage",
     "list_diversity",
+    "list_similarity_histogram",
     "cold_entities",
     "cold_start_rates",
     "alpha_sweep",

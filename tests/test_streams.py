@@ -32,7 +32,7 @@ def _deliver(out, chunk):
 
 
 @pytest.mark.parametrize("name", ["stream_item_activity", "stream_hourly_event_counts",
-                                  "stream_user_stats_upsert", "stream_dedup_events"])
+                                  "stream_user_stats_upsert", "stream_dedup_events", "stream_candidate_refresh"])
 def test_resume_after_stop(spark, name, monkeypatch):
     # Snapshot after every micro-batch, so the merge of snapshot and changes is exercised.
     monkeypatch.setattr("clickcart.streaming.incremental.COMPACT_EVERY", 1)
