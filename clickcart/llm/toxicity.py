@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcart.llm.words import Texts, slices
-from clickcart.session import materialize, ship_package
+from clickcart.operators.joins import join_dimension
+from clickcart.session import ship_package
 
 # Chain order: what is known of a text's quality informs the toxicity model.
 CATEGORIES = ("low_quality", "toxic")
@@ -224,7 +225,8 @@ def train_chain(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES,
 
     order = F.xxhash64("doc_id")
     chosen = complete.select("doc_id", *categories).orderBy(order, "doc_id").limit(max_rows).select("doc_id").distinct()
-    sample = complete.join(chosen, "doc_id", "left_semi").withColumn("fold", F.pmod(order, F.lit(FOLDS)).cast("int"))
+    sample = (complete.join(F.broadcast(chosen), "doc_id", "left_semi")
+              .withColumn("fold", F.pmod(order, F.lit(FOLDS)).cast("int")))
     table = sample.mapInArrow(describe, "found array<int>, fold int, " + ", ".join(f"{c} long" for c in categories))
     found = table.limit(max_rows).toPandas()
     if len(found):
@@ -265,13 +267,17 @@ def without_toxic(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that have labels, with a 0/1 column for each category of the chain."""
+    """Documents that have labels, with a 0/1 column for each category of the chain.
+
+    Labels are narrow, so while their number permits they go to the texts, which
+    then stay where they are read.
+    """
     known = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    return join_dimension(docs.select("doc_id", "text"), known, "doc_id", "inner")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category probabilities and a verdict for every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return score_texts(docs, train_chain(materialize(labelled_documents(docs, labels))))
+    return score_texts(docs, train_chain(labelled_documents(docs, labels)))

@@ -23,7 +23,7 @@ def recognise_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity chain, trained on the labelled ones, rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    chain = toxicity.train_chain(materialize(toxicity.labelled_documents(docs, labels)))
+    chain = toxicity.train_chain(toxicity.labelled_documents(docs, labels))
     return toxicity.without_toxic(docs, chain)
 
 
