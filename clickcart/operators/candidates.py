@@ -92,8 +92,10 @@ def candidates(visitors: DataFrame, events: DataFrame, rows: DataFrame, cap: int
     need = visitors.join(counts, "visitorid", "left").fillna(0, ["p", "h"])
     need = need.where(F.col("h") < cap)
     depth = need.agg(F.max("p").alias("p")).first()["p"]
-    prefix_len = cap + int(depth or 0)
-    prefix = ranked_prefix(pop, prefix_len)
+    # The deepest look follows the largest buyer, so no single task may order it.
+    ranked = global_row_number(pop.withColumn("_neg", -F.col("popularity")), "_neg", ["itemid"], "pop_rank")
+    prefix = (ranked.where(F.col("pop_rank") <= cap + int(depth or 0))
+              .withColumn("pop_rank", F.col("pop_rank").cast("int")))
 
     slots = need.select(
         "visitorid", "h", F.explode(F.sequence(F.lit(1), F.lit(cap) + F.col("p").cast("int"))).alias("pop_rank")

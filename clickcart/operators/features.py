@@ -78,12 +78,11 @@ def event_features(rows: DataFrame, stats: TrainStats, within: list[str] | None
     membership from ``rows`` themselves.
     """
     cal = calendar_columns("ts")
-    out = rows.withColumns({k: cal[k] for k in ["hour", "dayofweek", "is_weekend", "is_evening", "is_working_hours"]})
+    out = running_counts(rows, within)  # first, while the rows to shuffle are narrow
+    out = out.withColumns({k: cal[k] for k in ["hour", "dayofweek", "is_weekend", "is_evening", "is_working_hours"]})
     out = attach_stats(out, stats.items, stats.categories, stats.users)
     ratio = popularity_ratio_table(rows, stats.items).select("itemid", "category_id", "item_popularity_ratio")
-    out = join_dimension(out, ratio, ["itemid", "category_id"])
-    out = running_counts(out, within)
-    return out
+    return join_dimension(out, ratio, ["itemid", "category_id"])
 
 
 def feature_table(features: DataFrame, extra: list[str] | None = None) -> DataFrame:

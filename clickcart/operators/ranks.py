@@ -159,7 +159,8 @@ def global_row_number(df: DataFrame, key: str, then: list[str] | None = None,
     numbered within their slice, and shifted by the sizes of the slices
     before them, so no single task orders everything. With ``uniform`` the
     numeric key is cut into equal-width ranges, as many as the row count
-    needs (for times and hashes); otherwise by approximate quantiles.
+    needs; that suits hashes only. Otherwise approximate quantiles cut it, which
+    a single outlier (a wrong clock, say) can't upset.
     """
     then = then or []
     if uniform:

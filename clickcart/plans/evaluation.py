@@ -191,9 +191,12 @@ def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.pr_auc(_event_scores(spark, data_dir))
 
 
-def hybrid_candidates(data: ShopData) -> DataFrame:
-    """Distinct test pairs with a stand-in ranker score (item train conversion) and factor score."""
+def hybrid_candidates(data: ShopData, visitors: DataFrame | None = None) -> DataFrame:
+    """Distinct test pairs, of all or the given visitors, with a stand-in ranker score
+    (item train conversion) and factor score."""
     pairs = data.test().select("visitorid", "itemid").distinct()
+    if visitors is not None:
+        pairs = pairs.join(visitors, "visitorid", "left_semi")
     rate = conversion_rate_by_item(data.train_rows())
     out = join_dimension(pairs, materialize(rate), "itemid", "left").fillna(0.0, ["ranker_score"])
     return mf_scores(out.select("visitorid", "itemid", "ranker_score"),
@@ -251,7 +254,7 @@ def evaluation_cohort(spark: SparkSession, data_dir: str, limit: int | None = No
     data = ShopData(spark, data_dir)
     buyers = data.test().where(F.col("label") == 1).groupBy("visitorid").agg(
         F.min("timestamp").alias("_first_ms"), F.min("ts").alias("first_purchase_ts"))
-    ranked = global_row_number(buyers, "_first_ms", ["visitorid"], "cohort_rank", uniform=True)
+    ranked = global_row_number(buyers, "_first_ms", ["visitorid"], "cohort_rank")
     if limit is not None:
         ranked = ranked.where(F.col("cohort_rank") <= limit)
     return ranked.select("cohort_rank", "visitorid", "first_purchase_ts")
@@ -458,7 +461,8 @@ SELECT 'item', total, known, total - known, CASE WHEN total = 0 THEN 0 ELSE 100.
 def alpha_sweep(spark: SparkSession, data_dir: str, alphas=(0.2, 0.3, 0.35, 0.4), k: int = 10) -> DataFrame:
     """Precision and recall at ``k`` of blended lists for several blend weights."""
     data = ShopData(spark, data_dir)
-    scored = materialize(hybrid_candidates(data))
+    truth = test_truth(data)
+    scored = materialize(hybrid_candidates(data, truth.select("visitorid")))
     swept = scored.select(
         "visitorid", "itemid", "ranker_score", "mf_score",
         F.explode(F.array(*[F.lit(float(a)) for a in alphas])).alias("alpha"),
@@ -466,9 +470,6 @@ def alpha_sweep(spark: SparkSession, data_dir: str, alphas=(0.2, 0.3, 0.35, 0.4)
     swept = swept.withColumn("score", blend(swept, F.col("alpha")))
     w = Window.partitionBy("alpha", "visitorid").orderBy(F.col("score").desc(), F.col("itemid"))
     lists = swept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    truth = test_truth(data)
-    buyers = truth.select("visitorid").distinct()
-    lists = lists.join(buyers, "visitorid", "left_semi")
     t = truth.withColumn("_hit", F.lit(1))
     per = lists.join(t, ["visitorid", "itemid"], "left").groupBy("alpha", "visitorid").agg(
         F.count(F.lit(1)).alias("len"), F.count("_hit").alias("hits"))

@@ -180,7 +180,7 @@ def events_in_time_order(spark: SparkSession, data_dir: str, out_path: str | Non
     clean = ShopData(spark, data_dir).clean
     keyed = clean.withColumn("_ev", F.coalesce(F.col("event"), F.lit(""))).withColumn(
         "_evnull", F.col("event").isNotNull())
-    ranked = global_row_number(keyed, "timestamp", ["visitorid", "itemid", "_evnull", "_ev"], "seq", uniform=True)
+    ranked = global_row_number(keyed, "timestamp", ["visitorid", "itemid", "_evnull", "_ev"], "seq")
     out = ranked.select("seq", "ts", "visitorid", "event", "itemid")
     path = out_path or new_output_dir(spark, "events-in-time-order")
     write_table(out.repartitionByRange("seq").sortWithinPartitions("seq"), path)
@@ -255,6 +255,7 @@ def side_features_of(train_rows: DataFrame, latest_ms: int | None) -> DataFrame:
     first = train_rows.groupBy("itemid").agg(F.min_by(F.col("category_id"), order_key).alias("category_id"))
     out = first.join(items, "itemid").join(cats.select("category_id", "category_popularity", "category_conversion_rate"),
                                            "category_id", "left")
+    out = materialize(out)  # read for the maxima and for the result
     scaled = ["item_popularity", "recent_item_popularity", "category_popularity"]
     maxima = out.agg(*[F.max(c).alias(c) for c in scaled]).first()
     cols = {}
@@ -321,7 +322,7 @@ SELECT tp, fp, fn, tn, (tp + tn) / (tp + fp + fn + tn) AS accuracy,
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, maximum, mean and exact median of the stand-in score."""
-    return M.score_summary(standin_scored_test_rows(ShopData(spark, data_dir)))
+    return M.score_summary(materialize(standin_scored_test_rows(ShopData(spark, data_dir))))
 
 
 SCORE_SUMMARY_SQL = with_base(f"""
@@ -332,7 +333,7 @@ SELECT count(*) AS rows, min(score) AS min_score, max(score) AS max_score, avg(s
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Per class: 50 equal-width bins of the stand-in score over the class's own range."""
-    return M.score_histogram(standin_scored_test_rows(ShopData(spark, data_dir)), bins)
+    return M.score_histogram(materialize(standin_scored_test_rows(ShopData(spark, data_dir))), bins)
 
 
 SCORE_HISTOGRAM_SQL = with_base(f"""

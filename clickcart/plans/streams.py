@@ -19,7 +19,7 @@ from clickcart import schemas
 from clickcart.functions.columns import ntz_from_epoch_ms, purchase_label
 from clickcart.plans.context import ShopData
 from clickcart.plans.sql_common import with_base
-from clickcart.session import new_output_dir
+from clickcart.session import materialize, new_output_dir
 from clickcart.sources.tables import table_path
 from clickcart.streaming.incremental import append_stream, read_upserted, table_stream, upsert_stream
 
@@ -146,8 +146,10 @@ def stream_request_status(spark: SparkSession, data_dir: str, run_dir: str | Non
     data = ShopData(spark, data_dir)
     known = data.clean.select("visitorid").distinct().withColumn("_known", F.lit(1))
     warm = data.user_factor_ids().distinct().withColumn("_warm", F.lit(1))
+    # Micro-batches look visitors up in this table and leave the event log alone.
+    visitors = materialize(known.join(warm, "visitorid", "full_outer"))
     req = table_stream(spark, table_path(data_dir, "recommend_requests"), schemas.RECOMMEND_REQUESTS, max_files)
-    out = req.join(known, "visitorid", "left").join(warm, "visitorid", "left")
+    out = req.join(visitors, "visitorid", "left")
     n_used = F.coalesce(F.col("n"), F.lit(5)).cast("int")
     status = (F.when((n_used < 1) | (n_used > 50), F.lit("bad_n"))
               .when(F.col("_known").isNull(), F.lit("unknown_user")).otherwise(F.lit("ok")))

@@ -11,12 +11,14 @@
   commit log makes the output exactly-once across restarts.
 
 Aggregation state and progress live under the checkpoint folder, so a
-restarted query resumes where it stopped.
+restarted query resumes where it stopped. State is kept in RocksDB, which spills
+to disk, unless the session names another state store.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,20 @@ def table_stream(spark: SparkSession, path: str, schema: StructType, max_files:
 
 COMPACT_EVERY = 10
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query with state on disk; a query keeps the settings that it started with."""
+    if spark.conf.get(STATE_STORE, None) is not None:
+        return start()
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return start()
+    finally:
+        spark.conf.unset(STATE_STORE)
+
 
 def _batches(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Committed batch numbers of ``prefix=N`` folders (those with a success marker)."""
@@ -70,7 +86,7 @@ def upsert_stream(aggregated: DataFrame, table_dir: str, checkpoint: str, keys:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _start(aggregated.sparkSession, writer.start)
 
 
 def read_upserted(spark: SparkSession, table_dir: str, keys: list[str], schema: StructType,
@@ -104,4 +120,4 @@ def append_stream(stream: DataFrame, table_dir: str, checkpoint: str, available_
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(table_dir)
+    return _start(stream.sparkSession, lambda: writer.start(table_dir))

@@ -53,3 +53,21 @@ def test_request_status_matches_batch(spark):
     folder = data_dir("odd")
     got = ST.stream_request_status(spark, folder).toPandas()
     assert_same(got, duck(folder).execute(ST.STREAM_REQUEST_STATUS_SQL).df())
+
+
+def test_request_status_resumes_without_repeats(spark):
+    folder = data_dir("odd")
+    out, events = _chunked_copy(spark, folder, 1)
+    _deliver(out, events[0])
+    requests = pq.read_table(os.path.join(folder, "recommend_requests.parquet"))
+    half = requests.num_rows // 2
+    source, run = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-run-")
+    for t in [*TABLES[:4], "visitor_events"]:
+        os.symlink(os.path.join(out, f"{t}.parquet"), os.path.join(source, f"{t}.parquet"))
+    log = os.path.join(source, "recommend_requests.parquet")
+    os.makedirs(log)
+    pq.write_table(requests.slice(0, half), os.path.join(log, "part-0.parquet"))
+    assert ST.stream_request_status(spark, source, run_dir=run).count() == half
+    pq.write_table(requests.slice(half), os.path.join(log, "part-1.parquet"))
+    got = ST.stream_request_status(spark, source, run_dir=run).toPandas()
+    assert_same(got, duck(folder).execute(ST.STREAM_REQUEST_STATUS_SQL).df())
