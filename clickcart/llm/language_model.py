@@ -1,20 +1,20 @@
-"""Score texts with an n-gram language model kept in an Elias-Fano trie.
+"""Score texts with an n-gram language model kept in Elias-Fano tries.
 
-The model is trained on word counts of the whole corpus. Level k of the trie holds
-the n-grams of k + 1 words in the order of their context: each is one number, the
-place of its context in the level above times the vocabulary plus its last word, so a
-level is a rising sequence. Elias-Fano coding stores it in a few bits per n-gram. A
-word is looked up by successor search among the entries of its context. Smoothed
-probabilities and back-off weights are quantised to 16 bits. All levels lie in one
-file that each executor maps into memory.
-
-Which n-grams are kept follows from their share of the corpus (``NGRAM_SHARE``), which
-bounds the trie at any corpus size. Words too rare for the trie are scored with their
-exact counts by a join, so every word counts.
+The model is trained on word counts of the whole corpus and keeps every n-gram that
+occurs ``MIN_COUNT`` times, so it grows with the corpus. It is cut into partitions by
+the hash of an n-gram's first two words, as many as keep each small. A partition's trie
+has these word pairs as roots; the words that follow them are one number each, the
+root's place times the vocabulary plus the word's place, so both levels are rising
+sequences. Elias-Fano coding stores them in a few bits more than needed to tell them
+apart, and successor search looks them up.
 
 The probability of a word after its context is its discounted share there, if the
 n-gram is kept, plus the context's left-over weight times the probability after the
 shorter context; the shortest one is the smoothed share ``(c + 1) / (N + V + 1)``.
+In logarithms this is a sum with one term for each word, pair and triple of a text,
+so the terms can be looked up apart from each other. Pairs and triples travel to their
+partition in packed blocks, and come back as one sum for each text of a block. Common
+words are looked up in memory and all others by a join.
 
 Defined results: null and empty texts consist of the end token alone; without
 training rows every word has probability 1; repeated rows get equal results.
@@ -22,26 +22,30 @@ training rows every word has probability 1; repeated rows get equal results.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+import pyarrow.compute as pc
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from clickcart.llm.words import Texts, slices
+from clickcart.llm.words import Texts, slices, windows
 from clickcart.session import materialize, ship_package
 
-ORDER = 3
-VOCABULARY_SHARE = 2e-7  # at most 5 million words in the trie
-NGRAM_SHARE = 4e-6  # at most 250,000 n-grams of each length
+MIN_COUNT = 2
+VOCABULARY_SHARE = 2e-7  # words as common as this are looked up in memory: at most 5 million
+PARTITION_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 DISCOUNT = 0.75
-_STEP = 4096  # quantised values are multiples of 1 / 4096 of log10
+_STEP = 2048  # quantised values are multiples of 1 / 2048 of log10
 _END = np.uint64(0x9E3779B97F4A7C15)  # the end token
 
 
@@ -51,9 +55,13 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, firsts[1:], _END), firsts + np.arange(len(firsts))
 
 
-def _position(firsts: np.ndarray) -> np.ndarray:
-    """Each token's place in its text."""
-    return np.arange(firsts[-1]) - np.repeat(firsts[:-1], np.diff(firsts))
+def pairs(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word pair's hash, text and first word, and whether a third word follows."""
+    hashes, begins = windows(words, firsts, 2)
+    owners = np.repeat(np.arange(len(firsts) - 1), np.diff(begins))
+    # A text has one pair less than tokens.
+    starts = np.arange(len(hashes)) + owners
+    return hashes, owners, starts, starts + 2 < firsts[owners + 1]
 
 
 class EliasFano:
@@ -112,95 +120,88 @@ class EliasFano:
 
 
 def _quantise(log10: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-log10 * _STEP), 0, 65535).astype(np.uint16)
+    return np.clip(np.round(log10 * _STEP), -32768, 32767).astype(np.int16)
 
 
 @dataclass
 class Trie:
-    """The vocabulary with exact counts, and a level for each longer n-gram."""
-
-    words: np.ndarray  # sorted hashes
-    counts: np.ndarray
-    levels: list[tuple[EliasFano, np.ndarray, np.ndarray]]  # n-grams, their log10 probability, their back-off
-    backoff: np.ndarray  # of single words
-
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        """Number of each word in the vocabulary, or -1."""
-        if not len(self.words):
-            return np.full(len(hashes), -1, dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(np.asarray(self.words)[at] == hashes, at, -1)
-
-    def places(self, words: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
-        """For each level, the place of the n-gram that ends at each token, or -1."""
-        out, inside = [words], _position(firsts)
-        for length, (entries, _, _) in enumerate(self.levels, 1):
-            context = np.concatenate(([-1], out[-1][:-1]))
-            place = np.full(len(words), -1, dtype=np.int64)
-            ask = np.flatnonzero((context >= 0) & (words >= 0) & (inside >= length))
-            place[ask] = entries.find((context[ask] * len(self.words) + words[ask]).astype(np.uint64))
-            out.append(place)
-        return out
+    """The n-grams of one partition with their terms."""
 
-    def log10(self, places: list[np.ndarray], firsts: np.ndarray, shortest: np.ndarray) -> np.ndarray:
-        """Log probability of each token, given that of its smoothed share alone (0 where a join adds it)."""
-        inside = _position(firsts)
-        out, unsettled = np.zeros(len(shortest)), np.ones(len(shortest), dtype=bool)
-        for length in range(len(self.levels), 0, -1):
-            _, probability, _ = self.levels[length - 1]
-            kept = unsettled & (places[length] >= 0)
-            out[kept] -= np.asarray(probability)[places[length][kept]] / _STEP
-            unsettled &= ~kept
-            context = np.concatenate(([-1], places[length - 1][:-1]))
-            weights = self.backoff if length == 1 else self.levels[length - 2][2]
-            back = unsettled & (context >= 0) & (inside >= length)
-            out[back] -= np.asarray(weights)[context[back]] / _STEP
-        out[unsettled] += shortest[unsettled]
+    roots: EliasFano  # hashes of word pairs
+    root_terms: np.ndarray
+    words: np.ndarray  # sorted hashes of the words that follow
+    leaves: EliasFano
+    leaf_terms: np.ndarray
+
+    @classmethod
+    def build(cls, pair: np.ndarray, word: np.ndarray, follows: np.ndarray, term: np.ndarray) -> Trie:
+        """From n-grams in any order; ``word`` counts only where ``follows`` holds."""
+        order = np.argsort(pair[~follows])
+        roots = pair[~follows][order]
+        words, number = np.unique(word[follows], return_inverse=True)
+        keys = (np.searchsorted(roots, pair[follows]) * len(words) + number).astype(np.uint64)
+        by_key = np.argsort(keys)
+        return cls(EliasFano.build(roots), _quantise(term[~follows][order]), words,
+                   EliasFano.build(keys[by_key]), _quantise(term[follows][by_key]))
+
+    def terms(self, pair: np.ndarray, word: np.ndarray, follows: np.ndarray) -> np.ndarray:
+        """Sum of the terms of each pair and of the triple it starts."""
+        place = self.roots.find(pair)
+        out, known = np.zeros(len(pair)), place >= 0
+        out[known] = self.root_terms[place[known]] / _STEP
+        if len(self.words):
+            number = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
+            ask = np.flatnonzero(known & follows & (self.words[number] == word))
+            leaf = self.leaves.find((place[ask] * len(self.words) + number[ask]).astype(np.uint64))
+            out[ask[leaf >= 0]] += self.leaf_terms[leaf[leaf >= 0]] / _STEP
         return out
 
-    def save(self, path: str) -> list[tuple[str, int, int]]:
-        """Write all arrays to one file; the result says where each lies."""
-        arrays = [self.words, self.counts, self.backoff]
-        for entries, probability, backoff in self.levels:
-            arrays += [entries.low, entries.high, entries.ones, probability, backoff]
-        places = []
-        with open(path, "wb") as f:
-            for a in arrays:
-                f.write(b"\0" * (-f.tell() % 8))
-                places.append((a.dtype.str, f.tell(), len(a)))
-                f.write(np.ascontiguousarray(a).tobytes())
-            f.write(b"\0" * 8)
-        return places
+    def dump(self) -> bytes:
+        out = io.BytesIO()
+        parts = [self.root_terms, self.words, self.leaf_terms]
+        for e in (self.roots, self.leaves):
+            parts += [np.array(e.lower_bits), e.low, e.high, e.ones]
+        np.savez(out, *parts)
+        return out.getvalue()
 
     @classmethod
-    def map(cls, path: str, places: list[tuple[str, int, int]], lower_bits: list[int]) -> Trie:
-        """The trie in a file, read as needed."""
-        arrays = [np.memmap(path, dtype=d, mode="r", offset=o, shape=(n,)) if n else np.zeros(0, d)
-                  for d, o, n in places]
-        levels = [(EliasFano(bits, *arrays[3 + 5 * k:6 + 5 * k]), *arrays[6 + 5 * k:8 + 5 * k])
-                  for k, bits in enumerate(lower_bits)]
-        return cls(arrays[0], arrays[1], levels, arrays[2])
+    def load(cls, data: bytes) -> Trie:
+        with np.load(io.BytesIO(data)) as f:
+            a = [f[f"arr_{k}"] for k in range(11)]
+        return cls(EliasFano(int(a[3]), *a[4:7]), a[0], a[1], EliasFano(int(a[7]), *a[8:11]), a[2])
 
 
-def _totals(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate(keys), return_counts=True)
+@dataclass
+class Model:
+    """What was learned: ``words`` (``key``, ``n``, ``rest``), ``tries`` (``part``, ``trie``), N, V and the partitions."""
+
+    words: DataFrame
+    tries: DataFrame
+    total: int
+    distinct: int
+    parts: int
 
 
-def _count(make_keys) -> callable:
-    """Per task, sum up how often each key occurs, in bounded memory."""
+def _count(make_keys: Callable, names: list[str]) -> Callable:
+    """Per task, sum up how often each key occurs, in bounded memory.
+
+    ``make_keys`` gives a key for each n-gram and the columns ``names`` that go with it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
 
         def summed():
-            keys, counts = _totals(waiting)
-            for at in range(0, len(keys), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(keys[at:at + 100_000].view(np.int64)),
-                                                  pa.array(counts[at:at + 100_000])], names=["key", "n"])
+            keys, *columns = map(np.concatenate, zip(*waiting))
+            _, at, counts = np.unique(keys, return_index=True, return_counts=True)
+            for k in range(0, len(at), 100_000):
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c[at[k:k + 100_000]].view(np.int64)) for c in columns), pa.array(counts[k:k + 100_000])],
+                    names=[*names, "n"])
 
         for batch in slices(batches):
-            waiting.append(make_keys(Texts(batch.column("text"))))
-            size += len(waiting[-1])
+            waiting.append(make_keys(*tokens(Texts(batch.column("text")))))
+            size += len(waiting[-1][0])
             if size > 4_000_000:
                 yield from summed()
                 waiting, size = [], 0
@@ -210,111 +211,194 @@ def _count(make_keys) -> callable:
     return count
 
 
-def train(texts: DataFrame, order: int = ORDER) -> tuple[Trie, DataFrame, int, int]:
-    """Train on the column ``text``: the trie, all word counts (``key``, ``n``), N and V."""
+def _word_keys(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
+    return words, words
+
+
+def _pair_keys(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
+    hashes, _, starts, _ = pairs(words, firsts)
+    return hashes, hashes, words[starts], words[starts + 1]
+
+
+def _triple_keys(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
+    hashes, _, starts, follows = pairs(words, firsts)
+    at = np.flatnonzero(follows)
+    return windows(words, firsts, 3)[0], hashes[at], hashes[at + 1], words[starts[at] + 2]
+
+
+def _build_trie(table: pa.Table) -> pa.Table:
+    pair, word = (table[c].to_numpy().view(np.uint64) for c in ("pair", "word"))
+    trie = Trie.build(pair, word, table["follows"].to_numpy(), table["term"].to_numpy())
+    return pa.table({"part": table["part"][:1], "trie": pa.array([trie.dump()], pa.binary())})
+
+
+def train(texts: DataFrame) -> Model:
+    """Train on the column ``text``."""
     ship_package(texts.sparkSession)
     texts = texts.select("text")
-    counts = materialize(texts.mapInArrow(_count(lambda t: tokens(t)[0]), "key long, n long")
-                         .groupBy("key").agg(F.sum("n").alias("n")))
+
+    def counted(make_keys: Callable, names: list[str]) -> DataFrame:
+        return (texts.mapInArrow(_count(make_keys, names), ", ".join(f"{c} long" for c in [*names, "n"]))
+                .groupBy(*names).agg(F.sum("n").alias("n")))
+
+    def rest(context: str, grams: DataFrame) -> DataFrame:
+        """The share that the kept n-grams of a context take from it."""
+        return grams.groupBy(F.col(context).alias("_context")).agg(F.sum(F.col("n") - DISCOUNT).alias("_taken"))
+
+    left_over = 1 - F.coalesce("_taken", F.lit(0.0)) / F.col("n")
+    counts = materialize(counted(_word_keys, ["key"]))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = counts.where(F.col("n") >= VOCABULARY_SHARE * total).toPandas()
-    words, number = common["key"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
-    by_hash = np.argsort(words)
-    trie = Trie(words[by_hash], number[by_hash], [], np.zeros(len(words), np.uint16))
-    size = max(len(trie.words), 1)
-    shares = (trie.counts + 1) / (total + distinct + 1)  # of the last word after no context
-    context_counts, context_word, least = trie.counts, np.arange(size), max(2, NGRAM_SHARE * total)
-    frequent = trie.counts >= least
-    suffix = shares
-    for length in range(1, order):
-        def keys(t: Texts, trie=trie, length=length, frequent=frequent) -> np.ndarray:
-            hashes, firsts = tokens(t)
-            places = trie.places(trie.number(hashes), firsts)
-            context = np.concatenate(([-1], places[-1][:-1]))
-            inside = _position(firsts) >= length
-            # An n-gram can only be common if its parts are.
-            use = inside & (context >= 0) & (places[0] >= 0)
-            use[use] = frequent[places[0][use]]
-            if length == 1:
-                use[use] = frequent[context[use]]
-            else:
-                use &= places[-1] >= 0
-            return (context[use] * len(trie.words) + places[0][use]).astype(np.uint64)
-
-        found = (texts.mapInArrow(_count(keys), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= least).toPandas())
-        key, n = found["key"].to_numpy(np.int64).astype(np.uint64), found["n"].to_numpy(np.int64)
-        sort = np.argsort(key)
-        key, n = key[sort], n[sort]
-        context, word = (key // np.uint64(size)).astype(np.int64), (key % np.uint64(size)).astype(np.int64)
-        taken = np.bincount(context, weights=n - DISCOUNT, minlength=len(context_counts))
-        left = np.clip(1 - taken / np.maximum(context_counts, 1), 1e-9, 1)
-        if length == 1:
-            trie.backoff = _quantise(np.log10(left))
-            shorter = suffix[word]
-        else:
-            entries, probability, _ = trie.levels[-1]
-            trie.levels[-1] = entries, probability, _quantise(np.log10(left))
-            # The same word after the context without its first word.
-            place = entries.find((context_word[context] * size + word).astype(np.uint64))
-            lower = -trie.backoff[context_word[context]] / _STEP + np.log10(suffix[word])
-            shorter = np.where(place >= 0, 10 ** (-probability[np.maximum(place, 0)] / _STEP), 10 ** lower)
-        exact = (n - DISCOUNT) / context_counts[context] + left[context] * shorter
-        trie.levels.append((EliasFano.build(key), _quantise(np.log10(exact)), np.zeros(len(key), np.uint16)))
-        context_counts, context_word = n, word
-    return trie, counts, int(total), int(distinct)
-
-
-def _share_file(spark: SparkSession, trie: Trie):
-    """Send the trie to every executor; the result opens it there."""
-    handle, path = tempfile.mkstemp(prefix="ngram-trie-", suffix=".bin")
+    two = materialize(counted(_pair_keys, ["pair", "first", "second"]).where(F.col("n") >= MIN_COUNT))
+    three = materialize(counted(_triple_keys, ["pair", "last_pair", "word"]).where(F.col("n") >= MIN_COUNT))
+    words = materialize(counts.join(rest("first", two), F.col("key") == F.col("_context"), "left")
+                        .select("key", "n", left_over.alias("rest")))
+    context = words.select(F.col("key").alias("first"), F.col("n").alias("_n"), F.col("rest").alias("_rest"))
+    alone = words.select(F.col("key").alias("second"), ((F.col("n") + 1) / (total + distinct + 1)).alias("_alone"))
+    shorter = F.col("_rest") * F.col("_alone")
+    share = (F.col("n") - DISCOUNT) / F.col("_n")
+    two = materialize(two.join(context, "first").join(alone, "second")
+                      .join(rest("pair", three), F.col("pair") == F.col("_context"), "left")
+                      .select("pair", "n", left_over.alias("rest"), (share + shorter).alias("chance"),
+                              F.log10(1 + share / shorter).alias("own")))
+    # The parts of a kept n-gram occur as often as it does, so they are kept too.
+    three = (three.join(two.select("pair", F.col("n").alias("_n"), F.col("rest").alias("_rest")), "pair")
+             .join(two.select(F.col("pair").alias("last_pair"), F.col("chance").alias("_alone")), "last_pair")
+             .select("pair", "word", F.lit(True).alias("follows"), F.log10(1 + share / shorter).alias("term")))
+    two = two.select("pair", F.lit(0).cast("long").alias("word"), F.lit(False).alias("follows"),
+                     (F.col("own") + F.log10("rest")).alias("term"))
+    parts = max(texts.sparkSession.sparkContext.defaultParallelism, int(total) // PARTITION_TOKENS + 1)
+    tries = materialize(two.union(three).withColumn("part", F.pmod("pair", F.lit(parts)).cast("int"))
+                        .groupBy("part").applyInArrow(_build_trie, "part int, trie binary"))
+    return Model(words, tries, int(total), int(distinct), parts)
+
+
+def _share_words(spark: SparkSession, model: Model) -> Callable:
+    """Send the common words to every executor; the result opens them there: hashes, log10 shares, log10 rests."""
+    common = model.words.where(F.col("n") >= VOCABULARY_SHARE * model.total).toPandas()
+    hashes = common["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    alone = np.log10(common["n"].to_numpy(np.float64) + 1) - np.log10(model.total + model.distinct + 1)
+    handle, path = tempfile.mkstemp(prefix="common-words-", suffix=".npy")
     os.close(handle)
-    places, lower_bits = trie.save(path), [entries.lower_bits for entries, _, _ in trie.levels]
+    np.save(path, np.stack([hashes[order], alone[order].view(np.uint64),
+                            np.log10(common["rest"].to_numpy(np.float64))[order].view(np.uint64)]))
     spark.sparkContext.addFile(path)
-    name = os.path.basename(path)
-    return lambda: Trie.map(SparkFiles.get(name), places, lower_bits)
+    name, known = os.path.basename(path), len(hashes) > 0
 
+    def open_words() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        table = np.load(SparkFiles.get(name), mmap_mode="r") if known else np.zeros((3, 0), np.uint64)
+        return table[0], table[1].view(np.float64), table[2].view(np.float64)
 
-def score_texts(docs: DataFrame, model: tuple[Trie, DataFrame, int, int], keep: tuple[str, ...] = ()) -> DataFrame:
+    return open_words
+
+
+def score_texts(docs: DataFrame, model: Model, keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns ``keep`` and, for each text, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``."""
     ship_package(docs.sparkSession)
-    trie, counts, total, distinct = model
-    open_trie = _share_file(docs.sparkSession, trie)
-    whole = np.log10(total + distinct + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = open_trie()
-        alone = np.log10(np.asarray(trie.counts) + 1.0) - whole
-        for batch in slices(batches, "_text"):
-            hashes, firsts = tokens(Texts(batch.column("_text")))
-            words = trie.number(hashes)
-            known = words >= 0
-            shortest = np.zeros(len(words))
-            shortest[known] = alone[words[known]]
-            values = trie.log10(trie.places(words, firsts), firsts, shortest)
-            heads, rare = firsts[:-1], np.concatenate(([0], np.cumsum(~known)))[firsts].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(np.diff(firsts)),
-                 pa.array(np.add.reduceat(known.astype(np.int64), heads)), pa.array(np.add.reduceat(shortest, heads)),
-                 pa.array(np.add.reduceat(values, heads)),
-                 pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known].view(np.int64)))],
-                names=[*keep, "n_tokens", "common", "common_base", "common_score", "rare"])
-
-    schema = docs.select(*keep).schema
+    open_words, parts = _share_words(docs.sparkSession, model), model.parts
+    whole = float(np.log10(model.total + model.distinct + 1))
+
+    # Rows are texts (with ``_kept``), or packed n-grams of a block of texts (with ``_pair``).
+    kept = docs.select(F.struct(F.lit(0).alias("_"), *keep).alias("_kept")).schema
+    schema = StructType().add("_part", "integer").add("_block", "long").add("_place", "integer").add("_kept", kept["_kept"].dataType)
     for name, kind in (("n_tokens", "long"), ("common", "long"), ("common_base", "double"), ("common_score", "double"),
-                       ("rare", ArrayType(LongType()))):
+                       ("rare", ArrayType(LongType())), ("_text", "binary"), ("_pair", "binary"), ("_word", "binary"),
+                       ("_trie", "binary")):
         schema = schema.add(name, kind)
-    parts = materialize(docs.select(*keep, F.col("text").alias("_text")).mapInArrow(score, schema)
-                        .withColumn("_row", F.monotonically_increasing_id()))
-    # Words outside the trie are rare, so no key of this join is common among training texts.
-    rare = (parts.select("_row", F.explode("rare").alias("key")).join(counts, "key", "left")
-            .groupBy("_row").agg(F.count("n").alias("rare_known"),
-                                 F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1) - float(whole)).alias("rare_score")))
-    rest = F.coalesce("rare_score", F.lit(0.0))
-    return parts.drop("rare").join(rare, "_row", "left").select(
-        *keep, "n_tokens", (F.col("common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("common_base") + rest).alias("base_score"),
-        (F.col("common_score") + rest).alias("score"))
+    names = schema.names
+
+    def rows(count: int, arrow: pa.Schema, **columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [columns[c].cast(arrow.field(c).type) if c in columns else pa.nulls(count, arrow.field(c).type)
+             for c in names], names=names)
+
+    arrow = to_arrow_schema(schema)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, alone, rest = open_words()
+        block, place, waiting, size = TaskContext.get().partitionId() << 32, 0, [], 0
+
+        def packed():
+            text, pair, word = map(np.concatenate, zip(*waiting))
+            part = np.mod(pair.view(np.int64), parts)
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            for p in np.flatnonzero(np.diff(cuts)):
+                at = order[cuts[p]:cuts[p + 1]]
+                yield rows(1, arrow, _part=pa.array([p]), _block=pa.array([block]),
+                           _text=pa.array([text[at].tobytes()], pa.binary()),
+                           _pair=pa.array([pair[at].tobytes()], pa.binary()),
+                           _word=pa.array([word[at].tobytes()], pa.binary()))
+
+        for batch in slices(batches, "_body"):
+            hashes, firsts = tokens(Texts(batch.column("_body")))
+            number = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
+            known = vocabulary[number] == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
+            base, score = np.zeros(len(hashes)), np.zeros(len(hashes))
+            base[known] = alone[number[known]]
+            score[known] = base[known] + rest[number[known]]
+            heads, rare = firsts[:-1], np.concatenate(([0], np.cumsum(~known)))[firsts].astype(np.int32)
+            places = place + np.arange(batch.num_rows, dtype=np.int32)
+            yield rows(batch.num_rows, arrow, _part=pa.array(places % parts), _place=pa.array(places),
+                       _block=pa.array(np.full(batch.num_rows, block)), _kept=batch.column("_kept"),
+                       n_tokens=pa.array(np.diff(firsts)), common=pa.array(np.add.reduceat(known.astype(np.int64), heads)),
+                       common_base=pa.array(np.add.reduceat(base, heads)),
+                       common_score=pa.array(np.add.reduceat(score, heads)),
+                       rare=pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known].view(np.int64))))
+            pair, owners, starts, follows = pairs(hashes, firsts)
+            # The end token is never a third word's context, so 0 stands for "none follows".
+            word = np.where(follows, hashes[np.minimum(starts + 2, len(hashes) - 1)], np.uint64(0))
+            waiting.append((places[owners], pair, word))
+            place, size = place + batch.num_rows, size + len(hashes)
+            if size > BLOCK_TOKENS:
+                yield from packed()
+                block, place, waiting, size = block + 1, 0, [], 0
+        if waiting:
+            yield from packed()
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie, part = None, None
+        for batch in batches:
+            packed = batch.column("_kept").is_null()
+            yield batch.filter(pc.invert(packed))
+            for row in batch.filter(packed).select(["_part", "_block", "_text", "_pair", "_word", "_trie"]).to_pylist():
+                if row["_trie"] is not None:
+                    trie, part = Trie.load(row["_trie"]), row["_part"]
+                elif part == row["_part"]:
+                    word = np.frombuffer(row["_word"], np.uint64)
+                    terms = trie.terms(np.frombuffer(row["_pair"], np.uint64), word, word != 0)
+                    text, at = np.unique(np.frombuffer(row["_text"], np.int32), return_inverse=True)
+                    sums = np.bincount(at, weights=terms)
+                    yield rows(1, arrow, _block=pa.array([row["_block"]]),
+                               _text=pa.array([text.tobytes()], pa.binary()), _pair=pa.array([sums.tobytes()], pa.binary()))
+
+    def add_up(table: pa.Table) -> pa.Table:
+        text = np.concatenate([np.frombuffer(b, np.int32) for b in table["_text"].to_pylist()])
+        sums = np.bincount(text, weights=np.concatenate([np.frombuffer(b) for b in table["_pair"].to_pylist()]))
+        return pa.table({"_block": np.full(len(sums), table["_block"][0].as_py()),
+                         "_place": np.arange(len(sums), dtype=np.int32), "gram_score": sums})
+
+    tries = model.tries.select(F.col("part").alias("_part"), F.col("trie").alias("_trie"))
+    requests = docs.select(F.struct(F.lit(0).alias("_"), *keep).alias("_kept"), F.col("text").alias("_body"))
+    found = materialize(requests.mapInArrow(pack, schema).unionByName(tries, allowMissingColumns=True)
+                        .repartition(parts, "_part").sortWithinPartitions("_part", F.col("_trie").isNull())
+                        .mapInArrow(look_up, schema))
+    texts = found.where("_kept IS NOT NULL")
+    grams = (found.where("_pair IS NOT NULL").select("_block", "_text", "_pair").groupBy("_block")
+             .applyInArrow(add_up, "_block long, _place int, gram_score double"))
+    # Words outside the vocabulary are rare, so no key of this join is common among training texts.
+    rare = (texts.select("_block", "_place", F.explode("rare").alias("key")).join(model.words, "key", "left")
+            .groupBy("_block", "_place").agg(
+                F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1) - whole).alias("rare_base"),
+                F.sum(F.log10(F.coalesce("rest", F.lit(1.0)))).alias("rare_rest")))
+    zero = F.lit(0.0)
+    return (texts.join(rare, ["_block", "_place"], "left").join(grams, ["_block", "_place"], "left").select(
+        *(F.col("_kept")[c].alias(c) for c in keep), "n_tokens",
+        (F.col("common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        (F.col("common_base") + F.coalesce("rare_base", zero)).alias("base_score"),
+        (F.col("common_score") + F.coalesce("rare_base", zero) + F.coalesce("rare_rest", zero)
+         + F.coalesce("gram_score", zero)).alias("score")))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -211,6 +211,23 @@ def test_language_model_scores(spark, odd_docs, odd_texts):
     assert all(r.score > r.base_score for r in language_model.score_texts(unseen, model).collect())
 
 
+def test_language_model_keeps_rare_ngrams(spark):
+    """In a large corpus too, an n-gram that occurs twice counts, with its exact back-off probability."""
+    rows = ["red fox runs"] * 2 + [f"blue sea {i % 7}" for i in range(200_000)]
+    model = language_model.train(spark.createDataFrame([(t,) for t in rows], "text string"))
+    got = language_model.score_texts(spark.createDataFrame([("red fox runs",), ("fox red",)], "text string"), model,
+                                     ("text",)).collect()
+    total, distinct, d = 4 * len(rows), 3 + 2 + 7 + 1, language_model.DISCOUNT
+    alone = lambda n: (n + 1) / (total + distinct + 1)
+    share, rest = (2 - d) / 2, d / 2
+    fox, runs = (share + rest * alone(2) for _ in range(2))
+    end = share + rest * alone(len(rows))
+    want = {"red fox runs": [alone(2), fox, share + rest * runs, share + rest * end],
+            "fox red": [alone(2), rest * alone(2), rest * alone(len(rows))]}
+    for r in got:
+        assert r.score == pytest.approx(sum(map(math.log10, want[r.text])), abs=0.005)
+
+
 def test_token_files_round_trip(spark, odd_docs, odd_texts, tmp_path):
     import os
 
