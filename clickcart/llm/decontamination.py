@@ -7,6 +7,9 @@ values in its slots are compared: one value of the question must always stand fo
 the same value of the document, as in a question that was re-parameterised. Text
 that merely has the same shape fails that check.
 
+A capital letter at the start of a sentence may or may not mean a name, so each text
+is compared in two forms: with such words as they are, and with them as names.
+
 The benchmark is a stated set of questions. It is broadcast in blocks of bounded
 size, so a benchmark of any length works, one pass over the documents per block.
 
@@ -39,6 +42,14 @@ UNITS = ("mm cm m km g kg mg t l ml s ms min h inch inches foot feet yard yards
          "kilometers gram grams kilogram kilograms second seconds minute minutes hour hours day days week weeks "
          "month months year years dollar dollars euro euros cent cents percent degrees").split()
 
+# Words that open a question or task without being a name.
+OPENERS = ("who whom whose what when where why which how the a an this that these those there it he she they we you i "
+           "his her their our your my its if in on at of for from to by with and or but so as is are was were am be do "
+           "does did can could will would shall should may might must has have had not no some any all each every both "
+           "after before during while then once since until name find calculate compute solve list give write explain "
+           "describe determine show prove simplify evaluate convert estimate draw choose select complete suppose let "
+           "consider assume").split()
+
 _NUMBER, _NAME, _UNIT = np.uint64(101), np.uint64(202), np.uint64(303)
 _DIGIT = bytes(int(48 <= b <= 57) for b in range(256))
 _POINT = bytes(int(b in b".,") for b in range(256))
@@ -47,23 +58,22 @@ _CAPITAL = bytes(int(65 <= b <= 90) for b in range(256))
 _STOP = bytes(int(b in b".!?:;\n") for b in range(256))
 
 
-def _unit_hashes() -> np.ndarray:
-    texts = Texts(pa.array(UNITS))
-    return np.sort(texts.word_hashes(lower=True)[0])
+def _hashes(words: list[str]) -> np.ndarray:
+    return np.sort(Texts(pa.array(words)).word_hashes(lower=True)[0])
 
 
-_UNITS = _unit_hashes()
+_UNITS, _OPENERS = _hashes(UNITS), _hashes(OPENERS)
 
 
-def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template and value hash of each word, and each text's first word."""
+def templates(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each word in both forms, its value hash, and each text's first word."""
     digit, inside = texts.where(_DIGIT), texts.where(_TOKEN).copy()
     if len(inside) > 2:  # 3.5 and 1,000 are one word
         inside[1:-1] |= texts.where(_POINT)[1:-1] & digit[:-2] & digit[2:]
     starts, ends, firsts = texts.spans(inside)
     values = texts.span_hash(texts.prefix_hash(lower=True), starts, ends)
     if not len(values):
-        return values, values, firsts
+        return [values] * 2, values, firsts
     capital = texts.where(_CAPITAL)
     raw = np.frombuffer(texts.bytes, np.uint8)
     following = np.minimum(starts + 1, len(raw) - 1)
@@ -76,8 +86,9 @@ def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     number = digit[starts]
     unit = np.zeros(len(starts), dtype=bool)
     unit[1:] = number[:-1] & np.isin(values[1:], _UNITS)
-    name = upper & ~opening & (ends - starts > 1) & ~capital[following]
-    return np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values), values, firsts
+    capitalised = upper & (ends - starts > 1) & ~capital[following]
+    names = capitalised & ~opening, capitalised & ~np.isin(values, _OPENERS)
+    return [*(np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values) for name in names)], values, firsts
 
 
 class Questions:
@@ -85,34 +96,44 @@ class Questions:
 
     def __init__(self, ids: list[int], texts: list[str | None]):
         self.ids = np.array(ids, dtype=np.int64)
-        self.template, self.value, self.firsts = templates(Texts(pa.array(texts, pa.string())))
+        forms, self.value, self.firsts = templates(Texts(pa.array(texts, pa.string())))
         lengths = np.diff(self.firsts)
         self.needed = np.minimum(LONG_MATCH, np.ceil(MOST * lengths)).astype(np.int64)
         self.index = {}
         for width in sorted({int(min(WIDTH, n)) for n in lengths if n >= MIN_WORDS}):
-            found, begins = windows(self.template, self.firsts, width)
-            owner = np.repeat(np.arange(len(lengths)), np.diff(begins))
-            place = np.arange(len(found)) - begins[owner]
-            slot = np.isin(self.template, (_NUMBER, _UNIT, _NAME))
-            slots = np.concatenate(([0], np.cumsum(slot)))
-            at = self.firsts[owner] + place
-            # Windows of nothing but slots fit anywhere; questions use one width each.
-            use = (slots[at + width] - slots[at] <= width - 3) & (np.minimum(lengths[owner], WIDTH) == width)
+            entries = []
+            for form in forms:
+                found, begins = windows(form, self.firsts, width)
+                owner = np.repeat(np.arange(len(lengths)), np.diff(begins))
+                place = np.arange(len(found)) - begins[owner]
+                slots = np.concatenate(([0], np.cumsum(form != self.value)))
+                at = self.firsts[owner] + place
+                # Windows of nothing but slots fit anywhere; questions use one width each.
+                use = (slots[at + width] - slots[at] <= width - 3) & (np.minimum(lengths[owner], WIDTH) == width)
+                new = ~np.any([found == e for e, _ in entries], axis=0) if entries else True
+                entries.append((found, (found, owner, place, use & new)))
+            found, owner, place, use = map(np.concatenate, zip(*(e for _, e in entries)))
             order = np.argsort(found[use], kind="stable")
             self.index[width] = found[use][order], owner[use][order], place[use][order]
 
     def matches(self, texts: Texts) -> Iterator[tuple[int, int, int, int, bool]]:
         """(text, question, words in line, first word, whether values were changed) of every match."""
-        template, value, firsts = templates(texts)
+        forms, value, firsts = templates(texts)
         for width, (known, owners, places) in self.index.items():
-            found, begins = windows(template, firsts, width)
-            low, high = np.searchsorted(known, found), np.searchsorted(known, found, side="right")
-            at = np.flatnonzero(high > low)
+            seen, hits = [], []
+            for form in forms:
+                found, begins = windows(form, firsts, width)
+                ask = np.flatnonzero(np.all([found != s for s in seen], axis=0)) if seen else np.arange(len(found))
+                seen.append(found)
+                low = np.searchsorted(known, found[ask])
+                hit = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == found[ask]) if len(known) else low[:0]
+                hits.append((ask[hit], low[hit], np.searchsorted(known, found[ask[hit]], side="right")))
+            at, low, high = map(np.concatenate, zip(*hits))
             if not len(at):
                 continue
             text = np.searchsorted(begins, at, side="right") - 1
-            counts = high[at] - low[at]
-            hit = np.repeat(low[at], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            counts = high - low
+            hit = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             text, word = np.repeat(text, counts), np.repeat(at - begins[text], counts)
             question, shift = owners[hit], word - places[hit]
             order = np.lexsort((word, shift, question, text))
@@ -126,7 +147,7 @@ class Questions:
                     continue
                 theirs = firsts[text[s]] + covered
                 ours = self.firsts[question[s]] + covered - shift[s]
-                slot = template[theirs] != value[theirs]
+                slot = (forms[0][theirs] != value[theirs]) | (self.value[ours] != value[theirs])
                 if self._consistent(self.value[ours][slot], value[theirs][slot]):
                     yield (int(text[s]), int(question[s]), len(covered), int(covered[0]),
                            bool((self.value[ours] != value[theirs]).any()))

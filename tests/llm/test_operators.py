@@ -179,6 +179,15 @@ def test_questions_are_found_with_changed_values(spark, odd_docs):
     assert decontamination.find_questions(docs, bench.limit(0)).count() == 0
 
 
+def test_questions_with_names_at_the_start_of_sentences(spark):
+    bench = spark.createDataFrame([(1, "Tom has 5 apples. Tom gives 2 to Anna. How many apples does Tom have?"),
+                                   (2, "Who is the king of Spain?")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Ben has 7 apples. Ben gives 3 to Lisa. How many apples does Ben have?"),
+                                  (2, "Bob is the king of Spain.")], "doc_id long, text string")
+    got = decontamination.find_questions(docs, bench).collect()
+    assert [(r.doc_id, r.item_id, r.changed) for r in got] == [(1, 1, True)]
+
+
 def test_slots_must_be_consistent():
     ours = np.array([1, 2, 1, 2, 1, 2], dtype=np.uint64)
     assert decontamination.Questions._consistent(ours, ours + np.uint64(9))
