@@ -8,7 +8,8 @@ the same value of the document, as in a question that was re-parameterised. Text
 that merely has the same shape fails that check.
 
 A capital letter at the start of a sentence may or may not mean a name, so each text
-is compared in two forms: with such words as they are, and with them as names.
+is compared in three forms: with such words as they are, with them as names, and
+without any placeholder. The last one finds every exact copy.
 
 The benchmark is a stated set of questions. It is broadcast in blocks of bounded
 size, so a benchmark of any length works, one pass over the documents per block.
@@ -66,14 +67,14 @@ _UNITS, _OPENERS = _hashes(UNITS), _hashes(OPENERS)
 
 
 def templates(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Each word in both forms, its value hash, and each text's first word."""
+    """Each word in the three forms, its value hash, and each text's first word."""
     digit, inside = texts.where(_DIGIT), texts.where(_TOKEN).copy()
     if len(inside) > 2:  # 3.5 and 1,000 are one word
         inside[1:-1] |= texts.where(_POINT)[1:-1] & digit[:-2] & digit[2:]
     starts, ends, firsts = texts.spans(inside)
     values = texts.span_hash(texts.prefix_hash(lower=True), starts, ends)
     if not len(values):
-        return [values] * 2, values, firsts
+        return [values] * 3, values, firsts
     capital = texts.where(_CAPITAL)
     raw = np.frombuffer(texts.bytes, np.uint8)
     following = np.minimum(starts + 1, len(raw) - 1)
@@ -88,7 +89,7 @@ def templates(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     unit[1:] = number[:-1] & np.isin(values[1:], _UNITS)
     capitalised = upper & (ends - starts > 1) & ~capital[following]
     names = capitalised & ~opening, capitalised & ~np.isin(values, _OPENERS)
-    return [*(np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values) for name in names)], values, firsts
+    return [*(np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values) for name in names), values], values, firsts
 
 
 class Questions:
@@ -109,7 +110,7 @@ class Questions:
                 slots = np.concatenate(([0], np.cumsum(form != self.value)))
                 at = self.firsts[owner] + place
                 # Windows of nothing but slots fit anywhere; questions use one width each.
-                use = (slots[at + width] - slots[at] <= width - 3) & (np.minimum(lengths[owner], WIDTH) == width)
+                use = (slots[at + width] - slots[at] <= max(width - 3, 0)) & (np.minimum(lengths[owner], WIDTH) == width)
                 new = ~np.any([found == e for e, _ in entries], axis=0) if entries else True
                 entries.append((found, (found, owner, place, use & new)))
             found, owner, place, use = map(np.concatenate, zip(*(e for _, e in entries)))

@@ -188,6 +188,17 @@ def test_questions_with_names_at_the_start_of_sentences(spark):
     assert [(r.doc_id, r.item_id, r.changed) for r in got] == [(1, 1, True)]
 
 
+def test_exact_copies_of_short_questions_are_found(spark):
+    questions = ["Who wrote Harry Potter?", "What is the capital of Peru?", "Is 3 + 4 + 5 = 12?",
+                 "Add 1 2 3 4 5 6 7 8 9 10 11 12"]
+    bench = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f'Quiz: 5) "{q}" Think.') for i, q in enumerate(questions)],
+                                 "doc_id long, text string")
+    got = decontamination.find_questions(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(len(questions))}
+    assert not any(r.changed for r in got)
+
+
 def test_slots_must_be_consistent():
     ours = np.array([1, 2, 1, 2, 1, 2], dtype=np.uint64)
     assert decontamination.Questions._consistent(ours, ours + np.uint64(9))
