@@ -2,13 +2,16 @@
 
 Each rule rejects a text whose signal (symbols per word, repeated words, upper
 case and so on) lies above a cutoff. Cutoffs are not chosen by hand: on a labelled
-holdout, and separately for each stratum such as a language, a cutoff counts as
-safe if an exact binomial test shows that it rejects less than ``max_loss`` of the
-good texts. A rule tests its cutoffs from the loosest to the strictest and stops at
-the first that fails, which needs no correction within the rule; across rules and
-strata the error rate is divided by their number (Bonferroni). So with confidence
-``1 - error`` no stratum loses more than ``max_loss`` of its good texts to all
-rules together.
+holdout, and separately for each stratum such as a language, a set of cutoffs, one for
+each signal, counts as safe if an exact binomial test shows that together they reject
+less than ``max_loss`` of the good texts. The sets form a path from the loosest to the
+strictest: each rejects a larger share of the stratum's other texts by every signal, so
+the path doesn't depend on the texts it is tested on. The test stops at the first set
+that fails, which needs no correction within the path; across strata the error rate is
+divided by their number (Bonferroni). A signal that would reject more than an even
+share of the allowed loss is then loosened, which only lowers the loss. So with
+confidence ``1 - error`` no stratum loses more than ``max_loss`` of its good texts to
+all rules together.
 
 Defined results: a null or empty text has zero words and fails the fixed base
 rules; a stratum (null is one too) with too few labelled good texts gets no
@@ -26,6 +29,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from clickcart.llm.words import Texts, byte_table, slices, windows
 from clickcart.session import materialize, ship_package
@@ -34,6 +38,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LOSS = 0.01
 ERROR = 0.05
+# Shares of the other texts that the cutoffs along a path reject by each signal.
+PATH = [0.5 * 0.9 ** k for k in range(80, -1, -1)]
 
 _SYMBOL = byte_table("#*$%&|<>")
 _UPPER = byte_table("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -130,33 +136,63 @@ def allowed_rejections(good: int, max_loss: float, error: float) -> int:
     return k
 
 
-def safe_cutoffs(scored: DataFrame, good: DataFrame, max_loss: float = MAX_LOSS, error: float = ERROR) -> DataFrame:
+def cutoff_paths(others: DataFrame) -> DataFrame:
+    """Per ``stratum``, the cutoffs of each signal along the path."""
+    def follow(rows: pd.DataFrame) -> pd.DataFrame:
+        out = {"stratum": rows["stratum"].iloc[0]}
+        for name in SIGNALS:
+            seen = rows[rows["signal"] == name].sort_values("value", ascending=False)
+            reached = seen["n"].cumsum().to_numpy() / seen["n"].sum()
+            out[f"path_{name}"] = seen["value"].to_numpy(np.float64)[
+                np.minimum(np.searchsorted(reached, PATH, side="right"), len(seen) - 1)].tolist()
+        return pd.DataFrame([out])
+
+    schema = others.select("stratum").schema
+    for name in SIGNALS:
+        schema = schema.add(f"path_{name}", ArrayType(DoubleType()))
+    return _signal_counts(others).groupBy("stratum").applyInPandas(follow, schema)
+
+
+def _signal_counts(texts: DataFrame, *more: str) -> DataFrame:
+    """How many texts of a stratum have each value of a signal: at most a few thousand rows for each stratum."""
+    return texts.select("stratum", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("signal"), F.col(name).cast("long").alias("value")) for name in (*SIGNALS, *more)
+    ))).alias("s")).groupBy("stratum", "s.signal", "s.value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def safe_cutoffs(others: DataFrame, good: DataFrame, max_loss: float = MAX_LOSS, error: float = ERROR) -> DataFrame:
     """Per ``stratum``, the strictest proven cutoff of each signal, in thousandths (null: none).
 
-    ``scored`` has the strata to cover, ``good`` the signals of labelled good texts.
+    ``good`` has the signals of labelled good texts, ``others`` those of texts that give the path.
     """
-    strata = max(scored.select("stratum").distinct().count(), 1)
-    share, level = max_loss / len(SIGNALS), error / (strata * len(SIGNALS))
+    paths = materialize(cutoff_paths(others)).withColumnRenamed("stratum", "_stratum")
+    level = error / max(paths.count(), 1)
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        out = {"stratum": rows["stratum"].iloc[0]}
-        for name in SIGNALS:
-            seen = rows[rows["signal"] == name].sort_values("value", ascending=False)
-            allowed = allowed_rejections(int(seen["n"].sum()), share, level)
-            # Texts above a cutoff are rejected; walk down from the worst value while that stays allowed.
-            rejected = seen["n"].cumsum().to_numpy()
-            fails = np.flatnonzero(rejected > allowed)
-            out[f"max_{name}"] = float(seen["value"].iloc[fails[0]]) if allowed >= 0 and len(fails) else None
+        out = {"stratum": rows["stratum"].iloc[0], "steps": 0}
+        for name in ("passed", *SIGNALS):
+            seen = rows[rows["signal"] == name].sort_values("value", ascending=name == "passed")
+            count, rejected = int(seen["n"].sum()), seen["n"].cumsum().to_numpy()
+            if name == "passed":  # the steps of the path that a text passes; the next one rejects it
+                fails = np.flatnonzero(rejected > allowed_rejections(count, max_loss, level))
+                out["steps"] = int(seen["value"].iloc[fails[0]]) if len(fails) else len(PATH)
+                if allowed_rejections(count, max_loss, level) < 0:
+                    out["steps"] = 0
+            else:
+                fails = np.flatnonzero(rejected > count * max_loss / len(SIGNALS))
+                out[f"even_{name}"] = float(seen["value"].iloc[fails[0]])
         return pd.DataFrame([out])
 
-    # One row for each stratum, signal and thousandth: a group has at most a few thousand rows.
-    values = good.select("stratum", F.explode(F.array(*(
-        F.struct(F.lit(name).alias("signal"), F.col(name).alias("value")) for name in SIGNALS))).alias("s"))
-    counted = values.groupBy("stratum", "s.signal", "s.value").agg(F.count(F.lit(1)).alias("n"))
-    schema = good.select("stratum").schema
+    schema = good.select("stratum").schema.add("steps", "integer")
     for name in SIGNALS:
-        schema = schema.add(f"max_{name}", "double")
-    return counted.groupBy("stratum").applyInPandas(choose, schema)
+        schema = schema.add(f"even_{name}", "double")
+    same = F.col("stratum").eqNullSafe(F.col("_stratum"))
+    passed = good.join(F.broadcast(paths), same).withColumn("passed", F.least(*(
+        F.expr(f"size(filter(path_{name}, c -> {name} <= c))") for name in SIGNALS)))
+    chosen = _signal_counts(passed, "passed").groupBy("stratum").applyInPandas(choose, schema)
+    return chosen.join(F.broadcast(paths), same).select("stratum", *(
+        F.expr(f"CASE WHEN steps > 0 THEN greatest(path_{name}[steps - 1], even_{name}) END").alias(f"max_{name}")
+        for name in SIGNALS))
 
 
 def with_signals(counts: DataFrame) -> DataFrame:
@@ -184,5 +220,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id")
     scored = materialize(with_signals(text_counts(docs, ("doc_id", "stratum"))))
     good = scored.where(~F.col("base_failed")).join(labels, "doc_id", "left_semi")
-    cutoffs = materialize(safe_cutoffs(scored, good))
+    cutoffs = materialize(safe_cutoffs(scored.join(labels, "doc_id", "left_anti"), good))
     return apply_cutoffs(scored, cutoffs).select("doc_id", *COUNTS[:5], "base_failed", "kept", *SIGNALS)

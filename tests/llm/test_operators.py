@@ -50,6 +50,16 @@ def test_cutoffs_reject_bad_texts_but_hardly_any_good_ones(spark):
     assert quality.safe_cutoffs(good, good.limit(20)).first()["max_symbols"] is None
 
 
+def test_a_few_hundred_good_texts_prove_cutoffs(spark):
+    columns = "stratum string, " + ", ".join(f"{c} long" for c in quality.SIGNALS)
+    table = lambda rows: spark.createDataFrame([(s, *([v] * len(quality.SIGNALS))) for s, v in rows], columns)
+    good = table([(s, i % 50) for s in ("en", None) for i in range(450)])
+    others = table([(s, 300 if i % 5 == 0 else i % 50) for s in ("en", None) for i in range(500)])
+    found = quality.safe_cutoffs(others, good).collect()
+    assert {r.stratum for r in found} == {"en", None}
+    assert all(49 <= r[f"max_{name}"] < 300 for r in found for name in quality.SIGNALS)
+
+
 def _components(texts):
     """Brute force over all pairs of shingle sets."""
     sets = []
