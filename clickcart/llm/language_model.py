@@ -217,13 +217,22 @@ def _word_keys(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _pair_keys(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
     hashes, _, starts, _ = pairs(words, firsts)
-    return hashes, hashes, words[starts], words[starts + 1]
+    return hashes, words[starts], words[starts + 1]
 
 
 def _triple_keys(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
     hashes, _, starts, follows = pairs(words, firsts)
     at = np.flatnonzero(follows)
-    return windows(words, firsts, 3)[0], hashes[at], hashes[at + 1], words[starts[at] + 2]
+    return windows(words, firsts, 3)[0], hashes[at], words[starts[at] + 2]
+
+
+def _name_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the hash of each pair, which needn't travel while pairs are counted."""
+    for batch in batches:
+        words = np.stack([batch.column(c).to_numpy().view(np.uint64) for c in ("first", "second")], axis=1).ravel()
+        hashes, _ = windows(words, np.arange(0, len(words) + 1, 2), 2)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hashes.view(np.int64))],
+                                         names=[*batch.schema.names, "pair"])
 
 
 def _build_trie(table: pa.Table) -> pa.Table:
@@ -248,8 +257,9 @@ def train(texts: DataFrame) -> Model:
     left_over = 1 - F.coalesce("_taken", F.lit(0.0)) / F.col("n")
     counts = materialize(counted(_word_keys, ["key"]))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    two = materialize(counted(_pair_keys, ["pair", "first", "second"]).where(F.col("n") >= MIN_COUNT))
-    three = materialize(counted(_triple_keys, ["pair", "last_pair", "word"]).where(F.col("n") >= MIN_COUNT))
+    two = materialize(counted(_pair_keys, ["first", "second"]).where(F.col("n") >= MIN_COUNT)
+                      .mapInArrow(_name_pairs, "first long, second long, n long, pair long"))
+    three = materialize(counted(_triple_keys, ["pair", "word"]).where(F.col("n") >= MIN_COUNT))
     words = materialize(counts.join(rest("first", two), F.col("key") == F.col("_context"), "left")
                         .select("key", "n", left_over.alias("rest")))
     context = words.select(F.col("key").alias("first"), F.col("n").alias("_n"), F.col("rest").alias("_rest"))
@@ -258,11 +268,13 @@ def train(texts: DataFrame) -> Model:
     share = (F.col("n") - DISCOUNT) / F.col("_n")
     two = materialize(two.join(context, "first").join(alone, "second")
                       .join(rest("pair", three), F.col("pair") == F.col("_context"), "left")
-                      .select("pair", "n", left_over.alias("rest"), (share + shorter).alias("chance"),
+                      .select("pair", "first", "second", "n", left_over.alias("rest"), (share + shorter).alias("chance"),
                               F.log10(1 + share / shorter).alias("own")))
     # The parts of a kept n-gram occur as often as it does, so they are kept too.
-    three = (three.join(two.select("pair", F.col("n").alias("_n"), F.col("rest").alias("_rest")), "pair")
-             .join(two.select(F.col("pair").alias("last_pair"), F.col("chance").alias("_alone")), "last_pair")
+    three = (three.join(two.select("pair", F.col("second").alias("middle"), F.col("n").alias("_n"),
+                                   F.col("rest").alias("_rest")), "pair")
+             .join(two.select(F.col("first").alias("middle"), F.col("second").alias("word"),
+                              F.col("chance").alias("_alone")), ["middle", "word"])
              .select("pair", "word", F.lit(True).alias("follows"), F.log10(1 + share / shorter).alias("term")))
     two = two.select("pair", F.lit(0).cast("long").alias("word"), F.lit(False).alias("follows"),
                      (F.col("own") + F.log10("rest")).alias("term"))
@@ -381,7 +393,7 @@ def score_texts(docs: DataFrame, model: Model, keep: tuple[str, ...] = ()) -> Da
     tries = model.tries.select(F.col("part").alias("_part"), F.col("trie").alias("_trie"))
     requests = docs.select(F.struct(F.lit(0).alias("_"), *keep).alias("_kept"), F.col("text").alias("_body"))
     found = materialize(requests.mapInArrow(pack, schema).unionByName(tries, allowMissingColumns=True)
-                        .repartition(parts, "_part").sortWithinPartitions("_part", F.col("_trie").isNull())
+                        .repartitionById(parts, F.col("_part")).sortWithinPartitions("_part", F.col("_trie").isNull())
                         .mapInArrow(look_up, schema))
     texts = found.where("_kept IS NOT NULL")
     grams = (found.where("_pair IS NOT NULL").select("_block", "_text", "_pair").groupBy("_block")
