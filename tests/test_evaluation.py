@@ -3,7 +3,7 @@
 import pytest
 
 from clickcart.plans import evaluation as E
-from conftest import check_against_sql, data_dir
+from comparison import check_against_sql, data_dir
 
 JOBS = [
     "factor_health",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickcart.operators.ranks import slice_bounds, slice_index_desc
 from clickcart.plans import exploration as X
-from conftest import check_against_sql, data_dir
+from comparison import check_against_sql, data_dir
 
 JOBS = [
     "column_profile",

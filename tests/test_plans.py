@@ -9,7 +9,7 @@ from clickcart.plans import evaluation as E
 from clickcart.plans import exploration as X
 from clickcart.plans import preparation as P
 from clickcart.plans import serving as S
-from conftest import data_dir
+from comparison import data_dir
 
 NO_PYTHON = [
     P.running_interaction_counts, P.test_feature_stats, P.item_popularity_ratio, S.candidates,

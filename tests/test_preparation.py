@@ -3,7 +3,7 @@
 import pytest
 
 from clickcart.plans import preparation as P
-from conftest import check_against_sql, data_dir
+from comparison import check_against_sql, data_dir
 
 JOBS = [
     "clean_events",
@@ -30,7 +30,7 @@ def test_matches_sql(spark, name, folder):
 
 def test_running_counts_up_to_interchangeable_ties(spark):
     folder = data_dir("odd")
-    from conftest import duck
+    from comparison import duck
 
     a = P.running_interaction_counts(spark, folder).toPandas()
     b = duck(folder).execute(P.RUNNING_INTERACTION_COUNTS_SQL).df()

@@ -4,7 +4,7 @@ import pytest
 
 from clickcart.plans import context, modeling
 from clickcart.plans.context import ShopData
-from conftest import assert_same, data_dir
+from comparison import assert_same, data_dir
 
 
 def test_saved_models_serve_the_same_lists_after_a_fresh_start(spark, monkeypatch):

@@ -3,7 +3,7 @@
 import pytest
 
 from clickcart.plans import serving as S
-from conftest import check_against_sql, data_dir
+from comparison import check_against_sql, data_dir
 
 JOBS = [
     "purchased_pairs",
@@ -40,7 +40,7 @@ def test_factor_recommendations_match_brute_force(spark, folder):
     from pyspark.sql import functions as F
 
     from clickcart.plans.context import ShopData
-    from conftest import assert_same, duck
+    from comparison import assert_same, duck
 
     recs = S.serve_factor_recommendations(spark, data_dir(folder))
     flat = recs.select("request_id", "user_id", F.explode("recommendations").alias("r")).select(

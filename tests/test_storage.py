@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickcart.models.collective import CollectiveParams, train_collective_factors
 from clickcart.plans import exploration, preparation, served, streams
-from conftest import assert_same, check_against_sql, data_dir, duck
+from comparison import assert_same, check_against_sql, data_dir, duck
 
 
 @pytest.fixture()

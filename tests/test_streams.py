@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickcart.plans import streams as ST
-from conftest import assert_same, data_dir, duck
+from comparison import assert_same, data_dir, duck
 
 TABLES = ["item_properties_1", "item_properties_2", "user_factors", "item_factors", "recommend_requests"]
 
