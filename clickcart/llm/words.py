@@ -154,3 +154,13 @@ def windows(words: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarr
         factor = factor * _BASE % (1 << 64)
     at = np.arange(begins[-1]) + np.repeat(firsts[:-1] - begins[:-1], counts)
     return mix(joined[at]), begins
+
+
+def long_windows(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all ``width``-word windows of one sequence; the work doesn't grow with the width."""
+    if len(words) < width:
+        return np.zeros(0, np.uint64)
+    up, down = (np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(len(words), base, np.uint64))))
+                for base in (_BASE, _BASE_INVERSE))
+    prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * up[:-1], dtype=np.uint64)))
+    return mix((prefix[width:] - prefix[:-width]) * down[:len(words) - width + 1])
