@@ -56,7 +56,7 @@ def fit_and_save_ranker(spark: SparkSession, data_dir: str, root: str | None = N
     """Train the ranker on train feature rows and save its bundle; returns (bundle path, test features)."""
     data = ShopData(spark, data_dir)
     train, test, stats = _features(data)
-    model = R.fit(R.ranker_pipeline(**params), train)
+    model = R.fit(R.ranker_pipeline(**params), R.out_of_fold_rates(train))
     root = root or new_output_dir(spark, "ranker")
     path = R.save_bundle(spark, model, stats, root, RANKER_VERSION)
     data.shared_values(EVENT_TABLES)["ranker_bundle"] = path
@@ -122,6 +122,7 @@ def tune_ranker(spark: SparkSession, data_dir: str, depths=(5, 6), folds: int =
     """
     data = ShopData(spark, data_dir)
     train, test, stats = _features(data)
+    train = materialize(R.out_of_fold_rates(train))
     prepared = materialize(stratified_folds(R.prepare_training(train), folds))
 
     def fold_auc(depth: int, k: int):
@@ -152,7 +153,7 @@ def train_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the logistic-regression baseline, save it, and score the test rows."""
     data = ShopData(spark, data_dir)
     train, test, _ = _features(data)
-    model = R.fit(R.baseline_pipeline(), train)
+    model = R.fit(R.baseline_pipeline(), R.out_of_fold_rates(train))
     model.write().overwrite().save(os.path.join(new_output_dir(spark, "baseline"), "model"))
     return R.score(model, test, TEST_KEEP, "baseline_score")
 
@@ -330,7 +331,7 @@ def compare_models(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     """
     data = ShopData(spark, data_dir)
     train, test, _ = _features(data)
-    base = R.fit(R.baseline_pipeline(), train)
+    base = R.fit(R.baseline_pipeline(), R.out_of_fold_rates(train))
     bundle = ranker_bundle(spark, data_dir)
     keep = ["visitorid", "itemid", "label"]
     s = R.score(base, test, test.columns, "baseline")
