@@ -73,8 +73,8 @@ _TOP_SCHEMA = T.StructType([
 
 
 def _empty_top() -> pd.DataFrame:
-    return pd.DataFrame({"visitorid": pd.Series([], "int64"), "itemid": pd.Series([], "int64"),
-                         "score": pd.Series([], "float64")})
+    return pd.DataFrame({"visitorid": pd.Series([], dtype="int64"), "itemid": pd.Series([], dtype="int64"),
+                         "score": pd.Series([], dtype="float64")})
 
 
 def _top_n_rows(block: np.ndarray, item_ids: np.ndarray, n: int):
