@@ -193,15 +193,16 @@ def _ranked_lists(req: DataFrame, feats: DataFrame, bundle: R.RankerBundle, user
 
 
 def recommend_from_saved(spark: SparkSession, data_dir: str, ranker_path: str, factors_path: str,
-                         alpha: float = ALPHA, cap: int = CANDIDATE_CAP) -> DataFrame:
+                         alpha: float = ALPHA, cap: int = CANDIDATE_CAP, requests: DataFrame | None = None) -> DataFrame:
     """Serve every valid request from a ranker and a factor model saved earlier, perhaps by another session.
 
+    ``requests`` (``request_id``, ``visitorid``, ``n``) may be any table; by default the stored ones are served.
     Candidates are items that the factor model knows; a visitor it knows is warm.
     """
     data = ShopData(spark, data_dir)
     bundle, factors = R.load_bundle(spark, ranker_path), load_factors(spark, factors_path)
     known = factors.users.select("visitorid", F.lit(True).alias("_known"))
-    req = materialize(checked_requests(data).where(F.col("status") == "ok").join(known, "visitorid", "left")
+    req = materialize(checked_requests(data, requests).where(F.col("status") == "ok").join(known, "visitorid", "left")
                       .withColumn("user_type", F.when(F.col("_known"), "warm").otherwise("cold")))
     cands = materialize(candidates_among(data, req.select("visitorid"), factors.items, cap))
     feats = serving_features(cands, data.category_rows(), data.span[2])

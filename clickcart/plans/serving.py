@@ -18,7 +18,7 @@ from clickcart.operators.features import latest_item_snapshot as item_snapshot
 from clickcart.plans.context import ShopData
 from clickcart.plans.sql_common import with_base
 from clickcart.session import materialize, new_output_dir
-from clickcart.sources.sinks import export_json
+from clickcart.sources.sinks import export_json, write_table
 
 DEFAULT_N = 5
 MAX_N = 50
@@ -195,9 +195,16 @@ def checked_requests(data: ShopData, requests: DataFrame | None = None) -> DataF
                       _user_type_col().alias("user_type"))
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request: list length used, status (bad_n, unknown_user, ok) and visitor type."""
-    return checked_requests(ShopData(spark, data_dir))
+def validate_requests(spark: SparkSession, data_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """Per request: list length used, status (bad_n, unknown_user, ok) and visitor type.
+
+    Requests that the service answers with an error are also written to ``rejected_dir`` (by
+    default a new folder in the work folder), with the status that says why.
+    """
+    checked = materialize(checked_requests(ShopData(spark, data_dir)))
+    write_table(checked.where(F.col("status") != "ok"),
+                rejected_dir or f"{new_output_dir(spark, 'requests')}/rejected")
+    return checked
 
 
 VALIDATE_REQUESTS_SQL = with_base("""

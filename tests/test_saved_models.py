@@ -14,6 +14,12 @@ def test_saved_models_serve_the_same_lists_after_a_fresh_start(spark, monkeypatc
     got = modeling.recommend_from_saved(spark, folder, ranker, factors).toPandas()
     monkeypatch.setattr(context, "_SHARED", {})  # nothing is left from training
     assert_same(modeling.recommend_from_saved(spark, folder, ranker, factors).toPandas(), got)
+    # A request made up on the spot gets the list that its visitor gets anyway.
+    first = got[(got["request_id"] == got["request_id"].min()) & (got["rank"] <= 3)]
+    asked = spark.createDataFrame([(-1, int(first["visitorid"].iloc[0]), 3), (-2, -5, 3), (-3, 1, 99)],
+                                  "request_id long, visitorid long, n int")
+    answered = modeling.recommend_from_saved(spark, folder, ranker, factors, requests=asked).toPandas()
+    assert_same(answered.drop(columns="request_id"), first.drop(columns="request_id"))
 
     assert len(got) and got["ranker_score"].between(0, 1).all()
     assert not got.duplicated(["request_id", "itemid"]).any()

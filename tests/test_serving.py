@@ -49,3 +49,9 @@ def test_factor_recommendations_match_brute_force(spark, folder):
     assert_same(flat.toPandas(), expected)
     valid = S.checked_requests(ShopData(spark, data_dir(folder))).where("status = 'ok' AND user_type = 'warm'")
     assert recs.count() == valid.count()
+
+
+def test_rejected_requests_are_kept_apart(spark, tmp_path):
+    checked = S.validate_requests(spark, data_dir("sf0.001"), str(tmp_path / "rejected")).toPandas()
+    apart = spark.read.parquet(str(tmp_path / "rejected")).toPandas()
+    assert set(apart["request_id"]) == set(checked.loc[checked["status"] != "ok", "request_id"]) and len(apart)
