@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcart.operators import metrics as M
+from clickcart.operators.candidates import candidates as build_candidates
 from clickcart.operators.candidates import purchased_pairs as bought_pairs
 from clickcart.operators.factors import drop_and_rerank, factor_health as health, factor_scores as mf_scores
 from clickcart.operators.factors import factor_top_n as top_by_factors
@@ -18,6 +19,7 @@ from clickcart.operators.features import conversion_rate_by_item
 from clickcart.operators.joins import join_dimension
 from clickcart.operators.ranks import global_row_number
 from clickcart.plans.context import ShopData
+from clickcart.plans.serving import CANDIDATE_CAP
 from clickcart.plans.sql_common import with_base
 from clickcart.session import materialize, new_output_dir
 from clickcart.sources.sinks import write_report
@@ -526,3 +528,46 @@ def evaluate_factors(spark: SparkSession, data_dir: str, out_path: str | None =
         "cold_user_pct double, cold_item_pct double"))
     write_report(report, out_path or new_output_dir(spark, "factor-report"))
     return report
+
+
+def purchase_reach(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Each later purchase traced back to the buyer's candidate list: its source there, or why it is missing.
+
+    Lists are built from train events alone. No ranker can recommend what the lists lack, so
+    the share of listed pairs is the best recall it can have; the shares go to ``report_dir``
+    (by default a new folder in the work folder).
+    """
+    data = ShopData(spark, data_dir)
+    train = data.train()
+    pairs = materialize(bought_pairs(data.test()))
+    lists = build_candidates(pairs, train, data.train_rows(), CANDIDATE_CAP)
+    before = bought_pairs(train).withColumn("bought_before", F.lit(True))
+    known = train.select("itemid").distinct().withColumn("known_item", F.lit(True))
+    outcome = (F.when(F.col("source").isNotNull(), F.col("source"))
+               .when(F.col("bought_before"), F.lit("bought_before"))
+               .when(F.col("known_item").isNull(), F.lit("new_item"))
+               .otherwise(F.lit("beyond_limit")))
+    traced = materialize(pairs.join(lists, ["visitorid", "itemid"], "left").join(before, ["visitorid", "itemid"], "left")
+                         .join(known, "itemid", "left")
+                         .select("visitorid", "itemid", outcome.alias("outcome"), "cand_rank"))
+    shares = traced.groupBy("outcome").agg(F.count(F.lit(1)).alias("pairs"))
+    write_report(shares.withColumn("share", F.col("pairs") / F.lit(max(traced.count(), 1))),
+                 report_dir or new_output_dir(spark, "purchase-reach"))
+    return traced
+
+
+PURCHASE_REACH_SQL = with_base("""
+WITH pop AS (SELECT itemid, count(*) AS popularity FROM train_rows GROUP BY itemid),
+truth AS (SELECT DISTINCT visitorid, itemid FROM tagged WHERE split = 'test' AND label = 1),
+vis AS (SELECT DISTINCT visitorid FROM truth),
+seen AS (SELECT visitorid, itemid, max(label) AS bought FROM tagged WHERE split = 'train' GROUP BY ALL),
+listed AS (
+  SELECT v.visitorid, p.itemid, CASE WHEN s.bought = 0 THEN 'history' ELSE 'popular' END AS source,
+         row_number() OVER (PARTITION BY v.visitorid ORDER BY s.bought IS NULL, popularity DESC, p.itemid) AS cand_rank
+  FROM vis v CROSS JOIN pop p LEFT JOIN seen s ON s.visitorid = v.visitorid AND s.itemid = p.itemid
+  WHERE s.bought IS DISTINCT FROM 1)
+SELECT t.visitorid, t.itemid,
+       CASE WHEN cand_rank <= 200 THEN source WHEN s.bought = 1 THEN 'bought_before'
+            WHEN t.itemid NOT IN (SELECT itemid FROM pop) THEN 'new_item' ELSE 'beyond_limit' END AS outcome,
+       CASE WHEN cand_rank <= 200 THEN CAST(cand_rank AS INT) END AS cand_rank
+FROM truth t LEFT JOIN listed l USING (visitorid, itemid) LEFT JOIN seen s USING (visitorid, itemid)""")

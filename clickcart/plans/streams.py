@@ -22,6 +22,7 @@ from clickcart.plans.sql_common import with_base
 from clickcart.session import materialize, new_output_dir
 from clickcart.sources.tables import table_path
 from clickcart.streaming.incremental import append_stream, read_upserted, table_stream, upsert_stream
+from clickcart.streaming.live_counts import count_stream, read_counted
 
 
 def _run_dir(spark: SparkSession, name: str, run_dir: str | None) -> str:
@@ -200,3 +201,41 @@ def stream_candidate_refresh(spark: SparkSession, data_dir: str, run_dir: str |
 STREAM_CANDIDATE_REFRESH_SQL = with_base("""
 SELECT visitorid, itemid, count(*) AS touches, max(ts) AS last_ts
 FROM clean GROUP BY visitorid, itemid HAVING max(label) = 0""")
+
+
+COUNTED_ROWS = T.StructType([
+    T.StructField("timestamp", T.LongType()), T.StructField("visitorid", T.LongType()),
+    T.StructField("itemid", T.LongType()), T.StructField("event", T.StringType()),
+    T.StructField("category_id", T.LongType()), T.StructField("user_item_interaction_count", T.LongType()),
+    T.StructField("user_category_affinity", T.LongType()),
+])
+
+
+def stream_interaction_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """Live events with the visitor's earlier interactions with the item and its category.
+
+    These are the two features of the ranker that change with every event. Earlier rows are
+    those of earlier micro-batches, and those before it in its own by time, event and category.
+    Late rows count from when they arrive; rows already given out stay as they are.
+    """
+    run = _run_dir(spark, "interaction-counts", run_dir)
+    rows = ShopData(spark, data_dir).category_rows(_events(spark, data_dir, max_files)).select(
+        "timestamp", "visitorid", "itemid", "event", "category_id")
+    table = os.path.join(run, "table")
+    count_stream(rows, table, os.path.join(run, "checkpoint")).awaitTermination()
+    return read_counted(spark, table, COUNTED_ROWS).select(
+        ntz_from_epoch_ms(F.col("timestamp")).alias("ts"), *COUNTED_ROWS.fieldNames()[1:])
+
+
+# For a log that arrives in one micro-batch.
+STREAM_INTERACTION_COUNTS_SQL = with_base("""
+WITH w1 AS (
+  SELECT ts, visitorid, itemid, event, category_id,
+    row_number() OVER (PARTITION BY visitorid, itemid ORDER BY ts, event NULLS FIRST, category_id) - 1
+      AS user_item_interaction_count
+  FROM rows_)
+SELECT *, row_number() OVER (PARTITION BY visitorid, category_id
+            ORDER BY ts, event NULLS FIRST, category_id, itemid, user_item_interaction_count) - 1
+    AS user_category_affinity
+FROM w1""")

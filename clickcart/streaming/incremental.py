@@ -44,7 +44,7 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _start(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+def start_with_disk_state(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
     """Start a query with state on disk; a query keeps the settings that it started with."""
     if spark.conf.get(STATE_STORE, None) is not None:
         return start()
@@ -86,7 +86,7 @@ def upsert_stream(aggregated: DataFrame, table_dir: str, checkpoint: str, keys:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return _start(aggregated.sparkSession, writer.start)
+    return start_with_disk_state(aggregated.sparkSession, writer.start)
 
 
 def read_upserted(spark: SparkSession, table_dir: str, keys: list[str], schema: StructType,
@@ -120,4 +120,4 @@ def append_stream(stream: DataFrame, table_dir: str, checkpoint: str, available_
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return _start(stream.sparkSession, lambda: writer.start(table_dir))
+    return start_with_disk_state(stream.sparkSession, lambda: writer.start(table_dir))

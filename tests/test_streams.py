@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -71,3 +72,40 @@ def test_request_status_resumes_without_repeats(spark):
     pq.write_table(requests.slice(half), os.path.join(log, "part-1.parquet"))
     got = ST.stream_request_status(spark, source, run_dir=run).toPandas()
     assert_same(got, duck(folder).execute(ST.STREAM_REQUEST_STATUS_SQL).df())
+
+
+def test_interaction_counts_of_one_batch_match_the_stored_log(spark):
+    folder = data_dir("odd")
+    assert_same(ST.stream_interaction_counts(spark, folder).toPandas(),
+                duck(folder).execute(ST.STREAM_INTERACTION_COUNTS_SQL).df())
+
+
+def test_interaction_counts_go_on_after_a_stop(spark):
+    """Each micro-batch counts on from the ones before, so the expected counts follow delivery order."""
+    folder = data_dir("odd")
+    out, chunks = _chunked_copy(spark, folder, 3)
+    run = tempfile.mkdtemp(prefix="stream-run-")
+    _deliver(out, chunks[0])
+    _deliver(out, chunks[2])  # the last part of the log comes before the middle one
+    first = ST.stream_interaction_counts(spark, out, run_dir=run, max_files=1).toPandas()
+    _deliver(out, chunks[1])
+    got = ST.stream_interaction_counts(spark, out, run_dir=run, max_files=1).toPandas()
+    assert len(first) < len(got)
+
+    categories = duck(folder).execute("""
+        SELECT DISTINCT itemid, CAST(value AS BIGINT) AS category_id
+        FROM (SELECT * FROM item_properties_1 UNION ALL SELECT * FROM item_properties_2)
+        WHERE property = 'categoryid'""").df()
+    parts = []
+    for n, chunk in enumerate([chunks[0], chunks[2], chunks[1]]):
+        events = chunk.to_pandas().dropna(subset=["timestamp"]).merge(categories, "left", "itemid")
+        parts.append(events.assign(n=n, category_id=events["category_id"].fillna(-1).astype("int64")))
+    rows = pd.concat(parts)
+    rows = rows.assign(known=rows["event"].notna()).sort_values(["n", "timestamp", "known", "event", "category_id", "itemid"])
+    rows["user_item_interaction_count"] = rows.groupby(["visitorid", "itemid"], dropna=False).cumcount()
+    rows["user_category_affinity"] = rows.groupby(["visitorid", "category_id"], dropna=False).cumcount()
+    rows["ts"] = pd.to_datetime(rows["timestamp"].astype("int64"), unit="ms")
+    # Rows that are equal in all columns may swap their counts, so each count is compared on its own.
+    for count in ("user_item_interaction_count", "user_category_affinity"):
+        use = ["ts", "visitorid", "event", "category_id", count] + (["itemid"] if "item" in count else [])
+        assert_same(got[use], rows[use])
