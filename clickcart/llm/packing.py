@@ -17,8 +17,6 @@ end mark; a null source or cluster conflicts with nothing; nothing is dropped.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,34 +28,46 @@ CAPACITY = 2048  # words, with one end mark for each document
 GROUP_ROWS = 20_000
 
 
-def _bits(values: pd.Series) -> np.ndarray:
-    """One bit for each value that occurs twice or more; the 63 most common have their own.
+def _marks(values: pd.Series) -> np.ndarray:
+    """A number of its own for each value that occurs twice or more; -1 for others and nulls."""
+    codes, distinct = pd.factorize(values)
+    repeated = np.bincount(codes[codes >= 0], minlength=len(distinct)) > 1
+    return np.append(np.where(repeated, np.cumsum(repeated) - 1, -1), -1)[codes]
 
-    Rarer values share bits. That can only keep apart what would be allowed together.
-    """
-    counts = Counter(values.dropna().tolist())
-    order = [v for v, n in sorted(counts.items(), key=lambda x: (-x[1], x[0])) if n > 1]
-    bit = {v: 1 << (k if k < 48 else 48 + k % 16) for k, v in enumerate(order)}
-    return np.array([bit.get(v, 0) for v in values.tolist()], dtype=np.uint64)
+
+class Bitmaps:
+    """One bitmap of marks for each bin, stored word by word: a mark is looked up in one word of each bin."""
+
+    def __init__(self, marks: int, most: int):
+        self.words = np.zeros((marks // 64 + 1, most), dtype=np.uint64)
+
+    def hold(self, mark: int, bins: np.ndarray) -> np.ndarray:
+        if mark < 0:
+            return np.zeros(len(bins), dtype=bool)
+        return (self.words[mark >> 6, bins] & np.uint64(1 << (mark & 63))) != 0
+
+    def add(self, mark: int, name: int) -> None:
+        if mark >= 0:
+            self.words[mark >> 6, name] |= np.uint64(1 << (mark & 63))
 
 
 class Bins:
-    """Open bins in order of their free room, with a bitmap of sources and one of clusters."""
+    """Open bins in order of their free room; among equals, the one changed last comes first."""
 
-    def __init__(self, most: int):
+    def __init__(self, most: int, sources: int, clusters: int):
         self.free = np.zeros(most, dtype=np.int64)
-        self.sources = np.zeros(most, dtype=np.uint64)
-        self.clusters = np.zeros(most, dtype=np.uint64)
         self.names = np.zeros(most, dtype=np.int64)
-        self.open = self.made = 0
+        self.sources, self.clusters = Bitmaps(sources, most), Bitmaps(clusters, most)
+        self.open = 0
 
-    def place(self, size: int, source: np.uint64, cluster: np.uint64, capacity: int) -> tuple[int, int]:
+    def place(self, size: int, source: int, cluster: int, capacity: int) -> tuple[int, int]:
         """Put an item into the tightest compatible bin, or a new one; returns the bin and the room taken before."""
         at = int(np.searchsorted(self.free[:self.open], size))
         step = 32
         while at < self.open:
             stop = min(at + step, self.open)
-            fits = ((self.sources[at:stop] & source) | (self.clusters[at:stop] & cluster)) == 0
+            names = self.names[at:stop]
+            fits = ~(self.sources.hold(source, names) | self.clusters.hold(cluster, names))
             first = int(fits.argmax())
             if fits[first]:
                 at += first
@@ -65,14 +75,14 @@ class Bins:
             at, step = stop, step * 2
         if at >= self.open:
             at = self.open
-            self.free[at], self.sources[at], self.clusters[at], self.names[at] = capacity, 0, 0, self.made
+            self.free[at], self.names[at] = capacity, self.open
             self.open += 1
-            self.made += 1
         name, before = int(self.names[at]), int(capacity - self.free[at])
+        self.sources.add(source, name)
+        self.clusters.add(cluster, name)
         left = self.free[at] - size
-        entry = left, self.sources[at] | source, self.clusters[at] | cluster, name
         to = int(np.searchsorted(self.free[:at], left))
-        for column, value in zip((self.free, self.sources, self.clusters, self.names), entry):
+        for column, value in ((self.free, left), (self.names, name)):
             column[to + 1:at + 1] = column[to:at].copy()
             column[to] = value
         return name, before
@@ -81,9 +91,9 @@ class Bins:
 def _pack_group(capacity: int):
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "doc_id", "piece"], ascending=[False, True, True]).reset_index(drop=True)
-        bins = Bins(len(rows) + 1)
-        placed = [bins.place(*item, capacity) for item in zip(
-            rows["size"].tolist(), _bits(rows["source"]), _bits(rows["cluster"]))]
+        sources, clusters = _marks(rows["source"]), _marks(rows["cluster"])
+        bins = Bins(len(rows), int(sources.max()) + 1, int(clusters.max()) + 1)
+        placed = [bins.place(*item, capacity) for item in zip(rows["size"].tolist(), sources.tolist(), clusters.tolist())]
         rows["bin_id"] = rows["pack_group"].astype("int64") * 2**32 + np.array([p[0] for p in placed], dtype=np.int64)
         rows["position"] = np.array([p[1] for p in placed], dtype=np.int64)
         return rows[["doc_id", "piece", "size", "bin_id", "position"]]

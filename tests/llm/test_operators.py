@@ -116,14 +116,36 @@ def test_bins_hold_no_conflicts_and_nothing_is_lost(spark, odd_docs):
 
 
 def test_tightest_compatible_bin_is_taken():
-    bins, none = packing.Bins(10), np.uint64(0)
-    one = np.uint64(1)
+    bins, none, one = packing.Bins(10, 1, 0), -1, 0
     assert bins.place(70, one, none, 100) == (0, 0)
     assert bins.place(60, none, none, 100) == (1, 0)
     assert bins.place(30, one, none, 100) == (1, 60)  # bin 0 is tighter but has that source
     assert bins.place(30, none, none, 100) == (0, 70)
 
 
+def test_packing_many_sources_equals_plain_best_fit(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.randint(1, 60), f"s{rng.randint(0, 700)}", rng.choice([None, rng.randint(0, 300)])) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, source string, cluster long")
+    placed = packing.pack_documents(docs, capacity=100).toPandas()
+    bins = []  # of each bin: room, time of its last change, sources, clusters, documents
+    for turn, (doc, size, source, cluster) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0]))):
+        fits = [b for b in bins if b[0] >= size and source not in b[2] and (cluster is None or cluster not in b[3])]
+        if fits:
+            best = min(fits, key=lambda b: (b[0], -b[1]))
+        else:
+            best = [100, 0, set(), set(), []]
+            bins.append(best)
+        best[0] -= size
+        best[1] = turn
+        best[2].add(source)
+        best[3].add(cluster)
+        best[4].append(doc)
+    expected = {frozenset(b[4]) for b in bins}
+    assert {frozenset(ids) for _, ids in placed.groupby("bin_id")["doc_id"]} == expected
+    assert len(expected) <= 1.02 * sum(r[1] for r in rows) / 100 + 1
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.range(8**3).selectExpr("id div 64 AS x", "id div 8 % 8 AS y", "id % 8 AS z")
     rows = cells.withColumn("at", sharding.hilbert_index(["x", "y", "z"], 3)).orderBy("at").collect()
