@@ -11,6 +11,10 @@ A capital letter at the start of a sentence may or may not mean a name, so each
 is compared in three forms: with such words as they are, with them as names, and
 without any placeholder. The last one finds every exact copy.
 
+"Mary Ann" may stand where the question has "Tom", and "twenty-five" where it has "7".
+So each text is read twice: word by word, and with names and spelled-out numbers of several
+words joined into one. Number words, units and openings are English; other languages match by digits and names.
+
 The benchmark is a stated set of questions. It is broadcast in blocks of bounded
 size, so a benchmark of any length works, one pass over the documents per block.
 
@@ -22,6 +26,7 @@ questions each match; other columns are ignored or passed through.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +48,10 @@ UNITS = ("mm cm m km g kg mg t l ml s ms min h inch inches foot feet yard yards
          "kilometers gram grams kilogram kilograms second seconds minute minutes hour hours day days week weeks "
          "month months year years dollar dollars euro euros cent cents percent degrees").split()
 
+NUMBERS = ("zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen "
+           "seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million "
+           "billion dozen half").split()
+
 # Words that open a question or task without being a name.
 OPENERS = ("who whom whose what when where why which how the a an this that these those there it he she they we you i "
            "his her their our your my its if in on at of for from to by with and or but so as is are was were am be do "
@@ -63,18 +72,27 @@ def _hashes(words: list[str]) -> np.ndarray:
     return np.sort(Texts(pa.array(words)).word_hashes(lower=True)[0])
 
 
-_UNITS, _OPENERS = _hashes(UNITS), _hashes(OPENERS)
+_UNITS, _OPENERS, _NUMBERS = _hashes(UNITS), _hashes(OPENERS), _hashes(NUMBERS)
+
 
+class Template(NamedTuple):
+    forms: list[np.ndarray]  # each word in every form to compare
+    value: np.ndarray  # its value hash
+    firsts: np.ndarray  # each text's first word
+    number: np.ndarray  # each word's number in its text, before words were joined
 
-def templates(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Each word in the three forms, its value hash, and each text's first word."""
+
+def template(texts: Texts, joined: bool = False) -> Template:
+    """The words of texts as they are compared; ``joined`` makes one word of long names and numbers."""
     digit, inside = texts.where(_DIGIT), texts.where(_TOKEN).copy()
     if len(inside) > 2:  # 3.5 and 1,000 are one word
         inside[1:-1] |= texts.where(_POINT)[1:-1] & digit[:-2] & digit[2:]
     starts, ends, firsts = texts.spans(inside)
-    values = texts.span_hash(texts.prefix_hash(lower=True), starts, ends)
+    prefix = texts.prefix_hash(lower=True)
+    values = texts.span_hash(prefix, starts, ends)
+    place = np.arange(len(starts)) - np.repeat(firsts[:-1], np.diff(firsts))
     if not len(values):
-        return [values] * 3, values, firsts
+        return Template([values] * (2 if joined else 3), values, firsts, place)
     capital = texts.where(_CAPITAL)
     raw = np.frombuffer(texts.bytes, np.uint8)
     following = np.minimum(starts + 1, len(raw) - 1)
@@ -85,19 +103,30 @@ def templates(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     opening[1:] = stops[starts[1:]] > stops[ends[:-1]]
     opening[firsts[:-1][firsts[:-1] < len(starts)]] = True
     number = digit[starts]
+    capitalised = upper & (ends - starts > 1) & ~capital[following]
+    if joined:
+        spelled, named = np.isin(values, _NUMBERS), capitalised & ~(opening & np.isin(values, _OPENERS))
+        goes_on = np.zeros(len(starts), dtype=bool)
+        goes_on[1:] = ((starts[1:] == ends[:-1] + 1) & np.isin(raw[ends[:-1] % len(raw)], (32, 45)) & (place[1:] > 0)
+                       & ((spelled[1:] & spelled[:-1]) | (named[1:] & named[:-1])))
+        heads = np.flatnonzero(~goes_on)
+        firsts = np.searchsorted(heads, firsts)
+        starts, ends = starts[heads], ends[np.append(heads[1:], len(ends)) - 1]
+        values = texts.span_hash(prefix, starts, ends)
+        number, capitalised, opening, place = (number | spelled)[heads], capitalised[heads], opening[heads], place[heads]
     unit = np.zeros(len(starts), dtype=bool)
     unit[1:] = number[:-1] & np.isin(values[1:], _UNITS)
-    capitalised = upper & (ends - starts > 1) & ~capital[following]
     names = capitalised & ~opening, capitalised & ~np.isin(values, _OPENERS)
-    return [*(np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values) for name in names), values], values, firsts
+    forms = [np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values) for name in names]
+    return Template(forms if joined else [*forms, values], values, firsts, place)
 
 
-class Questions:
-    """A block of benchmark questions with an index of their template windows."""
+class Index:
+    """The template windows of questions, read in one of the two ways."""
 
-    def __init__(self, ids: list[int], texts: list[str | None]):
-        self.ids = np.array(ids, dtype=np.int64)
-        forms, self.value, self.firsts = templates(Texts(pa.array(texts, pa.string())))
+    def __init__(self, texts: Texts, joined: bool):
+        self.joined = joined
+        forms, self.value, self.firsts, _ = template(texts, joined)
         lengths = np.diff(self.firsts)
         self.needed = np.minimum(LONG_MATCH, np.ceil(MOST * lengths)).astype(np.int64)
         self.index = {}
@@ -119,7 +148,7 @@ class Questions:
 
     def matches(self, texts: Texts) -> Iterator[tuple[int, int, int, int, bool]]:
         """(text, question, words in line, first word, whether values were changed) of every match."""
-        forms, value, firsts = templates(texts)
+        forms, value, firsts, number = template(texts, self.joined)
         for width, (known, owners, places) in self.index.items():
             seen, hits = [], []
             for form in forms:
@@ -150,7 +179,7 @@ class Questions:
                 ours = self.firsts[question[s]] + covered - shift[s]
                 slot = (forms[0][theirs] != value[theirs]) | (self.value[ours] != value[theirs])
                 if self._consistent(self.value[ours][slot], value[theirs][slot]):
-                    yield (int(text[s]), int(question[s]), len(covered), int(covered[0]),
+                    yield (int(text[s]), int(question[s]), len(covered), int(number[theirs[0]]),
                            bool((self.value[ours] != value[theirs]).any()))
 
     @staticmethod
@@ -164,6 +193,20 @@ class Questions:
         return fits >= CONSISTENT * len(ours)
 
 
+class Questions:
+    """A block of benchmark questions."""
+
+    def __init__(self, ids: list[int], texts: list[str | None]):
+        self.ids = np.array(ids, dtype=np.int64)
+        words = Texts(pa.array(texts, pa.string()))
+        self.readings = [Index(words, joined) for joined in (False, True)]
+
+    def matches(self, texts: Texts) -> Iterator[tuple[int, int, int, int, bool]]:
+        """All matches of both readings; a question may be found by each."""
+        for index in self.readings:
+            yield from index.matches(texts)
+
+
 def question_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[Questions]:
     """The benchmark (``item_id``, ``text``) in blocks of about ``block_words`` words."""
     ids, texts, size = [], [], 0
@@ -179,7 +222,7 @@ def question_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Ite
 
 
 def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and question found in it: the longest match of the two."""
+    """One row per document and question found in it: the longest match of the two, unchanged ones first."""
     ship_package(docs.sparkSession)
     schema = "doc_id long, item_id long, matched_words long, first_word long, changed boolean"
 
@@ -199,7 +242,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.sparkSession.createDataFrame([], schema)
     for questions in question_blocks(benchmark):
         found = found.union(rows.mapInArrow(search(questions), schema))
-    best = F.max_by(F.struct("matched_words", "first_word", "changed"), F.struct("matched_words", -F.col("first_word")))
+    best = F.max_by(F.struct("matched_words", "first_word", "changed"), F.struct("matched_words", ~F.col("changed"), -F.col("first_word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 

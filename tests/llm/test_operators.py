@@ -220,6 +220,19 @@ def test_questions_with_names_at_the_start_of_sentences(spark):
     assert [(r.doc_id, r.item_id, r.changed) for r in got] == [(1, 1, True)]
 
 
+def test_questions_with_longer_names_and_spelled_numbers(spark):
+    question = "Tom has 5 apples. Tom gives 2 to Anna. How many apples does Tom have?"
+    changed = [question.replace("Tom", "Mary Ann"), question.replace("5", "seven").replace("2", "three"),
+               question.replace("Tom", "Jean-Luc").replace("5", "twenty-five").replace("Anna", "Lisa May Brown")]
+    other = "Mary Ann has seven brothers. Mary Ann wrote to three of them. How many letters did they ever answer?"
+    bench = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"A short intro. {t} And the end.") for i, t in enumerate([*changed, other])],
+                                 "doc_id long, text string")
+    got = decontamination.find_questions(docs, bench).collect()
+    assert {(r.doc_id, r.first_word, r.changed) for r in got} == {(0, 3, True), (1, 3, True), (2, 3, True)}
+    assert [r.doc_id for r in decontamination.without_questions(docs, bench).collect()] == [3]
+
+
 def test_exact_copies_of_short_questions_are_found(spark):
     questions = ["Who wrote Harry Potter?", "What is the capital of Peru?", "Is 3 + 4 + 5 = 12?",
                  "Add 1 2 3 4 5 6 7 8 9 10 11 12"]
@@ -233,8 +246,8 @@ def test_exact_copies_of_short_questions_are_found(spark):
 
 def test_slots_must_be_consistent():
     ours = np.array([1, 2, 1, 2, 1, 2], dtype=np.uint64)
-    assert decontamination.Questions._consistent(ours, ours + np.uint64(9))
-    assert not decontamination.Questions._consistent(ours, np.arange(6, dtype=np.uint64))
+    assert decontamination.Index._consistent(ours, ours + np.uint64(9))
+    assert not decontamination.Index._consistent(ours, np.arange(6, dtype=np.uint64))
 
 
 def test_elias_fano_finds_exactly_its_values():
