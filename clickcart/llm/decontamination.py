@@ -242,7 +242,8 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.sparkSession.createDataFrame([], schema)
     for questions in question_blocks(benchmark):
         found = found.union(rows.mapInArrow(search(questions), schema))
-    best = F.max_by(F.struct("matched_words", "first_word", "changed"), F.struct("matched_words", ~F.col("changed"), -F.col("first_word")))
+    best = F.max_by(F.struct("matched_words", "first_word", "changed"),
+                    F.struct("matched_words", ~F.col("changed"), -F.col("first_word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
