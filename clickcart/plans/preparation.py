@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcart.functions.columns import calendar_columns, hours_between_ms
+from clickcart.operators.history import point_in_time_features as features_at_event_time
 from clickcart.operators.stats import (
     attach_stats,
     category_stats,
@@ -205,6 +206,42 @@ SELECT *, row_number() OVER (PARTITION BY split, visitorid, category_id
 FROM w1""")
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training table for the ranker in which each row knows only what happened before it."""
+    return features_at_event_time(ShopData(spark, data_dir).category_rows())
+
+
+POINT_IN_TIME_FEATURES_SQL = with_base("""
+WITH moments AS (SELECT itemid, ms, count(*) AS n FROM rows_ GROUP BY ALL),
+upto AS (SELECT itemid, ms, sum(n) OVER (PARTITION BY itemid ORDER BY ms) AS n FROM moments),
+means AS (
+  SELECT t.category_id, t.ms, avg(u.n) AS mean_popularity
+  FROM (SELECT DISTINCT category_id, ms FROM rows_) t
+  JOIN (SELECT DISTINCT itemid, category_id FROM rows_) p USING (category_id)
+  ASOF JOIN upto u ON u.itemid = p.itemid AND u.ms < t.ms
+  GROUP BY ALL),
+w AS (
+  SELECT *, count(*) OVER i AS item_popularity, coalesce(sum(label) OVER i, 0) AS ip,
+    count(*) OVER (PARTITION BY itemid ORDER BY ms RANGE BETWEEN 604800000 PRECEDING AND 1 PRECEDING) AS recent,
+    count(*) OVER c AS category_popularity, coalesce(sum(label) OVER c, 0) AS cp,
+    count(*) OVER u AS user_event_count, coalesce(sum(label) OVER u, 0) AS up,
+    count(*) OVER (PARTITION BY visitorid, itemid ORDER BY ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ui,
+    count(*) OVER (PARTITION BY visitorid, category_id ORDER BY ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS uc
+  FROM rows_
+  WINDOW i AS (PARTITION BY itemid ORDER BY ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         c AS (PARTITION BY category_id ORDER BY ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         u AS (PARTITION BY visitorid ORDER BY ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT visitorid, itemid, category_id, CAST(hour(ts) AS INT) AS hour, CAST(isodow(ts) - 1 AS INT) AS dayofweek,
+       CAST(isodow(ts) >= 6 AS INT) AS is_weekend, CAST(hour(ts) BETWEEN 18 AND 23 AS INT) AS is_evening,
+       CAST(hour(ts) BETWEEN 9 AND 17 AS INT) AS is_working_hours,
+       item_popularity, coalesce(ip / nullif(item_popularity, 0), 0) AS item_conversion_rate,
+       recent AS recent_item_popularity, coalesce(item_popularity / (mean_popularity + 1), 0) AS item_popularity_ratio,
+       category_popularity, coalesce(cp / nullif(category_popularity, 0), 0) AS category_conversion_rate,
+       user_event_count, coalesce(up / nullif(user_event_count, 0), 0) AS user_purchase_rate,
+       ui AS user_item_interaction_count, uc AS user_category_affinity, label, ts
+FROM w LEFT JOIN means USING (category_id, ms)""")
+
+
 def build_feature_tables(data: ShopData):
     """Train and test feature tables (ids, 16 features, label, ts) and the fitted statistics."""
     return data.features
