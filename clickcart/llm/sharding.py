@@ -20,17 +20,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickcart.operators.joins import join_dimension
 from clickcart.session import materialize
 
 SHARDS = 24
 BITS = 4  # 16 levels in each dimension
 BLOCK_ROWS = 200_000
 EMPTY_ROW_BYTES = 8
+NAME_RANGES = 64
+BROADCAST_NAMES = 200_000
 
 
-def text_order(column: str) -> Column:
-    """A number that orders strings as their first six bytes do."""
-    return F.conv(F.rpad(F.hex(F.encode(F.substring(column, 1, 6), "UTF-8")), 12, "0"), 16, 10).cast("double")
+def with_name_order(rows: DataFrame, column: str, place: str) -> DataFrame:
+    """Add ``place``: how many rows have a name in ``column`` that comes before this row's; null for null names.
+
+    Names are compared in full. They are counted first, so one name is one row however common it is.
+    """
+    names = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    ranges = materialize(names.repartitionByRange(NAME_RANGES, column).withColumn("range", F.spark_partition_id()))
+    inside = Window.partitionBy("range").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    along = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    starts = ranges.groupBy("range").agg(F.sum("n").alias("n")).select("range", F.sum("n").over(along).alias("start"))
+    places = ranges.withColumn("own", F.sum("n").over(inside)).join(F.broadcast(starts), "range").select(
+        column, (F.coalesce("start", F.lit(0)) + F.coalesce("own", F.lit(0))).cast("double").alias(place))
+    return join_dimension(rows, places, column, "left", BROADCAST_NAMES)
 
 
 def hilbert_index(axes: list[str], bits: int) -> Column:
@@ -123,8 +136,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(
         "doc_id", (F.octet_length(text) + EMPTY_ROW_BYTES).cast("long").alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), text_order("source").alias("by_source"),
-        text_order("lang").alias("by_language")).withColumn("by_size", F.log2("size"))
-    return shard_along_curve(materialize(docs), ["by_source", "by_language", "by_size"]).select(
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), "source", "lang").withColumn("by_size", F.log2("size"))
+    docs = with_name_order(with_name_order(materialize(docs), "source", "by_source"), "lang", "by_language")
+    return shard_along_curve(materialize(docs.drop("source", "lang")), ["by_source", "by_language", "by_size"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve_index")

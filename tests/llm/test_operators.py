@@ -153,6 +153,18 @@ def test_hilbert_curve_visits_neighbours(spark):
     assert all(abs(a.x - b.x) + abs(a.y - b.y) + abs(a.z - b.z) == 1 for a, b in zip(rows, rows[1:]))
 
 
+def test_sources_with_a_common_beginning_are_kept_apart(spark):
+    rows = [(i, 10, None if i % 50 == 0 else f"https://host{i % 40:03d}.example/feed") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, source string")
+    placed = sharding.with_name_order(docs, "source", "by_source")
+    names = sorted(r[2] for r in rows if r[2])
+    first = {name: names.index(name) for name in set(names)}
+    assert {(r.source, r.by_source) for r in placed.collect()} == {*first.items(), (None, None)}
+    shards = sharding.shard_along_curve(placed, ["by_source"], shards=8).toPandas()
+    # A level is half a shard long, so a filter on one source reads two of eight shards at most.
+    assert shards.groupby("source")["shard"].nunique().max() <= 2
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     rows = [(i, 10 + i % 7, float(i % 5), None if i % 11 == 0 else float(i % 3)) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, size long, a double, b double")
