@@ -3,18 +3,19 @@
 The model is trained on word counts of the whole corpus and keeps every n-gram that
 occurs ``MIN_COUNT`` times, so it grows with the corpus. It is cut into partitions by
 the hash of an n-gram's first two words, as many as keep each small. A partition's trie
-has these word pairs as roots; the words that follow them are one number each, the
-root's place times the vocabulary plus the word's place, so both levels are rising
-sequences. Elias-Fano coding stores them in a few bits more than needed to tell them
-apart, and successor search looks them up.
+has these word pairs as roots and the words that follow them as leaves. Rising pointers
+tell where the leaves of each root begin. Roots, pointers and leaves are sequences in
+Elias-Fano coding, a few bits for each value, and are searched in that form.
 
 The probability of a word after its context is its discounted share there, if the
 n-gram is kept, plus the context's left-over weight times the probability after the
 shorter context; the shortest one is the smoothed share ``(c + 1) / (N + V + 1)``.
 In logarithms this is a sum with one term for each word, pair and triple of a text,
 so the terms can be looked up apart from each other. Pairs and triples travel to their
-partition in packed blocks, and come back as one sum for each text of a block. Common
-words are looked up in memory and all others by a join.
+partition in packed blocks, to be counted and to be looked up, and come back as one sum
+for each text of a block. Partitions with very common pairs are looked up in several
+tasks. Common words are looked up in memory and travel as small numbers; all others are
+looked up by a join and travel as hashes.
 
 Defined results: null and empty texts consist of the end token alone; without
 training rows every word has probability 1; repeated rows get equal results.
@@ -37,16 +38,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from clickcart.llm.words import Texts, slices, windows
+from clickcart.llm.words import Texts, mix, slices
 from clickcart.session import materialize, ship_package
 
 MIN_COUNT = 2
 VOCABULARY_SHARE = 2e-7  # words as common as this are looked up in memory: at most 5 million
 PARTITION_TOKENS = 4_000_000
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 1_000_000  # so many travel together
 DISCOUNT = 0.75
 _STEP = 2048  # quantised values are multiples of 1 / 2048 of log10
 _END = np.uint64(0x9E3779B97F4A7C15)  # the end token
+_NOTHING = np.uint64(1)  # in place of a third word, where a text ends after a pair
+_FIRST_CODE = 2
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -55,13 +58,38 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, firsts[1:], _END), firsts + np.arange(len(firsts))
 
 
-def pairs(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each word pair's hash, text and first word, and whether a third word follows."""
-    hashes, begins = windows(words, firsts, 2)
-    owners = np.repeat(np.arange(len(firsts) - 1), np.diff(begins))
-    # A text has one pair less than tokens.
-    starts = np.arange(len(hashes)) + owners
-    return hashes, owners, starts, starts + 2 < firsts[owners + 1]
+def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first + second * _END)
+
+
+def ngrams(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each word pair's text, hash and two words, and the word that follows or ``_NOTHING``."""
+    inner = np.ones(len(words), dtype=bool)
+    inner[firsts[1:] - 1] = False  # no pair starts at an end token
+    starts = np.flatnonzero(inner)
+    third = np.append(words, _NOTHING)[starts + 2]
+    third[~np.append(inner, False)[starts + 1]] = _NOTHING
+    owners = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts) - 1)
+    return owners, pair_hash(words[starts], words[starts + 1]), words[starts], words[starts + 1], third
+
+
+def pack(numbers: np.ndarray, *words: np.ndarray) -> bytes:
+    """Compress 32-bit ``numbers`` with equally long columns of words: small codes or hashes."""
+    joined = np.concatenate(words)
+    long = joined >> np.uint64(32) > 0
+    short = np.concatenate((numbers.astype(np.uint32), np.where(long, 0, joined).astype(np.uint32)))
+    # Equal bytes of all values side by side compress best.
+    raw = short.view(np.uint8).reshape(-1, 4).T.tobytes() + joined[long].tobytes()
+    return np.array([len(numbers), len(short), len(raw)]).tobytes() + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> list[np.ndarray]:
+    count, size, raw_size = np.frombuffer(data, np.int64, 3).tolist()
+    raw = pa.decompress(memoryview(data)[24:], decompressed_size=raw_size, codec="zstd", asbytes=True)
+    short = np.ascontiguousarray(np.frombuffer(raw, np.uint8, 4 * size).reshape(4, size).T).view(np.uint32).ravel()
+    words = short[count:].astype(np.uint64)
+    words[words == 0] = np.frombuffer(raw[4 * size:], np.uint64)
+    return [short[:count], *words.reshape(-1, count)]
 
 
 class EliasFano:
@@ -101,6 +129,19 @@ class EliasFano:
             at += np.where(beyond, step, 0)
         return np.where(upper > 0, word * 64 + at + 1 - upper, 0)
 
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The values at ``places``."""
+        word = np.searchsorted(self.ones, places, side="right") - 1
+        left, bits = places - self.ones[word].astype(np.int64), self.high[word]
+        at = np.zeros(len(places), dtype=np.int64)
+        for step in (32, 16, 8, 4, 2, 1):  # find the one within its word
+            count = np.bitwise_count((bits >> at.astype(np.uint64)) & np.uint64((1 << step) - 1)).astype(np.int64)
+            beyond = left >= count
+            left = np.where(beyond, left - count, left)
+            at += np.where(beyond, step, 0)
+        upper = (word * 64 + at - places).astype(np.uint64)
+        return upper << np.uint64(self.lower_bits) | self.low[places]
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """Place of each value in the sequence, or -1: successor search among values with its upper part."""
         if not len(self.low):
@@ -125,41 +166,60 @@ def _quantise(log10: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Trie:
-    """The n-grams of one partition with their terms."""
+    """The n-grams of one partition with their terms.
+
+    The leaves of root ``r`` stand at the places from ``pointers[r]`` to ``pointers[r + 1]``.
+    Each is the number of its word plus the root's base, which lies above all earlier leaves.
+    """
 
     roots: EliasFano  # hashes of word pairs
     root_terms: np.ndarray
-    words: np.ndarray  # sorted hashes of the words that follow
+    words: np.ndarray  # sorted words that follow
+    pointers: EliasFano
     leaves: EliasFano
     leaf_terms: np.ndarray
 
+    def __post_init__(self):
+        self.begins = self.pointers.at(np.arange(len(self.pointers.low))).astype(np.int64)
+        self.bases = np.zeros(len(self.begins), dtype=np.uint64)
+        later = self.begins > 0
+        self.bases[later] = self.leaves.at(self.begins[later] - 1) + np.uint64(1)
+
     @classmethod
-    def build(cls, pair: np.ndarray, word: np.ndarray, follows: np.ndarray, term: np.ndarray) -> Trie:
-        """From n-grams in any order; ``word`` counts only where ``follows`` holds."""
+    def build(cls, pair: np.ndarray, word: np.ndarray, term: np.ndarray) -> Trie:
+        """From n-grams in any order; ``word`` is ``_NOTHING`` for the pairs themselves."""
+        follows = word != _NOTHING
         order = np.argsort(pair[~follows])
         roots = pair[~follows][order]
         words, number = np.unique(word[follows], return_inverse=True)
-        keys = (np.searchsorted(roots, pair[follows]) * len(words) + number).astype(np.uint64)
-        by_key = np.argsort(keys)
-        return cls(EliasFano.build(roots), _quantise(term[~follows][order]), words,
-                   EliasFano.build(keys[by_key]), _quantise(term[follows][by_key]))
-
-    def terms(self, pair: np.ndarray, word: np.ndarray, follows: np.ndarray) -> np.ndarray:
-        """Sum of the terms of each pair and of the triple it starts."""
+        owner = np.searchsorted(roots, pair[follows])
+        by_owner = np.lexsort((number, owner))
+        owner, number = owner[by_owner], number[by_owner]
+        begins = np.searchsorted(owner, np.arange(len(roots) + 1))
+        spans = np.zeros(len(roots) + 1, dtype=np.int64)  # what each root adds to the next one's base
+        full = np.flatnonzero(np.diff(begins))
+        spans[full + 1] = number[begins[full + 1] - 1] + 1
+        return cls(EliasFano.build(roots), _quantise(term[~follows][order]), words, EliasFano.build(begins.astype(np.uint64)),
+                   EliasFano.build((np.cumsum(spans)[owner] + number).astype(np.uint64)), _quantise(term[follows][by_owner]))
+
+    def terms(self, pair: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Sum of the terms of each pair and of the triple it starts, in steps of quantisation."""
         place = self.roots.find(pair)
-        out, known = np.zeros(len(pair)), place >= 0
-        out[known] = self.root_terms[place[known]] / _STEP
+        out, known = np.zeros(len(pair), dtype=np.int64), place >= 0
+        out[known] = self.root_terms[place[known]]
         if len(self.words):
             number = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
-            ask = np.flatnonzero(known & follows & (self.words[number] == word))
-            leaf = self.leaves.find((place[ask] * len(self.words) + number[ask]).astype(np.uint64))
-            out[ask[leaf >= 0]] += self.leaf_terms[leaf[leaf >= 0]] / _STEP
+            ask = np.flatnonzero(known & (self.words[number] == word))
+            root = place[ask]
+            leaf = self.leaves.find(self.bases[root] + number[ask].astype(np.uint64))
+            own = (leaf >= self.begins[root]) & (leaf < self.begins[root + 1])
+            out[ask[own]] += self.leaf_terms[leaf[own]]
         return out
 
     def dump(self) -> bytes:
         out = io.BytesIO()
         parts = [self.root_terms, self.words, self.leaf_terms]
-        for e in (self.roots, self.leaves):
+        for e in (self.roots, self.pointers, self.leaves):
             parts += [np.array(e.lower_bits), e.low, e.high, e.ones]
         np.savez(out, *parts)
         return out.getvalue()
@@ -167,155 +227,230 @@ class Trie:
     @classmethod
     def load(cls, data: bytes) -> Trie:
         with np.load(io.BytesIO(data)) as f:
-            a = [f[f"arr_{k}"] for k in range(11)]
-        return cls(EliasFano(int(a[3]), *a[4:7]), a[0], a[1], EliasFano(int(a[7]), *a[8:11]), a[2])
+            a = [f[f"arr_{k}"] for k in range(15)]
+        roots, pointers, leaves = (EliasFano(int(a[k]), *a[k + 1:k + 4]) for k in (3, 7, 11))
+        return cls(roots, a[0], a[1], pointers, leaves, a[2])
 
 
 @dataclass
 class Model:
-    """What was learned: ``words`` (``key``, ``n``, ``rest``), ``tries`` (``part``, ``trie``), N, V and the partitions."""
+    """What was learned: the words (hash ``key``, ``word`` as it stands in n-grams, ``n``, ``rest``) and the tries.
+
+    ``tries`` has one row (``part``, ``trie``) for each of ``parts`` partitions with n-grams. ``copies``
+    tells of partitions with very common pairs into how many tasks their lookups are dealt.
+    """
 
     words: DataFrame
     tries: DataFrame
     total: int
     distinct: int
     parts: int
+    copies: dict[int, int]
 
 
-def _count(make_keys: Callable, names: list[str]) -> Callable:
-    """Per task, sum up how often each key occurs, in bounded memory.
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
 
-    ``make_keys`` gives a key for each n-gram and the columns ``names`` that go with it.
-    """
+    def summed():
+        keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+
+    for batch in slices(batches):
+        waiting.append(tokens(Texts(batch.column("text")))[0])
+        size += len(waiting[-1])
+        if size > 2 * BLOCK_TOKENS:
+            yield from summed()
+            waiting, size = [], 0
+    if waiting:
+        yield from summed()
+
+
+def _share(spark: SparkSession, *columns: np.ndarray) -> Callable:
+    """Send equally long columns of 64-bit values to every executor; the result opens them there."""
+    handle, path = tempfile.mkstemp(prefix="common-words-", suffix=".npy")
+    os.close(handle)
+    np.save(path, np.stack([c.view(np.uint64) for c in columns]))
+    spark.sparkContext.addFile(path)
+    name, empty = os.path.basename(path), not len(columns[0])
+
+    def open_columns() -> np.ndarray:
+        return np.zeros((len(columns), 0), np.uint64) if empty else np.load(SparkFiles.get(name), mmap_mode="r")
+
+    return open_columns
+
+
+def _encode(hashes: np.ndarray, common: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words with common ones as their codes; which are common, and their places in ``common``."""
+    if not len(common):
+        return hashes, np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
+    place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+    known = common[place] == hashes
+    return np.where(known, codes[place], hashes), known, place
+
+
+def _name_words(open_codes: Callable) -> Callable:
+    """Add the column ``word``: how a word stands in n-grams."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, codes = open_codes()
+        for batch in batches:
+            words, _, _ = _encode(batch.column("key").to_numpy().view(np.uint64), common, codes)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(words.view(np.int64))], names=["key", "n", "word"])
+
+    return name
+
+
+def _by_part(parts: int, pair: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The partitions of the given pairs, each with the places of its pairs."""
+    part = np.mod(pair.view(np.int64), parts)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    for p in np.flatnonzero(np.diff(cuts)):
+        yield int(p), order[cuts[p]:cuts[p + 1]]
+
+
+def _summed(pair: np.ndarray, first: np.ndarray, second: np.ndarray, third: np.ndarray,
+            n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct n-grams with their counts, ordered by pair."""
+    key = pair_hash(pair, third)
+    order = np.argsort(key)
+    key = key[order]
+    begins = np.flatnonzero(np.concatenate((np.ones(len(key[:1]), bool), key[1:] != key[:-1])))
+    at = order[begins]
+    return pair[at], first[at], second[at], third[at], np.add.reduceat(n[order], begins) if len(at) else n
+
+
+def _count_ngrams(open_codes: Callable, parts: int) -> Callable:
+    """Per block of texts, the distinct n-grams of each partition with their counts, packed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, codes = open_codes()
         waiting, size = [], 0
 
-        def summed():
-            keys, *columns = map(np.concatenate, zip(*waiting))
-            _, at, counts = np.unique(keys, return_index=True, return_counts=True)
-            for k in range(0, len(at), 100_000):
+        def packed():
+            pair, *words, n = _summed(*map(np.concatenate, zip(*waiting)))
+            for p, at in _by_part(parts, pair):
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c[at[k:k + 100_000]].view(np.int64)) for c in columns), pa.array(counts[k:k + 100_000])],
-                    names=[*names, "n"])
+                    [pa.array([p], pa.int32()), pa.array([pack(n[at], *(w[at] for w in words))], pa.binary())],
+                    names=["part", "grams"])
 
         for batch in slices(batches):
-            waiting.append(make_keys(*tokens(Texts(batch.column("text")))))
-            size += len(waiting[-1][0])
-            if size > 4_000_000:
-                yield from summed()
+            hashes, firsts = tokens(Texts(batch.column("text")))
+            _, *grams = ngrams(_encode(hashes, common, codes)[0], firsts)
+            waiting.append((*grams, np.ones(len(grams[0]), np.int64)))
+            size += len(hashes)
+            if size > BLOCK_TOKENS:
+                yield from packed()
                 waiting, size = [], 0
         if waiting:
-            yield from summed()
+            yield from packed()
 
     return count
 
 
-def _word_keys(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
-    return words, words
-
-
-def _pair_keys(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
-    hashes, _, starts, _ = pairs(words, firsts)
-    return hashes, words[starts], words[starts + 1]
-
-
-def _triple_keys(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
-    hashes, _, starts, follows = pairs(words, firsts)
-    at = np.flatnonzero(follows)
-    return windows(words, firsts, 3)[0], hashes[at], words[starts[at] + 2]
-
-
-def _name_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the hash of each pair, which needn't travel while pairs are counted."""
+def _keep_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the blocks of a partition; kept pairs and triples with the count and left-over weight of their pair."""
+    waiting, size, done = [], 0, 0
     for batch in batches:
-        words = np.stack([batch.column(c).to_numpy().view(np.uint64) for c in ("first", "second")], axis=1).ravel()
-        hashes, _ = windows(words, np.arange(0, len(words) + 1, 2), 2)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hashes.view(np.int64))],
-                                         names=[*batch.schema.names, "pair"])
+        for data in batch.column("grams"):
+            n, first, second, third = unpack(data.as_py())
+            waiting.append((pair_hash(first, second), first, second, third, n.astype(np.int64)))
+            size += len(n)
+            if size > 2 * done + BLOCK_TOKENS:  # repeated n-grams take no more memory than distinct ones
+                waiting = [_summed(*map(np.concatenate, zip(*waiting)))]
+                size = done = len(waiting[0][0])
+    if not waiting:
+        return
+    pair, first, second, third, n = _summed(*map(np.concatenate, zip(*waiting)))
+    waiting.clear()
+    _, at, owner = np.unique(pair, return_index=True, return_inverse=True)
+    whole = np.bincount(owner, weights=n).astype(np.int64)
+    triple = np.flatnonzero((third != _NOTHING) & (n >= MIN_COUNT))
+    rest = 1 - np.bincount(owner[triple], weights=n[triple] - DISCOUNT, minlength=len(at)) / whole
+    kept = np.flatnonzero(whole >= MIN_COUNT)
+    columns = {
+        "pair": np.concatenate((pair[at[kept]], pair[triple])),
+        "first": np.concatenate((first[at[kept]], first[triple])),
+        "second": np.concatenate((second[at[kept]], second[triple])),
+        "word": np.concatenate((np.full(len(kept), _NOTHING), third[triple])),
+        "shorter": np.concatenate((pair[at[kept]], pair_hash(second[triple], third[triple]))),
+        "n": np.concatenate((whole[kept], n[triple])),
+        "pair_n": np.concatenate((whole[kept], whole[owner[triple]])),
+        "rest": np.concatenate((rest[kept], rest[owner[triple]]))}
+    table = pa.table({c: pa.array(v if v.dtype == np.float64 else v.view(np.int64)) for c, v in columns.items()})
+    yield from table.to_batches(max_chunksize=100_000)
 
 
 def _build_trie(table: pa.Table) -> pa.Table:
     pair, word = (table[c].to_numpy().view(np.uint64) for c in ("pair", "word"))
-    trie = Trie.build(pair, word, table["follows"].to_numpy(), table["term"].to_numpy())
+    trie = Trie.build(pair, word, table["term"].to_numpy())
     return pa.table({"part": table["part"][:1], "trie": pa.array([trie.dump()], pa.binary())})
 
 
 def train(texts: DataFrame) -> Model:
     """Train on the column ``text``."""
-    ship_package(texts.sparkSession)
+    spark = texts.sparkSession
+    ship_package(spark)
     texts = texts.select("text")
-
-    def counted(make_keys: Callable, names: list[str]) -> DataFrame:
-        return (texts.mapInArrow(_count(make_keys, names), ", ".join(f"{c} long" for c in [*names, "n"]))
-                .groupBy(*names).agg(F.sum("n").alias("n")))
-
-    def rest(context: str, grams: DataFrame) -> DataFrame:
-        """The share that the kept n-grams of a context take from it."""
-        return grams.groupBy(F.col(context).alias("_context")).agg(F.sum(F.col("n") - DISCOUNT).alias("_taken"))
-
-    left_over = 1 - F.coalesce("_taken", F.lit(0.0)) / F.col("n")
-    counts = materialize(counted(_word_keys, ["key"]))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    two = materialize(counted(_pair_keys, ["first", "second"]).where(F.col("n") >= MIN_COUNT)
-                      .mapInArrow(_name_pairs, "first long, second long, n long, pair long"))
-    three = materialize(counted(_triple_keys, ["pair", "word"]).where(F.col("n") >= MIN_COUNT))
-    words = materialize(counts.join(rest("first", two), F.col("key") == F.col("_context"), "left")
-                        .select("key", "n", left_over.alias("rest")))
-    context = words.select(F.col("key").alias("first"), F.col("n").alias("_n"), F.col("rest").alias("_rest"))
-    alone = words.select(F.col("key").alias("second"), ((F.col("n") + 1) / (total + distinct + 1)).alias("_alone"))
-    shorter = F.col("_rest") * F.col("_alone")
-    share = (F.col("n") - DISCOUNT) / F.col("_n")
-    two = materialize(two.join(context, "first").join(alone, "second")
-                      .join(rest("pair", three), F.col("pair") == F.col("_context"), "left")
-                      .select("pair", "first", "second", "n", left_over.alias("rest"), (share + shorter).alias("chance"),
-                              F.log10(1 + share / shorter).alias("own")))
+    counts = materialize(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    total, distinct = map(int, counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first())
+    parts = max(spark.sparkContext.defaultParallelism, total // PARTITION_TOKENS + 1)
+
+    # The most common words get the smallest codes.
+    codes = counts.where(F.col("n") >= VOCABULARY_SHARE * total).toPandas()
+    codes = codes.sort_values(["n", "key"], ascending=[False, True], ignore_index=True)
+    codes["code"] = np.arange(len(codes), dtype=np.int64) + _FIRST_CODE
+    codes = codes.iloc[np.argsort(codes["key"].to_numpy(np.int64).view(np.uint64))]
+    shared = _share(spark, codes["key"].to_numpy(np.int64), codes["code"].to_numpy(np.int64))
+
+    grams = materialize(texts.mapInArrow(_count_ngrams(shared, parts), "part int, grams binary")
+                        .repartitionById(parts, F.col("part"))
+                        .mapInArrow(_keep_ngrams, "pair long, first long, second long, word long, shorter long, n long, "
+                                                  "pair_n long, rest double"))
+    is_pair = F.col("word") == int(_NOTHING)
+    taken = grams.where(is_pair).groupBy(F.col("first").alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+    words = materialize(counts.mapInArrow(_name_words(shared), "key long, n long, word long").join(taken, "word", "left")
+                        .select("key", "word", "n", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias("rest")))
+    context = words.select(F.col("word").alias("first"), F.col("n").alias("_n"), F.col("rest").alias("_rest"))
+    alone = words.select(F.col("word").alias("second"), ((F.col("n") + 1) / (total + distinct + 1)).alias("_alone"))
+    share, shorter = (F.col("n") - DISCOUNT) / F.col("_n"), F.col("_rest") * F.col("_alone")
+    two = materialize(grams.where(is_pair).select("pair", "first", "second", "n", "rest")
+                      .join(context, "first").join(alone, "second")
+                      .select("pair", "n", (share + shorter).alias("chance"),
+                              (F.log10(1 + share / shorter) + F.log10("rest")).alias("term")))
     # The parts of a kept n-gram occur as often as it does, so they are kept too.
-    three = (three.join(two.select("pair", F.col("second").alias("middle"), F.col("n").alias("_n"),
-                                   F.col("rest").alias("_rest")), "pair")
-             .join(two.select(F.col("first").alias("middle"), F.col("second").alias("word"),
-                              F.col("chance").alias("_alone")), ["middle", "word"])
-             .select("pair", "word", F.lit(True).alias("follows"), F.log10(1 + share / shorter).alias("term")))
-    two = two.select("pair", F.lit(0).cast("long").alias("word"), F.lit(False).alias("follows"),
-                     (F.col("own") + F.log10("rest")).alias("term"))
-    parts = max(texts.sparkSession.sparkContext.defaultParallelism, int(total) // PARTITION_TOKENS + 1)
-    tries = materialize(two.union(three).withColumn("part", F.pmod("pair", F.lit(parts)).cast("int"))
+    three = (grams.where(~is_pair).select("pair", "word", "shorter", "n", "pair_n", "rest")
+             .join(two.select(F.col("pair").alias("shorter"), "chance"), "shorter")
+             .select("pair", "word", F.log10(1 + (F.col("n") - DISCOUNT) / F.col("pair_n")
+                                             / (F.col("rest") * F.col("chance"))).alias("term")))
+    part = F.pmod("pair", F.lit(parts)).cast("int").alias("part")
+    tries = materialize(two.select("pair", F.lit(int(_NOTHING)).alias("word"), "term").union(three).select("*", part)
                         .groupBy("part").applyInArrow(_build_trie, "part int, trie binary"))
-    return Model(words, tries, int(total), int(distinct), parts)
-
-
-def _share_words(spark: SparkSession, model: Model) -> Callable:
-    """Send the common words to every executor; the result opens them there: hashes, log10 shares, log10 rests."""
-    common = model.words.where(F.col("n") >= VOCABULARY_SHARE * model.total).toPandas()
-    hashes = common["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    alone = np.log10(common["n"].to_numpy(np.float64) + 1) - np.log10(model.total + model.distinct + 1)
-    handle, path = tempfile.mkstemp(prefix="common-words-", suffix=".npy")
-    os.close(handle)
-    np.save(path, np.stack([hashes[order], alone[order].view(np.uint64),
-                            np.log10(common["rest"].to_numpy(np.float64))[order].view(np.uint64)]))
-    spark.sparkContext.addFile(path)
-    name, known = os.path.basename(path), len(hashes) > 0
-
-    def open_words() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        table = np.load(SparkFiles.get(name), mmap_mode="r") if known else np.zeros((3, 0), np.uint64)
-        return table[0], table[1].view(np.float64), table[2].view(np.float64)
-
-    return open_words
+    heavy = two.groupBy(part).agg(F.sum("n").alias("n")).where(F.col("n") > 2 * PARTITION_TOKENS).collect()
+    return Model(words, tries, total, distinct, parts, {r["part"]: r["n"] // PARTITION_TOKENS for r in heavy})
 
 
 def score_texts(docs: DataFrame, model: Model, keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns ``keep`` and, for each text, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``."""
-    ship_package(docs.sparkSession)
-    open_words, parts = _share_words(docs.sparkSession, model), model.parts
+    spark = docs.sparkSession
+    ship_package(spark)
+    common = model.words.where(F.col("n") >= VOCABULARY_SHARE * model.total).toPandas()
+    common = common.iloc[np.argsort(common["key"].to_numpy(np.int64).view(np.uint64))]
     whole = float(np.log10(model.total + model.distinct + 1))
+    open_words = _share(spark, common["key"].to_numpy(np.int64), common["word"].to_numpy(np.int64),
+                        np.log10(common["n"].to_numpy(np.float64) + 1) - whole, np.log10(common["rest"].to_numpy(np.float64)))
+
+    # Partitions with very common pairs have further places after those of all partitions.
+    parts, places, places_of = model.parts, model.parts, {}
+    for part, copies in model.copies.items():
+        places_of[part] = [part, *range(places, places + copies - 1)]
+        places += copies - 1
 
-    # Rows are texts (with ``_kept``), or packed n-grams of a block of texts (with ``_pair``).
+    # Rows are texts (with ``_kept``), or packed n-grams of a block of texts (with ``_grams``).
     kept = docs.select(F.struct(F.lit(0).alias("_"), *keep).alias("_kept")).schema
     schema = StructType().add("_part", "integer").add("_block", "long").add("_place", "integer").add("_kept", kept["_kept"].dataType)
     for name, kind in (("n_tokens", "long"), ("common", "long"), ("common_base", "double"), ("common_score", "double"),
-                       ("rare", ArrayType(LongType())), ("_text", "binary"), ("_pair", "binary"), ("_word", "binary"),
-                       ("_trie", "binary")):
+                       ("rare", ArrayType(LongType())), ("_grams", "binary"), ("_trie", "binary")):
         schema = schema.add(name, kind)
     names = schema.names
 
@@ -326,41 +461,36 @@ def score_texts(docs: DataFrame, model: Model, keep: tuple[str, ...] = ()) -> Da
 
     arrow = to_arrow_schema(schema)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, alone, rest = open_words()
-        block, place, waiting, size = TaskContext.get().partitionId() << 32, 0, [], 0
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, codes, alone, rest = open_words()
+        alone, rest = alone.view(np.float64), rest.view(np.float64)
+        task = TaskContext.get().partitionId()
+        block, place, waiting, size = 0, 0, [], 0
 
         def packed():
-            text, pair, word = map(np.concatenate, zip(*waiting))
-            part = np.mod(pair.view(np.int64), parts)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            for p in np.flatnonzero(np.diff(cuts)):
-                at = order[cuts[p]:cuts[p + 1]]
-                yield rows(1, arrow, _part=pa.array([p]), _block=pa.array([block]),
-                           _text=pa.array([text[at].tobytes()], pa.binary()),
-                           _pair=pa.array([pair[at].tobytes()], pa.binary()),
-                           _word=pa.array([word[at].tobytes()], pa.binary()))
+            text, pair, *words = map(np.concatenate, zip(*waiting))
+            for p, at in _by_part(parts, pair):
+                choice = places_of.get(p, [p])
+                yield rows(1, arrow, _part=pa.array([choice[(task + block) % len(choice)]]),
+                           _block=pa.array([(task << 32) + block]),
+                           _grams=pa.array([pack(text[at], *(w[at] for w in words))], pa.binary()))
 
         for batch in slices(batches, "_body"):
             hashes, firsts = tokens(Texts(batch.column("_body")))
-            number = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
-            known = vocabulary[number] == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
+            words, known, number = _encode(hashes, vocabulary, codes)
             base, score = np.zeros(len(hashes)), np.zeros(len(hashes))
             base[known] = alone[number[known]]
             score[known] = base[known] + rest[number[known]]
             heads, rare = firsts[:-1], np.concatenate(([0], np.cumsum(~known)))[firsts].astype(np.int32)
-            places = place + np.arange(batch.num_rows, dtype=np.int32)
-            yield rows(batch.num_rows, arrow, _part=pa.array(places % parts), _place=pa.array(places),
-                       _block=pa.array(np.full(batch.num_rows, block)), _kept=batch.column("_kept"),
+            numbers = place + np.arange(batch.num_rows, dtype=np.int32)
+            yield rows(batch.num_rows, arrow, _part=pa.array(numbers % parts), _place=pa.array(numbers),
+                       _block=pa.array(np.full(batch.num_rows, (task << 32) + block)), _kept=batch.column("_kept"),
                        n_tokens=pa.array(np.diff(firsts)), common=pa.array(np.add.reduceat(known.astype(np.int64), heads)),
                        common_base=pa.array(np.add.reduceat(base, heads)),
                        common_score=pa.array(np.add.reduceat(score, heads)),
                        rare=pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known].view(np.int64))))
-            pair, owners, starts, follows = pairs(hashes, firsts)
-            # The end token is never a third word's context, so 0 stands for "none follows".
-            word = np.where(follows, hashes[np.minimum(starts + 2, len(hashes) - 1)], np.uint64(0))
-            waiting.append((places[owners], pair, word))
+            owners, *grams = ngrams(words, firsts)
+            waiting.append((numbers[owners], *grams))
             place, size = place + batch.num_rows, size + len(hashes)
             if size > BLOCK_TOKENS:
                 yield from packed()
@@ -373,30 +503,36 @@ def score_texts(docs: DataFrame, model: Model, keep: tuple[str, ...] = ()) -> Da
         for batch in batches:
             packed = batch.column("_kept").is_null()
             yield batch.filter(pc.invert(packed))
-            for row in batch.filter(packed).select(["_part", "_block", "_text", "_pair", "_word", "_trie"]).to_pylist():
+            for row in batch.filter(packed).select(["_part", "_block", "_grams", "_trie"]).to_pylist():
                 if row["_trie"] is not None:
                     trie, part = Trie.load(row["_trie"]), row["_part"]
                 elif part == row["_part"]:
-                    word = np.frombuffer(row["_word"], np.uint64)
-                    terms = trie.terms(np.frombuffer(row["_pair"], np.uint64), word, word != 0)
-                    text, at = np.unique(np.frombuffer(row["_text"], np.int32), return_inverse=True)
-                    sums = np.bincount(at, weights=terms)
-                    yield rows(1, arrow, _block=pa.array([row["_block"]]),
-                               _text=pa.array([text.tobytes()], pa.binary()), _pair=pa.array([sums.tobytes()], pa.binary()))
+                    text, first, second, third = unpack(row["_grams"])
+                    # Sums of quantised values are whole numbers, which add up alike in any order.
+                    sums = np.bincount(text, weights=trie.terms(pair_hash(first, second), third)).astype(np.int64)
+                    text, sums = np.flatnonzero(sums), sums[sums != 0]
+                    if len(text):
+                        signed = np.where(sums < 0, -2 * sums, 2 * sums + 1).astype(np.uint64)
+                        yield rows(1, arrow, _block=pa.array([row["_block"]]), _grams=pa.array([pack(text, signed)], pa.binary()))
 
     def add_up(table: pa.Table) -> pa.Table:
-        text = np.concatenate([np.frombuffer(b, np.int32) for b in table["_text"].to_pylist()])
-        sums = np.bincount(text, weights=np.concatenate([np.frombuffer(b) for b in table["_pair"].to_pylist()]))
-        return pa.table({"_block": np.full(len(sums), table["_block"][0].as_py()),
-                         "_place": np.arange(len(sums), dtype=np.int32), "gram_score": sums})
+        text, signed = map(np.concatenate, zip(*(unpack(b) for b in table["_grams"].to_pylist())))
+        half = (signed >> np.uint64(1)).astype(np.int64)
+        total = np.bincount(text, weights=np.where(signed % np.uint64(2) == 1, half, -half))
+        return pa.table({"_block": np.full(len(total), table["_block"][0].as_py()),
+                         "_place": np.arange(len(total), dtype=np.int32), "gram_score": total / _STEP})
 
     tries = model.tries.select(F.col("part").alias("_part"), F.col("trie").alias("_trie"))
+    if places_of:
+        further = [(part, place) for part, own in places_of.items() for place in own[1:]]
+        tries = tries.union(tries.join(F.broadcast(spark.createDataFrame(further, "_part int, _to int")), "_part")
+                            .select(F.col("_to").alias("_part"), "_trie"))
     requests = docs.select(F.struct(F.lit(0).alias("_"), *keep).alias("_kept"), F.col("text").alias("_body"))
-    found = materialize(requests.mapInArrow(pack, schema).unionByName(tries, allowMissingColumns=True)
-                        .repartitionById(parts, F.col("_part")).sortWithinPartitions("_part", F.col("_trie").isNull())
+    found = materialize(requests.mapInArrow(ask, schema).unionByName(tries, allowMissingColumns=True)
+                        .repartitionById(places, F.col("_part")).sortWithinPartitions("_part", F.col("_trie").isNull())
                         .mapInArrow(look_up, schema))
     texts = found.where("_kept IS NOT NULL")
-    grams = (found.where("_pair IS NOT NULL").select("_block", "_text", "_pair").groupBy("_block")
+    grams = (found.where("_grams IS NOT NULL").select("_block", "_grams").groupBy("_block")
              .applyInArrow(add_up, "_block long, _place int, gram_score double"))
     # Words outside the vocabulary are rare, so no key of this join is common among training texts.
     rare = (texts.select("_block", "_place", F.explode("rare").alias("key")).join(model.words, "key", "left")
