@@ -3,7 +3,7 @@
 Paths are URIs (``file:``, ``hdfs:``, ``s3:`` and others that Arrow's file systems
 know) or plain paths. A file is written whole under a name of its own, so that a task
 which is run again never touches what an earlier attempt wrote; only the files named
-in a job's result count.
+in a job's result count. Large intermediate tables are written by ``materialize_once``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from clickcart.session import materialize
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -29,3 +32,17 @@ def open_file(path: str):
     """A file for reading at any position."""
     system, local = _open(path)
     return system.open_input_file(local)
+
+
+def materialize_once(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, and Spark removes the shuffled rows when the table is written.
+
+    For large intermediate results whose plan isn't run again.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, None)
+    conf.set(name, "true")
+    try:
+        return materialize(df)
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)

@@ -38,8 +38,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StructType
 
+from clickcart.llm.files import materialize_once
 from clickcart.llm.words import Texts, mix, slices
-from clickcart.session import materialize, ship_package
+from clickcart.session import ship_package
 
 MIN_COUNT = 2
 VOCABULARY_SHARE = 2e-7  # words as common as this are looked up in memory: at most 5 million
@@ -96,68 +97,46 @@ class EliasFano:
     """A rising sequence of integers, coded in about 2 + log2(largest / length) bits each.
 
     The upper bits of all values form a bit vector with a one for each value and a
-    zero after each possible upper part; ``ones`` counts ones before each 64-bit word.
+    zero after each possible upper part. ``starts`` is built from it when the sequence
+    is opened, and tells how many values have a smaller upper part.
     """
 
-    def __init__(self, lower_bits: int, low: np.ndarray, high: np.ndarray, ones: np.ndarray):
-        self.lower_bits, self.low, self.high, self.ones = lower_bits, low, high, ones
+    def __init__(self, lower_bits: int, low: np.ndarray, high: np.ndarray):
+        self.lower_bits, self.low, self.high = lower_bits, low, high
+        zeros = np.flatnonzero(np.unpackbits(~high, bitorder="little"))
+        self.starts = np.concatenate(([0], zeros - np.arange(len(zeros)))).astype(np.int32)
 
     @classmethod
     def build(cls, values: np.ndarray) -> EliasFano:
         most = int(values[-1]) if len(values) else 0
         bits = max(0, (most // max(len(values), 1)).bit_length() - 1)
         upper = (values >> np.uint64(bits)).astype(np.int64)
-        vector = np.zeros((len(values) + (most >> bits) + 2 + 63) // 64 * 64, dtype=np.uint8)
+        vector = np.zeros((len(values) + (most >> bits) + 2 + 7) // 8 * 8, dtype=np.uint8)
         vector[upper + np.arange(len(values))] = 1
-        high = np.packbits(vector, bitorder="little").view(np.uint64)
-        ones = np.concatenate(([0], np.cumsum(np.bitwise_count(high), dtype=np.int64)))
         low = values & np.uint64((1 << bits) - 1)
-        return cls(bits, low.astype(np.uint32 if bits <= 32 else np.uint64), high, ones.astype(np.uint32))
-
-    def _before(self, upper: np.ndarray) -> np.ndarray:
-        """Number of values whose upper part is below ``upper``: ones before the zero numbered ``upper``."""
-        zeros = np.arange(len(self.ones), dtype=np.int64) * 64 - self.ones
-        word = np.searchsorted(zeros, upper, side="left") - 1
-        left = np.where(upper > 0, upper - zeros[np.maximum(word, 0)], 0)
-        word = np.maximum(word, 0)
-        bits = ~np.asarray(self.high)[word]
-        at = np.zeros(len(upper), dtype=np.int64)
-        for step in (32, 16, 8, 4, 2, 1):  # find the zero within its word
-            count = np.bitwise_count((bits >> at.astype(np.uint64)) & np.uint64((1 << step) - 1)).astype(np.int64)
-            beyond = left > count
-            left = np.where(beyond, left - count, left)
-            at += np.where(beyond, step, 0)
-        return np.where(upper > 0, word * 64 + at + 1 - upper, 0)
-
-    def at(self, places: np.ndarray) -> np.ndarray:
-        """The values at ``places``."""
-        word = np.searchsorted(self.ones, places, side="right") - 1
-        left, bits = places - self.ones[word].astype(np.int64), self.high[word]
-        at = np.zeros(len(places), dtype=np.int64)
-        for step in (32, 16, 8, 4, 2, 1):  # find the one within its word
-            count = np.bitwise_count((bits >> at.astype(np.uint64)) & np.uint64((1 << step) - 1)).astype(np.int64)
-            beyond = left >= count
-            left = np.where(beyond, left - count, left)
-            at += np.where(beyond, step, 0)
-        upper = (word * 64 + at - places).astype(np.uint64)
-        return upper << np.uint64(self.lower_bits) | self.low[places]
+        return cls(bits, low.astype(np.uint32 if bits <= 32 else np.uint64), np.packbits(vector, bitorder="little"))
+
+    def values(self) -> np.ndarray:
+        upper = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(len(self.low))
+        return upper.astype(np.uint64) << np.uint64(self.lower_bits) | self.low
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Place of each value in the sequence, or -1: successor search among values with its upper part."""
         if not len(self.low):
             return np.full(len(values), -1, dtype=np.int64)
-        upper = (values >> np.uint64(self.lower_bits)).astype(np.int64)
-        known = upper < len(self.high) * 64 - len(self.low)
-        upper = np.where(known, upper, 0)
-        low, stop = self._before(upper), self._before(upper + 1)
-        end, wanted = stop.copy(), values & np.uint64((1 << self.lower_bits) - 1)
-        stored = np.asarray(self.low)
-        while (open_ := low < end).any():
+        upper = np.minimum(values >> np.uint64(self.lower_bits), np.uint64(len(self.starts) - 2)).astype(np.int64)
+        place, stop = self.starts[upper], self.starts[upper + 1]
+        wanted = (values - (upper.astype(np.uint64) << np.uint64(self.lower_bits)))
+        out = np.full(len(values), -1, dtype=np.int64)
+        open_ = np.flatnonzero(place < stop)
+        low, end, wanted = place[open_], stop[open_], wanted[open_]
+        while (narrow := low + 1 < end).any():
             middle = (low + end) // 2
-            less = open_ & (stored[np.minimum(middle, len(stored) - 1)] < wanted)
-            low, end = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, end)
-        found = known & (low < stop) & (stored[np.minimum(low, len(stored) - 1)] == wanted)
-        return np.where(found, low, -1)
+            ahead = narrow & (self.low[middle] <= wanted)
+            low, end = np.where(ahead, middle, low), np.where(narrow & ~ahead, middle, end)
+        found = self.low[low] == wanted
+        out[open_[found]] = low[found]
+        return out
 
 
 def _quantise(log10: np.ndarray) -> np.ndarray:
@@ -180,10 +159,10 @@ class Trie:
     leaf_terms: np.ndarray
 
     def __post_init__(self):
-        self.begins = self.pointers.at(np.arange(len(self.pointers.low))).astype(np.int64)
+        self.begins = self.pointers.values().astype(np.int64)
         self.bases = np.zeros(len(self.begins), dtype=np.uint64)
         later = self.begins > 0
-        self.bases[later] = self.leaves.at(self.begins[later] - 1) + np.uint64(1)
+        self.bases[later] = self.leaves.values()[self.begins[later] - 1] + np.uint64(1)
 
     @classmethod
     def build(cls, pair: np.ndarray, word: np.ndarray, term: np.ndarray) -> Trie:
@@ -220,15 +199,15 @@ class Trie:
         out = io.BytesIO()
         parts = [self.root_terms, self.words, self.leaf_terms]
         for e in (self.roots, self.pointers, self.leaves):
-            parts += [np.array(e.lower_bits), e.low, e.high, e.ones]
+            parts += [np.array(e.lower_bits), e.low, e.high]
         np.savez(out, *parts)
         return out.getvalue()
 
     @classmethod
     def load(cls, data: bytes) -> Trie:
         with np.load(io.BytesIO(data)) as f:
-            a = [f[f"arr_{k}"] for k in range(15)]
-        roots, pointers, leaves = (EliasFano(int(a[k]), *a[k + 1:k + 4]) for k in (3, 7, 11))
+            a = [f[f"arr_{k}"] for k in range(12)]
+        roots, pointers, leaves = (EliasFano(int(a[k]), *a[k + 1:k + 3]) for k in (3, 6, 9))
         return cls(roots, a[0], a[1], pointers, leaves, a[2])
 
 
@@ -302,7 +281,7 @@ def _name_words(open_codes: Callable) -> Callable:
 
 def _by_part(parts: int, pair: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The partitions of the given pairs, each with the places of its pairs."""
-    part = np.mod(pair.view(np.int64), parts)
+    part = np.mod(pair.view(np.int64), parts).astype(np.uint16 if parts <= 1 << 16 else np.int64)  # short ones sort faster
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
     for p in np.flatnonzero(np.diff(cuts)):
@@ -349,7 +328,11 @@ def _count_ngrams(open_codes: Callable, parts: int) -> Callable:
 
 
 def _keep_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the blocks of a partition; kept pairs and triples with the count and left-over weight of their pair."""
+    """Add up the blocks of a partition.
+
+    Returns kept pairs with their words, count and left-over weight, and kept triples with their last
+    word, the pair of their last two words and their share in the first pair relative to its left-over weight.
+    """
     waiting, size, done = [], 0, 0
     for batch in batches:
         for data in batch.column("grams"):
@@ -368,23 +351,26 @@ def _keep_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     triple = np.flatnonzero((third != _NOTHING) & (n >= MIN_COUNT))
     rest = 1 - np.bincount(owner[triple], weights=n[triple] - DISCOUNT, minlength=len(at)) / whole
     kept = np.flatnonzero(whole >= MIN_COUNT)
-    columns = {
-        "pair": np.concatenate((pair[at[kept]], pair[triple])),
-        "first": np.concatenate((first[at[kept]], first[triple])),
-        "second": np.concatenate((second[at[kept]], second[triple])),
-        "word": np.concatenate((np.full(len(kept), _NOTHING), third[triple])),
-        "shorter": np.concatenate((pair[at[kept]], pair_hash(second[triple], third[triple]))),
-        "n": np.concatenate((whole[kept], n[triple])),
-        "pair_n": np.concatenate((whole[kept], whole[owner[triple]])),
-        "rest": np.concatenate((rest[kept], rest[owner[triple]]))}
-    table = pa.table({c: pa.array(v if v.dtype == np.float64 else v.view(np.int64)) for c, v in columns.items()})
+    weight = (n[triple] - DISCOUNT) / whole[owner[triple]] / rest[owner[triple]]
+    pairs = [pair[at[kept]], first[at[kept]], second[at[kept]], whole[kept]]
+    triples = [pair[triple], third[triple], pair_hash(second[triple], third[triple])]
+    table = pa.concat_tables([
+        pa.table([*(c.view(np.int64) for c in pairs), rest[kept].astype(np.float32)],
+                 names=["pair", "first", "second", "n", "weight"]),
+        pa.table([*(c.view(np.int64) for c in triples), weight.astype(np.float32)],
+                 names=["pair", "word", "shorter", "weight"])], promote_options="default")
+    table = table.select(["pair", "first", "second", "n", "word", "shorter", "weight"])
     yield from table.to_batches(max_chunksize=100_000)
 
 
-def _build_trie(table: pa.Table) -> pa.Table:
-    pair, word = (table[c].to_numpy().view(np.uint64) for c in ("pair", "word"))
-    trie = Trie.build(pair, word, table["term"].to_numpy())
-    return pa.table({"part": table["part"][:1], "trie": pa.array([trie.dump()], pa.binary())})
+def _build_trie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One trie of all n-grams of a task, which are those of one partition."""
+    if batches := [b for b in batches if b.num_rows]:
+        table = pa.Table.from_batches(batches)
+        pair, word = (table[c].to_numpy().view(np.uint64) for c in ("pair", "word"))
+        trie = Trie.build(pair, word, table["term"].to_numpy())
+        yield pa.RecordBatch.from_arrays([batches[0].column("part")[:1], pa.array([trie.dump()], pa.binary())],
+                                         names=["part", "trie"])
 
 
 def train(texts: DataFrame) -> Model:
@@ -392,7 +378,7 @@ def train(texts: DataFrame) -> Model:
     spark = texts.sparkSession
     ship_package(spark)
     texts = texts.select("text")
-    counts = materialize(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    counts = materialize_once(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct = map(int, counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first())
     parts = max(spark.sparkContext.defaultParallelism, total // PARTITION_TOKENS + 1)
 
@@ -403,29 +389,28 @@ def train(texts: DataFrame) -> Model:
     codes = codes.iloc[np.argsort(codes["key"].to_numpy(np.int64).view(np.uint64))]
     shared = _share(spark, codes["key"].to_numpy(np.int64), codes["code"].to_numpy(np.int64))
 
-    grams = materialize(texts.mapInArrow(_count_ngrams(shared, parts), "part int, grams binary")
+    grams = materialize_once(texts.mapInArrow(_count_ngrams(shared, parts), "part int, grams binary")
                         .repartitionById(parts, F.col("part"))
-                        .mapInArrow(_keep_ngrams, "pair long, first long, second long, word long, shorter long, n long, "
-                                                  "pair_n long, rest double"))
-    is_pair = F.col("word") == int(_NOTHING)
-    taken = grams.where(is_pair).groupBy(F.col("first").alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-    words = materialize(counts.mapInArrow(_name_words(shared), "key long, n long, word long").join(taken, "word", "left")
+                        .mapInArrow(_keep_ngrams, "pair long, first long, second long, n long, word long, shorter long, "
+                                                  "weight float"))
+    pairs, triples = grams.where("word IS NULL"), grams.where("word IS NOT NULL")
+    taken = pairs.groupBy(F.col("first").alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+    words = materialize_once(counts.mapInArrow(_name_words(shared), "key long, n long, word long").join(taken, "word", "left")
                         .select("key", "word", "n", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias("rest")))
-    context = words.select(F.col("word").alias("first"), F.col("n").alias("_n"), F.col("rest").alias("_rest"))
-    alone = words.select(F.col("word").alias("second"), ((F.col("n") + 1) / (total + distinct + 1)).alias("_alone"))
-    share, shorter = (F.col("n") - DISCOUNT) / F.col("_n"), F.col("_rest") * F.col("_alone")
-    two = materialize(grams.where(is_pair).select("pair", "first", "second", "n", "rest")
-                      .join(context, "first").join(alone, "second")
-                      .select("pair", "n", (share + shorter).alias("chance"),
-                              (F.log10(1 + share / shorter) + F.log10("rest")).alias("term")))
     # The parts of a kept n-gram occur as often as it does, so they are kept too.
-    three = (grams.where(~is_pair).select("pair", "word", "shorter", "n", "pair_n", "rest")
+    often = words.where(F.col("n") >= MIN_COUNT)
+    context = often.select(F.col("word").alias("first"), F.col("n").alias("_n"), F.col("rest").alias("_rest"))
+    alone = often.select(F.col("word").alias("second"), ((F.col("n") + 1) / (total + distinct + 1)).alias("_alone"))
+    share, shorter = (F.col("n") - DISCOUNT) / F.col("_n"), F.col("_rest") * F.col("_alone")
+    two = materialize_once(pairs.select("pair", "first", "second", "n", "weight").join(context, "first").join(alone, "second")
+                      .select("pair", "n", (share + shorter).cast("float").alias("chance"),
+                              (F.log10(1 + share / shorter) + F.log10("weight")).cast("float").alias("term")))
+    three = (triples.select("pair", "word", "shorter", "weight")
              .join(two.select(F.col("pair").alias("shorter"), "chance"), "shorter")
-             .select("pair", "word", F.log10(1 + (F.col("n") - DISCOUNT) / F.col("pair_n")
-                                             / (F.col("rest") * F.col("chance"))).alias("term")))
+             .select("pair", "word", F.log10(1 + F.col("weight") / F.col("chance")).cast("float").alias("term")))
     part = F.pmod("pair", F.lit(parts)).cast("int").alias("part")
-    tries = materialize(two.select("pair", F.lit(int(_NOTHING)).alias("word"), "term").union(three).select("*", part)
-                        .groupBy("part").applyInArrow(_build_trie, "part int, trie binary"))
+    tries = materialize_once(two.select("pair", F.lit(int(_NOTHING)).alias("word"), "term").union(three).select("*", part)
+                        .repartitionById(parts, F.col("part")).mapInArrow(_build_trie, "part int, trie binary"))
     heavy = two.groupBy(part).agg(F.sum("n").alias("n")).where(F.col("n") > 2 * PARTITION_TOKENS).collect()
     return Model(words, tries, total, distinct, parts, {r["part"]: r["n"] // PARTITION_TOKENS for r in heavy})
 
@@ -528,7 +513,7 @@ def score_texts(docs: DataFrame, model: Model, keep: tuple[str, ...] = ()) -> Da
         tries = tries.union(tries.join(F.broadcast(spark.createDataFrame(further, "_part int, _to int")), "_part")
                             .select(F.col("_to").alias("_part"), "_trie"))
     requests = docs.select(F.struct(F.lit(0).alias("_"), *keep).alias("_kept"), F.col("text").alias("_body"))
-    found = materialize(requests.mapInArrow(ask, schema).unionByName(tries, allowMissingColumns=True)
+    found = materialize_once(requests.mapInArrow(ask, schema).unionByName(tries, allowMissingColumns=True)
                         .repartitionById(places, F.col("_part")).sortWithinPartitions("_part", F.col("_trie").isNull())
                         .mapInArrow(look_up, schema))
     texts = found.where("_kept IS NOT NULL")
