@@ -3,17 +3,21 @@
 Paths are URIs (``file:``, ``hdfs:``, ``s3:`` and others that Arrow's file systems
 know) or plain paths. A file is written whole under a name of its own, so that a task
 which is run again never touches what an earlier attempt wrote; only the files named
-in a job's result count. Large intermediate tables are written by ``materialize_once``.
+in a job's result count. Large intermediate tables are
+written by ``materialize_once`` and ``scratch_tables``.
 """
 
 from __future__ import annotations
 
+import itertools
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.session import materialize
+from clickcart.session import materialize, new_output_dir
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -34,15 +38,36 @@ def open_file(path: str):
     return system.open_input_file(local)
 
 
-def materialize_once(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, and Spark removes the shuffled rows when the table is written.
-
-    For large intermediate results whose plan isn't run again.
-    """
-    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(name, None)
-    conf.set(name, "true")
+@contextmanager
+def _free_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark removes shuffled rows as soon as a job within this block has written its result."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
     try:
-        return materialize(df)
+        yield
     finally:
-        conf.unset(name) if before is None else conf.set(name, before)
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+def materialize_once(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for large results whose plan isn't run again: the shuffled rows are removed."""
+    with _free_shuffles(df.sparkSession):
+        return materialize(df)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes tables and reads them back; they exist until the block ends."""
+    folder = new_output_dir(spark, "scratch")
+    count = itertools.count()
+
+    def write(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(count)}"
+        with _free_shuffles(spark):
+            df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    yield write
+    system, local = _open(folder)
+    system.delete_dir(local)

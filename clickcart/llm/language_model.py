@@ -38,13 +38,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from clickcart.llm.files import materialize_once
+from clickcart.llm.files import materialize_once, scratch_tables
 from clickcart.llm.words import Texts, mix, slices
 from clickcart.session import ship_package
 
 MIN_COUNT = 2
 VOCABULARY_SHARE = 2e-7  # words as common as this are looked up in memory: at most 5 million
-PARTITION_TOKENS = 4_000_000
+PARTITION_TOKENS = 3_000_000
 BLOCK_TOKENS = 1_000_000  # so many travel together
 DISCOUNT = 0.75
 _STEP = 2048  # quantised values are multiples of 1 / 2048 of log10
@@ -288,15 +288,20 @@ def _by_part(parts: int, pair: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(p), order[cuts[p]:cuts[p + 1]]
 
 
-def _summed(pair: np.ndarray, first: np.ndarray, second: np.ndarray, third: np.ndarray,
-            n: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct n-grams with their counts, ordered by pair."""
-    key = pair_hash(pair, third)
+def _summed(waiting: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """Distinct n-grams (three words each) with their counts. Empties the list, so that its memory can be used again."""
+    columns = [np.concatenate(c) for c in zip(*waiting)]
+    waiting.clear()
+    key = pair_hash(pair_hash(columns[0], columns[1]), columns[2])
     order = np.argsort(key)
     key = key[order]
     begins = np.flatnonzero(np.concatenate((np.ones(len(key[:1]), bool), key[1:] != key[:-1])))
-    at = order[begins]
-    return pair[at], first[at], second[at], third[at], np.add.reduceat(n[order], begins) if len(at) else n
+    n = columns.pop()
+    n = np.add.reduceat(n[order], begins) if len(begins) else n
+    order = order[begins]
+    for k, column in enumerate(columns):
+        columns[k] = column[order]
+    return [*columns, n]
 
 
 def _count_ngrams(open_codes: Callable, parts: int) -> Callable:
@@ -307,20 +312,20 @@ def _count_ngrams(open_codes: Callable, parts: int) -> Callable:
         waiting, size = [], 0
 
         def packed():
-            pair, *words, n = _summed(*map(np.concatenate, zip(*waiting)))
-            for p, at in _by_part(parts, pair):
+            *words, n = _summed(waiting)
+            for p, at in _by_part(parts, pair_hash(words[0], words[1])):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p], pa.int32()), pa.array([pack(n[at], *(w[at] for w in words))], pa.binary())],
                     names=["part", "grams"])
 
         for batch in slices(batches):
             hashes, firsts = tokens(Texts(batch.column("text")))
-            _, *grams = ngrams(_encode(hashes, common, codes)[0], firsts)
-            waiting.append((*grams, np.ones(len(grams[0]), np.int64)))
+            _, _, *words = ngrams(_encode(hashes, common, codes)[0], firsts)
+            waiting.append((*words, np.ones(len(words[0]), np.uint32)))
             size += len(hashes)
             if size > BLOCK_TOKENS:
                 yield from packed()
-                waiting, size = [], 0
+                size = 0
         if waiting:
             yield from packed()
 
@@ -337,15 +342,15 @@ def _keep_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for data in batch.column("grams"):
             n, first, second, third = unpack(data.as_py())
-            waiting.append((pair_hash(first, second), first, second, third, n.astype(np.int64)))
+            waiting.append((first, second, third, n.astype(np.int64)))
             size += len(n)
             if size > 2 * done + BLOCK_TOKENS:  # repeated n-grams take no more memory than distinct ones
-                waiting = [_summed(*map(np.concatenate, zip(*waiting)))]
+                waiting = [_summed(waiting)]
                 size = done = len(waiting[0][0])
     if not waiting:
         return
-    pair, first, second, third, n = _summed(*map(np.concatenate, zip(*waiting)))
-    waiting.clear()
+    first, second, third, n = _summed(waiting)
+    pair = pair_hash(first, second)
     _, at, owner = np.unique(pair, return_index=True, return_inverse=True)
     whole = np.bincount(owner, weights=n).astype(np.int64)
     triple = np.flatnonzero((third != _NOTHING) & (n >= MIN_COUNT))
@@ -378,40 +383,41 @@ def train(texts: DataFrame) -> Model:
     spark = texts.sparkSession
     ship_package(spark)
     texts = texts.select("text")
-    counts = materialize_once(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
-    total, distinct = map(int, counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first())
-    parts = max(spark.sparkContext.defaultParallelism, total // PARTITION_TOKENS + 1)
-
-    # The most common words get the smallest codes.
-    codes = counts.where(F.col("n") >= VOCABULARY_SHARE * total).toPandas()
-    codes = codes.sort_values(["n", "key"], ascending=[False, True], ignore_index=True)
-    codes["code"] = np.arange(len(codes), dtype=np.int64) + _FIRST_CODE
-    codes = codes.iloc[np.argsort(codes["key"].to_numpy(np.int64).view(np.uint64))]
-    shared = _share(spark, codes["key"].to_numpy(np.int64), codes["code"].to_numpy(np.int64))
-
-    grams = materialize_once(texts.mapInArrow(_count_ngrams(shared, parts), "part int, grams binary")
-                        .repartitionById(parts, F.col("part"))
-                        .mapInArrow(_keep_ngrams, "pair long, first long, second long, n long, word long, shorter long, "
-                                                  "weight float"))
-    pairs, triples = grams.where("word IS NULL"), grams.where("word IS NOT NULL")
-    taken = pairs.groupBy(F.col("first").alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-    words = materialize_once(counts.mapInArrow(_name_words(shared), "key long, n long, word long").join(taken, "word", "left")
-                        .select("key", "word", "n", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias("rest")))
-    # The parts of a kept n-gram occur as often as it does, so they are kept too.
-    often = words.where(F.col("n") >= MIN_COUNT)
-    context = often.select(F.col("word").alias("first"), F.col("n").alias("_n"), F.col("rest").alias("_rest"))
-    alone = often.select(F.col("word").alias("second"), ((F.col("n") + 1) / (total + distinct + 1)).alias("_alone"))
-    share, shorter = (F.col("n") - DISCOUNT) / F.col("_n"), F.col("_rest") * F.col("_alone")
-    two = materialize_once(pairs.select("pair", "first", "second", "n", "weight").join(context, "first").join(alone, "second")
-                      .select("pair", "n", (share + shorter).cast("float").alias("chance"),
-                              (F.log10(1 + share / shorter) + F.log10("weight")).cast("float").alias("term")))
-    three = (triples.select("pair", "word", "shorter", "weight")
-             .join(two.select(F.col("pair").alias("shorter"), "chance"), "shorter")
-             .select("pair", "word", F.log10(1 + F.col("weight") / F.col("chance")).cast("float").alias("term")))
-    part = F.pmod("pair", F.lit(parts)).cast("int").alias("part")
-    tries = materialize_once(two.select("pair", F.lit(int(_NOTHING)).alias("word"), "term").union(three).select("*", part)
-                        .repartitionById(parts, F.col("part")).mapInArrow(_build_trie, "part int, trie binary"))
-    heavy = two.groupBy(part).agg(F.sum("n").alias("n")).where(F.col("n") > 2 * PARTITION_TOKENS).collect()
+    with scratch_tables(spark) as write:
+        counts = write(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+        total, distinct = map(int, counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first())
+        parts = max(spark.sparkContext.defaultParallelism, total // PARTITION_TOKENS + 1)
+
+        # The most common words get the smallest codes.
+        codes = counts.where(F.col("n") >= VOCABULARY_SHARE * total).toPandas()
+        codes = codes.sort_values(["n", "key"], ascending=[False, True], ignore_index=True)
+        codes["code"] = np.arange(len(codes), dtype=np.int64) + _FIRST_CODE
+        codes = codes.iloc[np.argsort(codes["key"].to_numpy(np.int64).view(np.uint64))]
+        shared = _share(spark, codes["key"].to_numpy(np.int64), codes["code"].to_numpy(np.int64))
+
+        grams = write(texts.mapInArrow(_count_ngrams(shared, parts), "part int, grams binary")
+                            .repartitionById(parts, F.col("part"))
+                            .mapInArrow(_keep_ngrams, "pair long, first long, second long, n long, word long, shorter long, "
+                                                      "weight float"))
+        pairs, triples = grams.where("word IS NULL"), grams.where("word IS NOT NULL")
+        taken = pairs.groupBy(F.col("first").alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+        words = materialize_once(counts.mapInArrow(_name_words(shared), "key long, n long, word long").join(taken, "word", "left")
+                            .select("key", "word", "n", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias("rest")))
+        # The parts of a kept n-gram occur as often as it does, so they are kept too.
+        often = words.where(F.col("n") >= MIN_COUNT)
+        context = often.select(F.col("word").alias("first"), F.col("n").alias("_n"), F.col("rest").alias("_rest"))
+        alone = often.select(F.col("word").alias("second"), ((F.col("n") + 1) / (total + distinct + 1)).alias("_alone"))
+        share, shorter = (F.col("n") - DISCOUNT) / F.col("_n"), F.col("_rest") * F.col("_alone")
+        two = write(pairs.select("pair", "first", "second", "n", "weight").join(context, "first").join(alone, "second")
+                          .select("pair", "n", (share + shorter).cast("float").alias("chance"),
+                                  (F.log10(1 + share / shorter) + F.log10("weight")).cast("float").alias("term")))
+        three = (triples.select("pair", "word", "shorter", "weight")
+                 .join(two.select(F.col("pair").alias("shorter"), "chance"), "shorter")
+                 .select("pair", "word", F.log10(1 + F.col("weight") / F.col("chance")).cast("float").alias("term")))
+        part = F.pmod("pair", F.lit(parts)).cast("int").alias("part")
+        tries = materialize_once(two.select("pair", F.lit(int(_NOTHING)).alias("word"), "term").union(three).select("*", part)
+                            .repartitionById(parts, F.col("part")).mapInArrow(_build_trie, "part int, trie binary"))
+        heavy = two.groupBy(part).agg(F.sum("n").alias("n")).where(F.col("n") > 2 * PARTITION_TOKENS).collect()
     return Model(words, tries, total, distinct, parts, {r["part"]: r["n"] // PARTITION_TOKENS for r in heavy})
 
 
@@ -458,7 +464,7 @@ def score_texts(docs: DataFrame, model: Model, keep: tuple[str, ...] = ()) -> Da
                 choice = places_of.get(p, [p])
                 yield rows(1, arrow, _part=pa.array([choice[(task + block) % len(choice)]]),
                            _block=pa.array([(task << 32) + block]),
-                           _grams=pa.array([pack(text[at], *(w[at] for w in words))], pa.binary()))
+                           _grams=pa.array([pack(np.diff(text[at], prepend=0), *(w[at] for w in words))], pa.binary()))
 
         for batch in slices(batches, "_body"):
             hashes, firsts = tokens(Texts(batch.column("_body")))
@@ -492,7 +498,8 @@ def score_texts(docs: DataFrame, model: Model, keep: tuple[str, ...] = ()) -> Da
                 if row["_trie"] is not None:
                     trie, part = Trie.load(row["_trie"]), row["_part"]
                 elif part == row["_part"]:
-                    text, first, second, third = unpack(row["_grams"])
+                    steps, first, second, third = unpack(row["_grams"])
+                    text = np.cumsum(steps, dtype=np.int64)
                     # Sums of quantised values are whole numbers, which add up alike in any order.
                     sums = np.bincount(text, weights=trie.terms(pair_hash(first, second), third)).astype(np.int64)
                     text, sums = np.flatnonzero(sums), sums[sums != 0]
