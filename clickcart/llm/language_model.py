@@ -396,13 +396,14 @@ def train(texts: DataFrame) -> Model:
         shared = _share(spark, codes["key"].to_numpy(np.int64), codes["code"].to_numpy(np.int64))
 
         grams = write(texts.mapInArrow(_count_ngrams(shared, parts), "part int, grams binary")
-                            .repartitionById(parts, F.col("part"))
-                            .mapInArrow(_keep_ngrams, "pair long, first long, second long, n long, word long, shorter long, "
-                                                      "weight float"))
+                      .repartitionById(parts, F.col("part"))
+                      .mapInArrow(_keep_ngrams, "pair long, first long, second long, n long, word long, shorter long, "
+                                                "weight float"))
         pairs, triples = grams.where("word IS NULL"), grams.where("word IS NOT NULL")
         taken = pairs.groupBy(F.col("first").alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-        words = materialize_once(counts.mapInArrow(_name_words(shared), "key long, n long, word long").join(taken, "word", "left")
-                            .select("key", "word", "n", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias("rest")))
+        words = materialize_once(counts.mapInArrow(_name_words(shared), "key long, n long, word long")
+                                 .join(taken, "word", "left")
+                                 .select("key", "word", "n", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias("rest")))
         # The parts of a kept n-gram occur as often as it does, so they are kept too.
         often = words.where(F.col("n") >= MIN_COUNT)
         context = often.select(F.col("word").alias("first"), F.col("n").alias("_n"), F.col("rest").alias("_rest"))
@@ -415,8 +416,9 @@ def train(texts: DataFrame) -> Model:
                  .join(two.select(F.col("pair").alias("shorter"), "chance"), "shorter")
                  .select("pair", "word", F.log10(1 + F.col("weight") / F.col("chance")).cast("float").alias("term")))
         part = F.pmod("pair", F.lit(parts)).cast("int").alias("part")
-        tries = materialize_once(two.select("pair", F.lit(int(_NOTHING)).alias("word"), "term").union(three).select("*", part)
-                            .repartitionById(parts, F.col("part")).mapInArrow(_build_trie, "part int, trie binary"))
+        tries = materialize_once(two.select("pair", F.lit(int(_NOTHING)).alias("word"), "term").union(three)
+                                 .select("*", part)
+                                 .repartitionById(parts, F.col("part")).mapInArrow(_build_trie, "part int, trie binary"))
         heavy = two.groupBy(part).agg(F.sum("n").alias("n")).where(F.col("n") > 2 * PARTITION_TOKENS).collect()
     return Model(words, tries, total, distinct, parts, {r["part"]: r["n"] // PARTITION_TOKENS for r in heavy})
 
