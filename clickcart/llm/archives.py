@@ -32,6 +32,7 @@ from clickcart.session import materialize, new_output_dir, ship_package
 DICTIONARY_FRAME = 0x184D2A5D  # the skippable frame that holds an archive's dictionary
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_PAGES = 1000
+SAMPLE_BYTES = 16_384
 ARCHIVE_BYTES = 64 << 20
 LEVEL = 3
 # Given to the decoder at once. It copies what follows a frame, so this is little more than a usual record.
@@ -144,6 +145,18 @@ def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> byte
         return b""
 
 
+def sample_records(pages: DataFrame, size: int = SAMPLE_PAGES) -> list[bytes]:
+    """The beginnings of ``size`` pages, chosen by the hash of their ids: enough to train a dictionary.
+
+    The hashes alone decide which pages are read, so no task gathers more than the sample.
+    """
+    order = F.xxhash64("page_id")
+    last = pages.select(order.alias("hash")).orderBy("hash").limit(size).agg(F.max("hash")).first()[0]
+    chosen = pages.where(order <= F.lit(last)).select("page_id", "url", F.substring("html", 1, SAMPLE_BYTES).alias("html"))
+    return [encode_record(r.page_id, r.url, (r.html or "").encode()[:SAMPLE_BYTES], None)
+            for r in chosen.orderBy(order).limit(size).collect()]
+
+
 def write_archives(pages: DataFrame, folder: str, dictionary: bytes, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Write ``page_id``, ``url``, ``html`` as archives in ``folder``; returns ``path`` and ``records`` of each.
 
@@ -217,8 +230,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to archives in the work folder and read them back."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    # A bounded sample is enough for a dictionary.
-    sample = [encode_record(r.page_id, r.url, (r.html or "").encode()[:16384], None)
-              for r in pages.orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES).toLocalIterator()]
-    archives = materialize(write_archives(pages, new_output_dir(spark, "archives"), train_dictionary(sample)))
+    archives = materialize(write_archives(pages, new_output_dir(spark, "archives"), train_dictionary(sample_records(pages))))
     return read_archives(archives)

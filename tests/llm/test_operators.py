@@ -356,3 +356,13 @@ def test_archives_round_trip_and_reject_damage(spark, tmp_path):
             list(archives.read_archive(io.BytesIO(damaged)))
     with pytest.raises(archives.ArchiveError):
         archives.decode_record(archives.encode_record(1, "u", b"text", None).replace(b"text", b"next"))
+
+
+def test_archive_dictionary_sample(spark):
+    pages = spark.createDataFrame([(i, None, None if i % 5 == 0 else f"<p>{i}</p>" * 4000) for i in range(40)],
+                                  "page_id long, url string, html string")
+    records = archives.sample_records(pages, 10)
+    assert len(records) == 10 == len(set(records))
+    assert all(len(r) < archives.SAMPLE_BYTES + 2000 for r in records)
+    assert len(archives.sample_records(pages)) == 40
+    assert archives.sample_records(pages.limit(0)) == []
