@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -366,3 +367,26 @@ def test_archive_dictionary_sample(spark):
     assert all(len(r) < archives.SAMPLE_BYTES + 2000 for r in records)
     assert len(archives.sample_records(pages)) == 40
     assert archives.sample_records(pages.limit(0)) == []
+
+
+def test_packed_words_return_unchanged():
+    words = np.array([2, 1 << 33, 7, 1], dtype=np.uint64)
+    numbers, *columns = language_model.unpack(language_model.pack(np.arange(4), words, words[::-1]))
+    assert numbers.tolist() == [0, 1, 2, 3]
+    assert [c.tolist() for c in columns] == [words.tolist(), words[::-1].tolist()]
+
+
+def test_language_model_deals_common_pairs_to_several_tasks(spark):
+    texts = spark.createDataFrame([(i, f"red fox runs {i % 9} times") for i in range(300)], "doc_id long, text string")
+    texts = texts.repartition(6)
+    model = language_model.train(texts)
+    dealt = replace(model, copies={part: 3 for part in range(model.parts)})
+    scores = [sorted(language_model.score_texts(texts, m, ("doc_id",)).collect()) for m in (model, dealt)]
+    assert scores[0] == scores[1] and len(scores[0]) == 300
+
+
+def test_language_model_without_training_rows(spark):
+    texts = spark.createDataFrame([("red fox",), (None,)], "text string")
+    model = language_model.train(texts.limit(0))
+    assert [(r.n_known, r.base_score, r.score) for r in language_model.score_texts(texts, model).collect()] == [(0, 0, 0)] * 2
+    assert language_model.score_texts(texts.limit(0), model).count() == 0
