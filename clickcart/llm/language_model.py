@@ -38,9 +38,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from clickcart.llm.files import materialize_once, scratch_tables
 from clickcart.llm.words import Texts, mix, slices
-from clickcart.session import ship_package
+from clickcart.session import materialize, scratch_tables, ship_package
 
 MIN_COUNT = 2
 VOCABULARY_SHARE = 2e-7  # words as common as this are looked up in memory: at most 5 million
@@ -401,7 +400,7 @@ def train(texts: DataFrame) -> Model:
                                                 "weight float"))
         pairs, triples = grams.where("word IS NULL"), grams.where("word IS NOT NULL")
         taken = pairs.groupBy(F.col("first").alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-        words = materialize_once(counts.mapInArrow(_name_words(shared), "key long, n long, word long")
+        words = materialize(counts.mapInArrow(_name_words(shared), "key long, n long, word long")
                                  .join(taken, "word", "left")
                                  .select("key", "word", "n", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias("rest")))
         # The parts of a kept n-gram occur as often as it does, so they are kept too.
@@ -416,7 +415,7 @@ def train(texts: DataFrame) -> Model:
                  .join(two.select(F.col("pair").alias("shorter"), "chance"), "shorter")
                  .select("pair", "word", F.log10(1 + F.col("weight") / F.col("chance")).cast("float").alias("term")))
         part = F.pmod("pair", F.lit(parts)).cast("int").alias("part")
-        tries = materialize_once(two.select("pair", F.lit(int(_NOTHING)).alias("word"), "term").union(three)
+        tries = materialize(two.select("pair", F.lit(int(_NOTHING)).alias("word"), "term").union(three)
                                  .select("*", part)
                                  .repartitionById(parts, F.col("part")).mapInArrow(_build_trie, "part int, trie binary"))
         heavy = two.groupBy(part).agg(F.sum("n").alias("n")).where(F.col("n") > 2 * PARTITION_TOKENS).collect()
@@ -522,7 +521,7 @@ def score_texts(docs: DataFrame, model: Model, keep: tuple[str, ...] = ()) -> Da
         tries = tries.union(tries.join(F.broadcast(spark.createDataFrame(further, "_part int, _to int")), "_part")
                             .select(F.col("_to").alias("_part"), "_trie"))
     requests = docs.select(F.struct(F.lit(0).alias("_"), *keep).alias("_kept"), F.col("text").alias("_body"))
-    found = materialize_once(requests.mapInArrow(ask, schema).unionByName(tries, allowMissingColumns=True)
+    found = materialize(requests.mapInArrow(ask, schema).unionByName(tries, allowMissingColumns=True)
                         .repartitionById(places, F.col("_part")).sortWithinPartitions("_part", F.col("_trie").isNull())
                         .mapInArrow(look_up, schema))
     texts = found.where("_kept IS NOT NULL")

@@ -1,5 +1,6 @@
 """Trained models and blocked factor scoring on inputs generated by the tests."""
 
+import os
 import tempfile
 
 import numpy as np
@@ -13,6 +14,7 @@ from clickcart.models.factorization import train_implicit_factors
 from clickcart.operators import metrics as M
 from clickcart.operators.factors import factor_top_n
 from clickcart.schemas import FEATURES
+from clickcart.session import work_dir
 
 
 def _planted(spark, n=6000, seed=7):
@@ -94,6 +96,25 @@ def test_collective_factors_separate_communities(spark):
     assert _prefers_own_half(users, items, held) > 0.8
 
 
+def test_busy_keys_split_over_tasks_get_the_same_factors(spark):
+    w, _ = _communities(spark)
+    side = w.select("itemid").distinct().select("itemid", (F.col("itemid") % 3).cast("double").alias("s"))
+    params = CollectiveParams(rank=3, iterations=1, reg=0.1)
+    tables = os.path.join(work_dir(spark), "tables")
+    before = set(os.listdir(tables)) if os.path.exists(tables) else set()
+    whole = train_collective_factors(w, side, ["s"], params)
+    first = set(os.listdir(tables)) - before
+    split = train_collective_factors(w, side, ["s"], params, split_rows=3)
+    for a, b, key in zip(whole, split, ("visitorid", "itemid")):
+        a, b = ({r[key]: r["factors"] for r in t.collect()} for t in (a, b))
+        assert a.keys() == b.keys()
+        assert np.allclose([a[k] for k in a], [b[k] for k in a], rtol=1e-4, atol=1e-6)
+    # Tables of finished rounds are gone: more rounds leave no more of them.
+    before = set(os.listdir(tables))
+    train_collective_factors(w, side, ["s"], CollectiveParams(rank=3, iterations=2, reg=0.1))
+    assert len(set(os.listdir(tables)) - before) == len(first)
+
+
 def test_blocked_top_n_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     users = [(int(u), [float(x) for x in rng.normal(size=4)]) for u in range(30)]
