@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from clickcart.models import ranker as R
 from clickcart.models.collective import CollectiveParams, train_collective_factors
 from clickcart.models.factorization import train_implicit_factors
 from clickcart.operators import metrics as M
-from clickcart.operators.factors import factor_top_n
+from clickcart.operators.factors import ITEM_BLOCK, _block_top_n, factor_top_n
 from clickcart.schemas import FEATURES
 from clickcart.session import work_dir
 
@@ -135,3 +136,15 @@ def test_blocked_top_n_matches_brute_force(spark):
         assert (u, len(expected) + 1) not in got
     assert not any(k[0] == 3 for k in got)
     assert all(v != 105 for v in got.values())
+
+
+def test_top_n_of_a_full_block_needs_little_memory():
+    rng = np.random.default_rng(5)
+    users = pd.DataFrame({"visitorid": np.arange(300), "factors": list(rng.normal(size=(300, 4)))})
+    items = pd.DataFrame({"itemid": np.arange(ITEM_BLOCK), "factors": list(rng.normal(size=(ITEM_BLOCK, 4)))})
+    tracemalloc.start()
+    top = _block_top_n(3)(users, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(top) == 900
+    assert peak < 100e6
