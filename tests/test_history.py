@@ -31,3 +31,26 @@ def test_a_purchase_is_unknown_at_its_own_time(spark):
     found = {tuple(r) for r in got.select("item_popularity", "item_conversion_rate", "recent_item_popularity",
                                           "user_event_count", "item_popularity_ratio").collect()}
     assert found == {(0, 0.0, 0, 0, 0.0), (2, 1.0, 2, 2, 2 / 3), (3, 2 / 3, 1, 0, 3 / 4)}
+
+
+def test_busy_items_and_visitors_get_the_same_sums(spark):
+    """Rows made up so that days, items, visitors and categories overlap and times repeat."""
+    rows = spark.range(600).select(
+        (F.col("id") % 150 * (DAY_MS // 7)).alias("timestamp"), F.expr("timestampadd(HOUR, id % 150, timestamp_ntz'2025-01-01')").alias("ts"),
+        (F.col("id") % 4).alias("visitorid"), (F.col("id") % 11).alias("itemid"), (F.col("id") % 3).alias("category_id"),
+        (F.col("id") % 5 == 0).cast("int").alias("label"))
+    whole = point_in_time_features(rows).toPandas()
+    assert len(whole) == 600
+    for hot_rows in (1, 100):  # all are busy; only visitors are
+        assert_same(point_in_time_features(rows, hot_rows).toPandas(), whole)
+
+
+def test_rows_are_shuffled_once_for_all_sums_of_a_visitor(spark):
+    rows = spark.range(50).select(
+        (F.col("id") * DAY_MS).alias("timestamp"), F.expr("timestampadd(DAY, id, timestamp_ntz'2025-01-01')").alias("ts"),
+        (F.col("id") % 4).alias("visitorid"), (F.col("id") % 11).alias("itemid"), (F.col("id") % 3).alias("category_id"),
+        F.lit(0).alias("label"))
+    plan = point_in_time_features(rows)._jdf.queryExecution().executedPlan().toString()
+    # By visitor, by category and day, and the sums of the days before.
+    assert plan.count("Exchange hashpartitioning(visitorid") == 1
+    assert plan.count("Exchange hashpartitioning(itemid") == 0
