@@ -3,6 +3,7 @@
 import pytest
 
 from clickcart.plans import preparation as P
+from clickcart.plans.context import ShopData
 from comparison import check_against_sql, data_dir
 
 JOBS = [
@@ -62,8 +63,6 @@ def test_running_counts_slice_hot_groups(spark):
     from pyspark.sql import functions as F
 
     from clickcart.operators.stats import running_counts
-    from clickcart.plans.context import ShopData
-
     data = ShopData(spark, data_dir("odd"))
     rows = data.category_rows().withColumn("split", data.split.label())
     keys = ["split", "visitorid", "itemid", "category_id", "timestamp", "event"]
@@ -74,3 +73,9 @@ def test_running_counts_slice_hot_groups(spark):
     b = sorted(tuple(r) for r in sliced.select(*cols).fillna("<null>", ["event"]).collect())
     assert a == b
     assert rows.groupBy("split", "visitorid", "category_id").count().where(F.col("count") > 20).count() > 0
+
+
+def test_feature_rows_are_joined_once_by_item(spark):
+    train, _, _ = ShopData(spark, data_dir("sf0.001")).feature_plans()
+    plan = train._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 3  # by visitor, item and category
