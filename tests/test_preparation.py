@@ -63,6 +63,7 @@ def test_running_counts_slice_hot_groups(spark):
     from pyspark.sql import functions as F
 
     from clickcart.operators.stats import running_counts
+
     data = ShopData(spark, data_dir("odd"))
     rows = data.category_rows().withColumn("split", data.split.label())
     keys = ["split", "visitorid", "itemid", "category_id", "timestamp", "event"]
