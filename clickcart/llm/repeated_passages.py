@@ -3,11 +3,10 @@
 A passage is a window of ``WORDS`` consecutive words. Which windows occur in several
 documents is found by doubling their length. First a window is known by the smallest
 hash among its half-length windows: equal windows share it, and few others do. Only
-windows whose half is found in two documents are compared whole. Only stretches in
-which every whole window is repeated go on to twice that length and further, until the
-stretches are too short; this tells how long the shared passages are. The longer a
-window, the fewer starts are compared: a window starts where the whole window's hash is
-the smallest within half its length, which is the same place in every copy.
+windows whose half is found in two documents are compared whole. Then twice that length
+is compared, and so on, level by level; this tells how long the shared passages are. At
+each level every window is compared whose two halves were found in two documents, until
+none is left.
 
 Documents are dealt into blocks of about ``BLOCK_BYTES`` by a hash of their id, and
 written as a table bucketed by block, so no step shuffles a text. In each step a block
@@ -54,13 +53,15 @@ def in_order(table: pa.Table) -> pa.Table:
 
 
 class Block:
-    """The documents of one block in order of their ids, and their words."""
+    """The documents of one block in order of their ids, or the given ``rows`` of them, and their words."""
 
-    def __init__(self, table: pa.Table):
-        self.rows = in_order(table)
-        self.ids = pc.fill_null(self.rows["doc_id"], _NO_ID).to_numpy()
+    def __init__(self, table: pa.Table, rows: np.ndarray | None = None):
+        table = in_order(table)
+        if rows is not None and len(rows) < len(table):
+            table = table.take(pa.array(rows))
+        self.ids = pc.fill_null(table["doc_id"], _NO_ID).to_numpy()
         parts, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for batch in slices(self.rows.to_batches()):
+        for batch in slices(table.to_batches()):
             words, firsts = Texts(batch.column("text")).word_hashes()
             parts.append(words)
             counts.append(np.diff(firsts))
@@ -150,10 +151,10 @@ class Search:
         hashes = _smallest(long_windows(block.words, half), self.width - half + 1)
         return at, Questions(hashes[at], block.ids[block.owners[at]], self.parts)
 
-    def wholes(self, block: Block, state: dict) -> tuple[np.ndarray, np.ndarray, Questions]:
-        """The windows whose half is shared."""
-        at, hashes = np.flatnonzero(_bits(state["open"], len(block.words))), long_windows(block.words, self.width)
-        return at, hashes, Questions(hashes[at], block.ids[block.owners[at]], self.parts)
+    def wholes(self, block: Block, state: dict) -> tuple[np.ndarray, Questions]:
+        """The windows whose half, or both halves, are shared."""
+        at = np.flatnonzero(_bits(state["open"], len(block.words)))
+        return at, Questions(long_windows(block.words, self.width)[at], block.ids[block.owners[at]], self.parts)
 
     def ask_halves(self, texts: pa.Table) -> pa.Table:
         return self.halves(Block(texts))[1].packed(texts["block"][0].as_py(), False)
@@ -163,79 +164,67 @@ class Search:
         at, questions = self.halves(block)
         left = np.zeros(len(block.words), bool)
         left[at[questions.answered(told.to_pylist()) > 0]] = True
-        return pa.table({"block": texts["block"][:1], "open": pa.array([np.packbits(left).tobytes()], pa.binary())})
+        return _state(texts["block"][0].as_py(), np.arange(len(block.ids)), left, b"", np.zeros(len(block.ids), np.int64))
 
     def ask_wholes(self, texts: pa.Table, states: pa.Table) -> pa.Table:
         state = states.to_pylist()[0]
-        return self.wholes(Block(texts), state)[2].packed(state["block"])
+        return self.wholes(Block(texts, _rows(state)), state)[1].packed(state["block"])
 
     def settle_wholes(self, texts: pa.Table, told: pa.Table) -> pa.Table:
-        """The words to remove, and the longer windows that may be shared: hashes, document ids and lengths."""
-        block, rows = Block(texts), told.to_pylist()
-        at, hashes, questions = self.wholes(block, next(r for r in rows if r["told"] is None))
+        """What is known after this width: the words to remove, the longest windows, and those of twice the width to compare."""
+        rows = told.to_pylist()
+        state = next(r for r in rows if r["told"] is None)
+        numbers = _rows(state)
+        block = Block(texts, numbers)
+        at, questions = self.wholes(block, state)
         found = questions.answered([r for r in rows if r["told"] is not None])
         earlier = at[found & _EARLIER > 0]
-        covers = np.zeros(len(block.words) + 1, np.int64)
-        covers[earlier] += 1
-        covers[earlier + self.width] -= 1
-        repeated = np.zeros(len(block.words), np.int64)
-        repeated[at[found > 0]] = 1
-        longer, length = [], 2 * self.width
-        words, owners, hashes = block.words, block.owners, np.append(hashes, np.zeros(self.width - 1, np.uint64))
-        while len(words):
-            last = np.append(np.flatnonzero(np.diff(owners)), len(owners) - 1) + 1
-            ends, before = np.repeat(last, np.diff(last, prepend=0)), np.concatenate(([0], np.cumsum(repeated)))
-            starts, inside = np.flatnonzero(np.arange(len(words)) + length <= ends), length - self.width + 1
-            starts = starts[before[starts + inside] - before[starts] == inside]
-            # Documents without such a stretch are done.
-            left = np.zeros(len(block.ids), bool)
-            left[owners[starts]] = True
-            kept = left[owners]
-            starts = (np.cumsum(kept) - 1)[starts]
-            words, owners, hashes, repeated = words[kept], owners[kept], hashes[kept], repeated[kept]
-            if not len(starts):
-                break
-            # Each half-length neighbourhood chooses its smallest whole window: the greatest of the
-            # minima around a chosen window is its own hash.
-            least = np.pad(_smallest(hashes, length // 2), length // 2 - 1)
-            starts = starts[(~_smallest(~least, length // 2) == hashes)[starts]]
-            longer.append((long_windows(words, length)[starts], block.ids[owners[starts]], np.full(len(starts), length)))
-            length *= 2
-        names = ("longer", "longer_ids", "lengths")
-        arrays = [np.concatenate(a) for a in zip(*longer)] or [np.zeros(0, np.int64)] * 3
-        order = np.argsort(arrays[1], kind="stable")
-        return pa.table({"block": texts["block"][:1],
-                         "removed": pa.array([np.packbits(np.cumsum(covers[:-1]) > 0).tobytes()], pa.binary()),
-                         **{c: pa.array([a[order].tobytes()], pa.binary()) for c, a in zip(names, arrays)}})
-
-    def longer(self, state: dict) -> Questions:
-        return Questions(np.frombuffer(state["longer"], np.uint64), np.frombuffer(state["longer_ids"], np.int64), self.parts)
-
-    def ask_longer(self, states: pa.Table) -> pa.Table:
-        state = states.to_pylist()[0]
-        return self.longer(state).packed(state["block"])
+        longest = np.frombuffer(state["longest"], np.int64).copy()
+        longest[numbers[block.owners[earlier]]] = self.width
+        removed = state["removed"]
+        if not removed:  # the shortest windows, of all documents
+            covers = np.zeros(len(block.words) + 1, np.int64)
+            covers[earlier] += 1
+            covers[earlier + self.width] -= 1
+            removed = np.packbits(np.cumsum(covers[:-1]) > 0).tobytes()
+        shared = np.zeros(len(block.words), bool)
+        shared[at[found > 0]] = True
+        at = block.fitting(np.flatnonzero(shared), 2 * self.width)
+        left = np.zeros(len(block.words), bool)
+        left[at[shared[at + self.width]]] = True
+        # Documents without such a window are done.
+        going_on = np.zeros(len(block.ids), bool)
+        going_on[block.owners[left]] = True
+        return _state(state["block"], numbers[going_on], left[going_on[block.owners]], removed, longest)
 
-    def cut_out(self, texts: pa.Table, told: pa.Table) -> pa.Table:
+    def cut_out(self, texts: pa.Table, states: pa.Table) -> pa.Table:
         """The documents of a block without what earlier documents hold."""
-        table, rows = in_order(texts), told.to_pylist()
-        state = next(r for r in rows if r["told"] is None)
-        found = self.longer(state).answered([r for r in rows if r["told"] is not None]) & _EARLIER > 0
+        table, state = in_order(texts), states.to_pylist()[0]
         own = [(t or "").encode().split() for t in table["text"].to_pylist()]
         masks = np.split(_bits(state["removed"], sum(map(len, own))), np.cumsum([len(w) for w in own])[:-1])
-        longest: dict[int, int] = {}
-        for i, length in zip(np.frombuffer(state["longer_ids"], np.int64)[found].tolist(),
-                             np.frombuffer(state["lengths"], np.int64)[found].tolist()):
-            longest[i] = max(length, longest.get(i, 0))
-        ids = pc.fill_null(table["doc_id"], _NO_ID).to_pylist()
         return pa.table({
             "doc_id": table["doc_id"], "n_words": pa.array([len(w) for w in own], pa.int64()),
             "n_removed": pa.array([int(m.sum()) for m in masks], pa.int64()),
-            "longest": pa.array([longest.get(i, self.width) if m.any() else 0 for i, m in zip(ids, masks)], pa.int64()),
+            "longest": np.frombuffer(state["longest"], np.int64),
             "removed": pa.array([_spans(m) for m in masks], SPANS),
             "kept_text": pa.array([b" ".join(compress(w, ~m) if m.any() else w).decode() for w, m in zip(own, masks)],
                                   pa.string())})
 
 
+_STATE = "block long, rows binary, open binary, n_open long, removed binary, longest binary"
+
+
+def _state(number: int, rows: np.ndarray, left: np.ndarray, removed: bytes, longest: np.ndarray) -> pa.Table:
+    """What is known of a block: ``open`` has a bit for each word of the documents ``rows``, the others are done."""
+    pack = lambda value: pa.array([value], pa.binary())
+    return pa.table({"block": [number], "rows": pack(rows.astype(np.int64).tobytes()), "open": pack(np.packbits(left).tobytes()),
+                     "n_open": [int(left.sum())], "removed": pack(removed), "longest": pack(longest.tobytes())})
+
+
+def _rows(state: dict) -> np.ndarray:
+    return np.frombuffer(state["rows"], np.int64)
+
+
 def _spans(removed: np.ndarray) -> list[dict[str, int]]:
     edges = np.flatnonzero(np.diff(np.concatenate(([False], removed, [False])))).reshape(-1, 2)
     return [{"start": int(a), "length": int(b - a)} for a, b in edges]
@@ -259,29 +248,34 @@ def without_repeated_passages(docs: DataFrame, width: int = WORDS) -> DataFrame:
 
     Every word goes that lies in a window of ``width`` words which also starts in a document with
     a smaller id. The kept words are joined by single spaces. ``longest`` is 0 where nothing goes, else
-    the greatest length ``width * 2^k`` at which a window was found in an earlier document; a shared
-    passage of one and a half times a length is always found at that length.
+    the greatest length ``width * 2^k`` of a window that an earlier document has too.
     """
     ship_package(docs.sparkSession)
     texts, parts = _blocks(docs)
     # Spark tells by the number of arguments whether a function takes the key, so methods need a wrapper.
-    by_block, search = texts.groupBy("block"), Search(width, parts)
+    by_block, halves = texts.groupBy("block"), Search(width, parts)
 
     def answers(asked: DataFrame) -> DataFrame:
         return asked.groupBy("part").applyInArrow(_compare, "block long, part long, told binary")
 
     questions = "block long, part long, keys binary, least binary, several binary"
-    told = answers(by_block.applyInArrow(lambda rows: search.ask_halves(rows), questions))
+    told = answers(by_block.applyInArrow(lambda rows: halves.ask_halves(rows), questions))
     state = materialize(by_block.cogroup(told.groupBy("block")).applyInArrow(
-        lambda rows, known: search.settle_halves(rows, known), "block long, open binary"))
-    told = answers(by_block.cogroup(state.groupBy("block")).applyInArrow(
-        lambda rows, known: search.ask_wholes(rows, known), questions))
-    state = materialize(by_block.cogroup(told.unionByName(state, allowMissingColumns=True).groupBy("block")).applyInArrow(
-        lambda rows, known: search.settle_wholes(rows, known),
-        "block long, removed binary, longer binary, longer_ids binary, lengths binary"))
-    told = answers(state.groupBy("block").applyInArrow(lambda rows: search.ask_longer(rows), questions))
-    return by_block.cogroup(told.unionByName(state, allowMissingColumns=True).groupBy("block")).applyInArrow(
-        lambda rows, known: search.cut_out(rows, known), "doc_id long, n_words long, n_removed long, longest long, "
+        lambda rows, known: halves.settle_halves(rows, known), _STATE))
+
+    def compared(state: DataFrame, search: Search) -> DataFrame:
+        told = answers(by_block.cogroup(state.groupBy("block")).applyInArrow(
+            lambda rows, known: search.ask_wholes(rows, known), questions))
+        return materialize(by_block.cogroup(told.unionByName(state, allowMissingColumns=True).groupBy("block")).applyInArrow(
+            lambda rows, known: search.settle_wholes(rows, known), _STATE))
+
+    length = width
+    state = compared(state, Search(length, parts))
+    while state.where("n_open > 0").limit(1).count():
+        length *= 2
+        state = compared(state, Search(length, parts))
+    return by_block.cogroup(state.groupBy("block")).applyInArrow(
+        lambda rows, known: halves.cut_out(rows, known), "doc_id long, n_words long, n_removed long, longest long, "
                         "removed array<struct<start: long, length: long>>, kept_text string")
 
 

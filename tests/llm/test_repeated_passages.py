@@ -70,8 +70,7 @@ def test_passages_of_earlier_documents_go(spark, odd_texts):
     got = check(spark, rows)
     for at in range(0, len(rows) - 4, 9):
         if ids[at] not in (ids[3], ids[-3]):
-            longest = longest_shared(rows, at, 13)
-            assert longest / 2 <= got[ids[at]].longest <= longest and (longest == 0) == (got[ids[at]].n_removed == 0)
+            assert got[ids[at]].longest == longest_shared(rows, at, 13)
 
 
 def test_other_widths_and_empty_tables(spark):
@@ -79,3 +78,14 @@ def test_other_widths_and_empty_tables(spark):
     check(spark, rows, 3)
     check(spark, rows, 2)
     assert repeated_passages.without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shared_windows_of_twice_the_width_are_found_wherever_they_start(spark):
+    rng = random.Random(3)
+    text = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    rows = []
+    for i in range(0, 60, 2):
+        passage = text(26 if i % 4 else 52)  # exactly one window of that length
+        rows += [(i, f"{text(20)} {passage} {text(20)}"), (i + 1, f"{text(5)} {passage} {text(9)}")]
+    got = check(spark, rows)
+    assert [got[i].longest for i in range(60)] == [0 if i % 2 == 0 else 26 if (i - 1) % 4 else 52 for i in range(60)]
