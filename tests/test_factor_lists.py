@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from clickcart.operators.factors import factor_top_n
+from clickcart.operators.factors import TILE_COLUMNS, TILE_ROWS, best_products, factor_top_n
 
 
 def test_blocks_meet_when_each_lies_in_its_own_partition(spark):
@@ -18,3 +18,20 @@ def test_blocks_meet_when_each_lies_in_its_own_partition(spark):
         spark.conf.unset(name)
     best = np.argsort(-(users @ items.T), axis=1)[:, :5]
     assert {(r.visitorid, r.rank, r.itemid) for r in got} == {(v, k + 1, int(x)) for v, row in enumerate(best) for k, x in enumerate(row)}
+
+
+def test_scores_made_in_tiles_rank_like_a_full_sort():
+    rng = np.random.default_rng(8)
+    left = rng.integers(-3, 4, (2 * TILE_ROWS + 7, 3)).astype(float)  # whole numbers, so many scores are equal
+    right = rng.integers(-3, 4, (3 * TILE_COLUMNS + 5, 3)).astype(float)
+    right = right[np.argsort(np.abs(right).sum(axis=1), kind="stable")]  # the best ones come last
+    right[4], right[-4], left[9] = np.nan, np.inf, np.nan
+    hidden = rng.integers(0, len(left), 5000), rng.integers(len(right) - 300, len(right), 5000)
+    with np.errstate(invalid="ignore"):
+        rows, columns, scores = best_products(left, right, 20, hidden)
+        full = left @ right.T
+    full[hidden] = np.nan
+    expected = [(r, c) for r, own in enumerate(full)
+                for c in np.lexsort((np.arange(len(own)), -np.where(np.isfinite(own), own, -np.inf)))[:20] if np.isfinite(own[c])]
+    assert list(zip(rows.tolist(), columns.tolist())) == expected
+    assert (scores == full[rows, columns]).all()
