@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcart.operators.factors import _top_n_rows
+from clickcart.operators.factors import best_products
 from clickcart.session import materialize, ship_package
 
 CELL_ITEMS = 2_000
@@ -57,13 +57,11 @@ def _best(queries: pd.DataFrame, items: pd.DataFrame, n: int) -> pd.DataFrame:
     """The best ``n`` items of each query, never itself, ties by item id."""
     items = items.sort_values("itemid")
     ids, own = items["itemid"].to_numpy(), queries["itemid"].to_numpy()
-    matrix, out = np.vstack(items["vector"].to_numpy()), []
-    for k in range(0, len(own), 256):
-        scores = np.vstack(queries["vector"].to_numpy()[k:k + 256]) @ matrix.T
-        scores[own[k:k + 256, None] == ids[None, :]] = np.nan
-        rows, columns = _top_n_rows(scores, ids, n)
-        out.append(pd.DataFrame({"itemid": own[k + rows], "similar_itemid": ids[columns], "similarity": scores[rows, columns]}))
-    return pd.concat(out)
+    at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
+    itself = np.flatnonzero(ids[at] == own)
+    rows, columns, scores = best_products(np.vstack(queries["vector"].to_numpy()), np.vstack(items["vector"].to_numpy()), n,
+                                          (itself, at[itself]))
+    return pd.DataFrame({"itemid": own[rows], "similar_itemid": ids[columns], "similarity": scores})
 
 
 def _ranked(found: DataFrame, n: int) -> DataFrame:
